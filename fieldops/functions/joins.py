@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table broadcast by hand.  Above it the plan falls back to a
+# shuffled join, which Spark's adaptive execution may still turn into a
+# broadcast from runtime statistics.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking the side really is small.
+
+    The check reads at most ``max_rows + 1`` rows of a dimension table; callers
+    use it for tables that stay fixed as data grows (sites, tenant settings).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
