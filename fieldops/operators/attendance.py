@@ -58,19 +58,15 @@ def _located(lat: Column, lon: Column) -> tuple[Column, Column]:
     return F.when(both, lat), F.when(both, lon)
 
 
-def pair_punches(punches: DataFrame) -> DataFrame:
-    """Pair each employee's punches, ordered by (ts, punch_id), into shifts.
-
-    The 1st, 3rd, ... punch opens a shift and the next one closes it; a last
-    odd punch leaves the shift open.  A side's coordinates are NULL unless both
-    are present; 0.0 stays 0.0.
-    """
+def pair_punches_with_ids(punches: DataFrame) -> DataFrame:
+    """``pair_punches`` plus ``out_punch_id``, the punch closing each shift."""
     p = distinct_punches(punches)
     lat, lon = _located(F.col("latitude"), F.col("longitude"))
     w = Window.partitionBy("tenant_id", "employee_id").orderBy("ts", "punch_id")
     seq = (p.select("tenant_id", "employee_id", "punch_id", "ts",
                     lat.alias("_lat"), lon.alias("_lon"))
            .withColumn("_n", F.row_number().over(w))
+           .withColumn("_next_id", F.lead("punch_id").over(w))
            .withColumn("_next_ts", F.lead("ts").over(w))
            .withColumn("_next_lat", F.lead("_lat").over(w))
            .withColumn("_next_lon", F.lead("_lon").over(w)))
@@ -82,7 +78,19 @@ def pair_punches(punches: DataFrame) -> DataFrame:
                     F.col("_lat").alias("check_in_latitude"),
                     F.col("_lon").alias("check_in_longitude"),
                     F.col("_next_lat").alias("check_out_latitude"),
-                    F.col("_next_lon").alias("check_out_longitude")))
+                    F.col("_next_lon").alias("check_out_longitude"),
+                    F.col("_next_id").alias("out_punch_id")))
+
+
+def pair_punches(punches: DataFrame) -> DataFrame:
+    """Pair each employee's punches, ordered by (ts, punch_id), into shifts.
+
+    The 1st, 3rd, ... punch opens a shift and the next one closes it; a last
+    odd punch leaves the shift open.  A side's coordinates are NULL unless both
+    are present; 0.0 stays 0.0.  One window pass per employee: the punches are
+    shuffled once on (tenant, employee) and sorted by time.
+    """
+    return pair_punches_with_ids(punches).drop("out_punch_id")
 
 
 def site_compliance(punches: DataFrame, employees: DataFrame, sites: DataFrame) -> DataFrame:
@@ -120,6 +128,19 @@ def site_compliance(punches: DataFrame, employees: DataFrame, sites: DataFrame)
                     F.col("_best.d").alias("distance_m")))
 
 
+def shifts_with_compliance(punches: DataFrame, employees: DataFrame, sites: DataFrame) -> DataFrame:
+    """Shifts with the site compliance of their opening and closing punch
+    (NULL for exempt employees and for shifts still open)."""
+    shifts = pair_punches_with_ids(punches)
+    comp = site_compliance(punches, employees, sites).select("punch_id", "compliant")
+    return (shifts
+            .join(comp.withColumnRenamed("punch_id", "in_punch_id")
+                  .withColumnRenamed("compliant", "in_compliant"), "in_punch_id", "left")
+            .join(comp.withColumnRenamed("punch_id", "out_punch_id")
+                  .withColumnRenamed("compliant", "out_compliant"), "out_punch_id", "left")
+            .select(*SHIFT_COLUMNS, "in_compliant", "out_compliant"))
+
+
 def site_compliance_summary(compliance: DataFrame, punches: DataFrame) -> DataFrame:
     """Monthly punches, compliant punches and punches without a fix per employee."""
     p = distinct_punches(punches).select("punch_id", "ts", "latitude", "longitude")
