@@ -93,39 +93,62 @@ def pair_punches(punches: DataFrame) -> DataFrame:
     return pair_punches_with_ids(punches).drop("out_punch_id")
 
 
-def site_compliance(punches: DataFrame, employees: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per punch of a 'Company Site' employee: inside some assigned site?
+def site_bound_employees(employees: DataFrame, sites: DataFrame) -> DataFrame:
+    """'Company Site' employees with the array of their assigned, usable sites.
 
-    Punches join the employee's assignments (a handful of sites each) on
-    (tenant, employee), so the fan-out is bounded by the assignment list, never
-    by the site table.  The nearest containing site wins, ties to the smaller
-    id.  Punches without any containing site keep a row with NULL site.
+    One row per employee; the array holds each assigned site's position and
+    radius (sites without a radius can contain nothing and are left out).  It
+    is as long as the employee's assignment list, so punches can be checked
+    against it row by row with no shuffle of the punches beyond one join.
     """
-    bound = employees.where(F.col("traceable_type") == SITE_BOUND_TYPE).select(
-        "tenant_id", F.col("id").alias("employee_id"))
-    p = (distinct_punches(punches)
-         .join(bound, ["tenant_id", "employee_id"], "left_semi")
-         .select("tenant_id", "employee_id", "punch_id", "latitude", "longitude"))
-    assigned = (assigned_sites(employees.join(bound.withColumnRenamed("employee_id", "id"),
-                                              ["tenant_id", "id"], "left_semi"), sites)
-                .select("tenant_id", "employee_id", "site_id")
-                .join(sites.select("tenant_id", F.col("id").alias("site_id"),
-                                   F.col("latitude").alias("_s_lat"),
-                                   F.col("longitude").alias("_s_lon"),
-                                   F.col("radius").alias("_s_radius")),
-                      ["tenant_id", "site_id"])
-                .where(F.col("_s_radius").isNotNull()))
-    candidates = p.join(assigned, ["tenant_id", "employee_id"], "left")
-    fix = has_fix(F.col("latitude"), F.col("longitude"), F.col("_s_lat"), F.col("_s_lon"))
-    dist = haversine_m(F.col("latitude"), F.col("longitude"), F.col("_s_lat"), F.col("_s_lon"))
-    contained = F.col("site_id").isNotNull() & fix & (dist <= F.col("_s_radius"))
-    best = F.min(F.when(contained, F.struct(dist.alias("d"), F.col("site_id").alias("s"))))
-    return (candidates.groupBy("tenant_id", "employee_id", "punch_id")
-            .agg(best.alias("_best"))
+    bound = employees.where(F.col("traceable_type") == SITE_BOUND_TYPE)
+    site_rows = (assigned_sites(bound, sites).select("tenant_id", "employee_id", "site_id")
+                 .join(sites.where(F.col("radius").isNotNull())
+                       .select("tenant_id", F.col("id").alias("site_id"), "latitude", "longitude",
+                               "radius"), ["tenant_id", "site_id"])
+                 .groupBy("tenant_id", "employee_id")
+                 .agg(F.collect_list(F.struct("site_id", "latitude", "longitude", "radius"))
+                      .alias("_sites")))
+    return (bound.select("tenant_id", F.col("id").alias("employee_id"))
+            .join(site_rows, ["tenant_id", "employee_id"], "left")
+            .select("tenant_id", "employee_id",
+                    F.coalesce("_sites", F.array().cast(
+                        "array<struct<site_id:bigint,latitude:double,longitude:double,radius:double>>"))
+                    .alias("sites")))
+
+
+def check_punches(punches: DataFrame, bound: DataFrame) -> DataFrame:
+    """Compliance of each punch against its employee's site array.
+
+    Punches of employees not in ``bound`` are exempt and dropped.  The nearest
+    containing site (ties to the smaller id) is an ``array_min`` over the
+    containing sites, evaluated per row inside whole-stage code generation.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+
+    def score(s):
+        fix = has_fix(lat, lon, s["latitude"], s["longitude"])
+        d = haversine_m(lat, lon, s["latitude"], s["longitude"])
+        return F.struct(F.when(fix & (d <= s["radius"]), d).alias("d"), s["site_id"].alias("s"))
+
+    scored = F.filter(F.transform("sites", score), lambda x: x["d"].isNotNull())
+    best = F.array_min(scored)
+    return (punches.join(bound, ["tenant_id", "employee_id"], "inner")
+            .withColumn("_best", best)
             .select("tenant_id", "punch_id", "employee_id",
                     F.col("_best").isNotNull().alias("compliant"),
-                    F.col("_best.s").alias("site_id"),
-                    F.col("_best.d").alias("distance_m")))
+                    F.col("_best.s").alias("site_id"), F.col("_best.d").alias("distance_m")))
+
+
+def site_compliance(punches: DataFrame, employees: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per punch of a 'Company Site' employee: inside some assigned site?
+
+    A site contains the punch when assigned, with position and radius set, all
+    four coordinates non-zero, and the distance at most the radius.  The
+    nearest containing site wins, ties to the smaller id; with none, the punch
+    is non-compliant with NULL site and distance.
+    """
+    return check_punches(distinct_punches(punches), site_bound_employees(employees, sites))
 
 
 def shifts_with_compliance(punches: DataFrame, employees: DataFrame, sites: DataFrame) -> DataFrame:
