@@ -275,10 +275,14 @@ def audit_tickets(attempts: DataFrame, users: DataFrame, tenant_config: DataFram
     purge spent tickets older than seven days."""
     spark = attempts.sparkSession
     audit_dir, spent_dir = f"{out_dir}/audit", f"{out_dir}/spent"
-    audited = store.read_increments(spark, audit_dir, AUDIT_SCHEMA).select("attempt_id")
-    new = attempts.join(audited, "attempt_id", "left_anti")
+    trail = store.read_increments(spark, audit_dir, AUDIT_SCHEMA)
+    new = attempts.join(trail.select("attempt_id"), "attempt_id", "left_anti")
     spent = store.read_snapshot(spark, spent_dir, SPENT_SCHEMA)
-    statuses = K.detect_replays(K.classify_tickets(new, users, tenant_config), spent)
+    # The trail keeps every accepted ticket for good, so a ticket purged from
+    # the spent table after seven days still cannot be accepted again.
+    ever_spent = trail.where(F.col("status") == K.ACCEPTED).select("tenant_id", "jti") \
+        .unionByName(spent.select("tenant_id", "jti"))
+    statuses = K.detect_replays(K.classify_tickets(new, users, tenant_config), ever_spent)
     appended = store.append_new(
         statuses.select(*[f.split()[0] for f in AUDIT_SCHEMA.split(", ")]),
         audit_dir, ["attempt_id"], AUDIT_SCHEMA)
