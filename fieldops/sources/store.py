@@ -28,7 +28,7 @@ _INCREMENT = "part="
 def default_table_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable home of a job's tables for one input folder, under the work root."""
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/fieldops-tables/{job}/{digest}"
+    return f"{work_root(spark)}/fieldops-tables/v1/{job}/{digest}"
 
 
 def _fs_and_path(spark: SparkSession, path: str):

@@ -24,8 +24,8 @@ def data_root() -> str:
 def spark() -> SparkSession:
     extra = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
     s = build_session("local[8]", "fieldops-tests", extra)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fieldops-ckpt-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldops-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     return s
 
