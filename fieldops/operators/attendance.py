@@ -180,60 +180,67 @@ def site_compliance_summary(compliance: DataFrame, punches: DataFrame) -> DataFr
 def visits_within_shifts(current: DataFrame, shifts: DataFrame) -> DataFrame:
     """Match each current visit to the rep's shift it was checked in during.
 
-    An as-of match rather than a range join: shift openings and visits are
-    merged into one time line per (tenant, rep), each visit takes the latest
-    opening at or before it (a rep's shifts never overlap), and is kept only if
-    it falls before that shift's check-out.  Work is linear in the rows, with
-    no shift-by-visit pairs.
+    Closed shifts are spread over the UTC days they cover and equi-joined to
+    visits on (tenant, rep, day) with the time test as a join condition, so a
+    rep with a great many visits is spread over hundreds of join keys instead
+    of one, and each visit meets only the one or two shifts of its day.  An
+    employee has at most one open shift (a last odd punch); visits after its
+    start are matched to it with a second join.  A rep's shifts never overlap,
+    so at most one shift matches and no visit is duplicated.
     """
     v = (current.where(F.col("check_in").isNotNull() & F.col("salesperson_employee_id").isNotNull())
          .select("tenant_id", F.col("salesperson_employee_id").alias("employee_id"),
                  F.col("id").alias("visit_id"), F.col("check_in").alias("_t"),
-                 F.lit(1).alias("_kind"),
-                 F.lit(None).cast("bigint").alias("_shift"),
-                 F.lit(None).cast("timestamp").alias("_shift_end")))
-    s = shifts.select("tenant_id", "employee_id", F.lit(None).cast("bigint").alias("visit_id"),
-                      F.col("check_in").alias("_t"), F.lit(0).alias("_kind"),
-                      F.col("in_punch_id").alias("_shift"),
-                      F.struct(F.col("in_punch_id").alias("id"),
-                               F.col("check_out").alias("end")).alias("_shift_end"))
-    timeline = v.withColumn("_shift_end", F.lit(None).cast("struct<id:bigint,end:timestamp>")) \
-        .unionByName(s)
-    w = (Window.partitionBy("tenant_id", "employee_id").orderBy("_t", "_kind", "_shift")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last_shift = F.last("_shift_end", ignorenulls=True).over(w)
-    matched = timeline.withColumn("_open", last_shift).where(F.col("_kind") == 1)
-    inside = F.col("_open").isNotNull() & (F.col("_open.end").isNull() | (F.col("_t") < F.col("_open.end")))
-    return matched.select("tenant_id", "visit_id",
-                          F.col("employee_id").alias("salesperson_employee_id"),
-                          F.when(inside, F.col("_open.id")).alias("in_punch_id"))
-
-
-def nearest_site(points: DataFrame, sites: DataFrame, lat: str, lon: str,
-                 key: list[str]) -> DataFrame:
-    """Nearest tenant site whose radius contains each point (ties to smaller id).
-
-    The site table is fixed in size, so it is broadcast after a size check and
-    each point meets only its own tenant's sites.
+                 F.to_date("check_in").alias("_day")))
+    closed = (shifts.where(F.col("check_out").isNotNull())
+              .select("tenant_id", "employee_id", F.col("in_punch_id").alias("_closed_id"),
+                      F.col("check_in").alias("_s_in"), F.col("check_out").alias("_s_out"),
+                      F.explode(F.sequence(F.to_date("check_in"), F.to_date("check_out"))).alias("_day")))
+    open_ = shifts.where(F.col("check_out").isNull()).select(
+        "tenant_id", "employee_id", F.col("in_punch_id").alias("_open_id"),
+        F.col("check_in").alias("_o_in"))
+    on_closed = ((v["tenant_id"] == closed["tenant_id"]) & (v["employee_id"] == closed["employee_id"])
+                 & (v["_day"] == closed["_day"]) & (closed["_s_in"] <= v["_t"])
+                 & (v["_t"] < closed["_s_out"]))
+    step = v.join(closed, on_closed, "left").select(v["tenant_id"], v["employee_id"], "visit_id", "_t",
+                                                    "_closed_id")
+    on_open = ((step["tenant_id"] == open_["tenant_id"]) & (step["employee_id"] == open_["employee_id"])
+               & (open_["_o_in"] <= step["_t"]))
+    return step.join(open_, on_open, "left").select(
+        step["tenant_id"], "visit_id", step["employee_id"].alias("salesperson_employee_id"),
+        F.coalesce("_closed_id", "_open_id").alias("in_punch_id"))
+
+
+def tenant_site_arrays(sites: DataFrame) -> DataFrame:
+    """One row per tenant with the array of its usable sites (fixed in size)."""
+    return (sites.where(F.col("radius").isNotNull())
+            .groupBy("tenant_id")
+            .agg(F.collect_list(F.struct(F.col("id").alias("site_id"), F.col("name").alias("site_name"),
+                                         "latitude", "longitude", "radius")).alias("_sites")))
+
+
+def nearest_site(points: DataFrame, sites: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Add the nearest tenant site whose radius contains each point (ties to
+    the smaller id): ``site_id``, ``site_name``, ``site_distance_m``.
+
+    The site table is fixed in size, so each tenant's sites travel as one
+    broadcast array (after a size check) and every point is scored against
+    its own tenant's array in place: no shuffle of the points.
     """
-    s = broadcast_if_small(
-        sites.where(F.col("radius").isNotNull())
-        .select("tenant_id", F.col("id").alias("_site_id"), F.col("name").alias("_site_name"),
-                F.col("latitude").alias("_s_lat"), F.col("longitude").alias("_s_lon"),
-                F.col("radius").alias("_s_radius")))
-    joined = points.join(s, "tenant_id", "left")
-    fix = has_fix(F.col(lat), F.col(lon), F.col("_s_lat"), F.col("_s_lon"))
-    dist = haversine_m(F.col(lat), F.col(lon), F.col("_s_lat"), F.col("_s_lon"))
-    contained = F.col("_site_id").isNotNull() & fix & (dist <= F.col("_s_radius"))
-    best = F.min(F.when(contained, F.struct(dist.alias("distance_m"),
-                                            F.col("_site_id").alias("site_id"),
-                                            F.col("_site_name").alias("site_name"))))
-    other = [c for c in points.columns if c not in key]
-    return (joined.groupBy(*key)
-            .agg(best.alias("_site"), *[F.first(c).alias(c) for c in other])
-            .select(*key, *other, F.col("_site.site_id").alias("site_id"),
-                    F.col("_site.site_name").alias("site_name"),
-                    F.col("_site.distance_m").alias("site_distance_m")))
+    arrays = broadcast_if_small(tenant_site_arrays(sites))
+    p_lat, p_lon = F.col(lat), F.col(lon)
+
+    def score(s):
+        fix = has_fix(p_lat, p_lon, s["latitude"], s["longitude"])
+        d = haversine_m(p_lat, p_lon, s["latitude"], s["longitude"])
+        return F.struct(F.when(fix & (d <= s["radius"]), d).alias("d"), s["site_id"].alias("s"),
+                        s["site_name"].alias("n"))
+
+    best = F.array_min(F.filter(F.transform(F.coalesce("_sites", F.array()), score),
+                                lambda x: x["d"].isNotNull()))
+    return (points.join(arrays, "tenant_id", "left").withColumn("_best", best)
+            .withColumn("site_id", F.col("_best.s")).withColumn("site_name", F.col("_best.n"))
+            .withColumn("site_distance_m", F.col("_best.d")).drop("_sites", "_best"))
 
 
 def shift_visit_trail(shifts: DataFrame, sites: DataFrame, current: DataFrame) -> DataFrame:
@@ -244,8 +251,7 @@ def shift_visit_trail(shifts: DataFrame, sites: DataFrame, current: DataFrame) -
     because a shift that never closes would otherwise gather every later visit
     into one array; a shift without stops keeps one row with stop_index NULL.
     """
-    located = nearest_site(shifts, sites, "check_in_latitude", "check_in_longitude",
-                           ["in_punch_id"])
+    located = nearest_site(shifts, sites, "check_in_latitude", "check_in_longitude")
     matches = (visits_within_shifts(current, shifts).where(F.col("in_punch_id").isNotNull())
                .join(current.select("tenant_id", F.col("id").alias("visit_id"),
                                     F.col("check_in").alias("stop_check_in"),
@@ -272,7 +278,7 @@ def punch_site_discovery(punches: DataFrame, sites: DataFrame, cell_deg: float =
     p = (distinct_punches(punches)
          .where(is_set(F.col("latitude")) & is_set(F.col("longitude")))
          .select("tenant_id", "punch_id", "employee_id", "ts", "latitude", "longitude"))
-    located = nearest_site(p, sites, "latitude", "longitude", ["punch_id"])
+    located = nearest_site(p, sites, "latitude", "longitude")
     off_site = located.where(F.col("site_id").isNull())
     cells = (off_site
              .withColumn("cell_lat", F.floor(F.col("latitude") / cell_deg))
