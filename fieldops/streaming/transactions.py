@@ -1,19 +1,25 @@
 """Release change rows per transaction once it has committed.
 
 A transaction's rows and its commit marker may arrive in different
-micro-batches and out of order.  Rows are buffered in keyed state per
-``(tenant_id, txn_id)`` until the commit marker has arrived together with all
-``n_changes`` distinct rows; the whole transaction is then emitted at once, so
-a downstream batch always sees complete transactions.  A rollback discards the
-buffer.  Finished transactions keep a small tombstone so late repeats are
-ignored; state of any transaction is dropped once the event-time watermark
-passes its last write by ``horizon`` (unfinished work never yields events).
+micro-batches and out of order.  Rows are buffered in keyed state until the
+commit marker has arrived together with all ``n_changes`` distinct rows; the
+whole transaction is then emitted at once, so a downstream batch always sees
+complete transactions.  A rollback discards the buffer.  Finished
+transactions keep a small tombstone so late repeats are ignored, and the
+state of any transaction is dropped once the event-time watermark passes its
+last write by ``horizon`` (unfinished work never yields events).
+
+State is kept per hash bucket of ``(tenant_id, txn_id)`` rather than per
+transaction: each bucket holds the few transactions in flight that hash to
+it, so a micro-batch costs one vectorised pandas call per bucket instead of
+one Python call per transaction, however many transactions it carries.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,89 +30,108 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 RELEASED_SCHEMA = ("tenant_id string, txn_id bigint, seq bigint, model string, record_id bigint, "
                    "op string, changed_fields array<string>, before_json string, after_json string, "
                    "actor_uid bigint, write_ts timestamp")
-_STATE_SCHEMA = "rows string, committed boolean, n_changes bigint, closed boolean, last_ts_ms bigint"
 _COLUMNS = [f.split()[0] for f in RELEASED_SCHEMA.split(", ")]
+_STATE_SCHEMA = "buffer binary, committed binary, seen binary"
+DEFAULT_BUCKETS = 1024
 
 
-def _row_dict(r) -> dict:
-    return {
-        "seq": int(r.seq), "model": r.model, "record_id": None if pd.isna(r.record_id) else int(r.record_id),
-        "op": r.op, "changed_fields": None if r.changed_fields is None else [
-            None if x is None else str(x) for x in list(r.changed_fields)],
-        "before_json": r.before_json, "after_json": r.after_json,
-        "actor_uid": None if pd.isna(r.actor_uid) else int(r.actor_uid),
-        "write_ts_us": int(pd.Timestamp(r.write_ts).value // 1000),
-    }
-
-
-def _n_changes(after_json) -> int | None:
+def _n_changes(after_json) -> float:
     try:
-        value = json.loads(after_json or "{}").get("n_changes")
-        return int(str(value).strip())
+        return float(int(str(json.loads(after_json or "{}").get("n_changes")).strip()))
     except (TypeError, ValueError, AttributeError):
-        return None
+        return float("nan")
 
 
-def _make_buffer(horizon_ms: int):
-    def buffer(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        yield from _buffer(key, batches, state, horizon_ms)
-    return buffer
+_DTYPES = {"tenant_id": "object", "txn_id": "int64", "seq": "int64", "last_ms": "int64",
+           "closed": "bool", "n_changes": "float64"}
 
 
-def _buffer(key, batches: Iterator[pd.DataFrame], state: GroupState,
-            horizon_ms: int) -> Iterator[pd.DataFrame]:
-    tenant_id, txn_id = key
-    if state.hasTimedOut:
-        state.remove()
-        return
+def _empty(columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({c: pd.Series(dtype=_DTYPES.get(c, "object")) for c in columns})
+
+
+def _release(batches: Iterator[pd.DataFrame], state: GroupState, horizon_ms: int) -> Iterator[pd.DataFrame]:
     if state.exists:
-        rows_json, committed, n_changes, closed, last_ts = state.get
-        rows = {int(k): v for k, v in json.loads(rows_json).items()}
+        buffer, committed, seen = (pickle.loads(x) for x in state.get)
     else:
-        rows, committed, n_changes, closed, last_ts = {}, False, None, False, 0
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            ts_ms = int(pd.Timestamp(r.write_ts).value // 1_000_000)
-            last_ts = max(last_ts or 0, ts_ms)
-            if closed:
-                continue
-            if r.op == "rollback":
-                closed, rows = True, {}
-            elif r.op == "commit":
-                committed, n_changes = True, _n_changes(r.after_json)
-            else:
-                rows.setdefault(int(r.seq), _row_dict(r))
+        buffer = _empty(_COLUMNS)
+        committed = _empty(["tenant_id", "txn_id", "n_changes"])
+        seen = _empty(["tenant_id", "txn_id", "last_ms", "closed"])
+    new = pd.concat(list(batches), ignore_index=True) if not state.hasTimedOut else _empty(_COLUMNS)
+    key = ["tenant_id", "txn_id"]
+    if len(new):
+        new["_ms"] = pd.to_datetime(new["write_ts"]).astype("int64") // 1_000_000
+        last = new.groupby(key, as_index=False)["_ms"].max().rename(columns={"_ms": "last_ms"})
+        last["closed"] = False
+        last["last_ms"] = last["last_ms"].astype("int64")
+        seen = (pd.concat([seen, last], ignore_index=True)
+                .groupby(key, as_index=False).agg(last_ms=("last_ms", "max"), closed=("closed", "max")))
+        rollbacks = new.loc[new["op"] == "rollback", key].drop_duplicates()
+        if len(rollbacks):
+            hit = seen.merge(rollbacks.assign(_r=True), on=key, how="left")["_r"].fillna(False).astype(bool)
+            seen.loc[hit.values, "closed"] = True
+        commits = new.loc[new["op"] == "commit", key + ["after_json"]]
+        if len(commits):
+            commits = commits.assign(n_changes=commits["after_json"].map(_n_changes))[key + ["n_changes"]]
+            committed = pd.concat([committed, commits], ignore_index=True).drop_duplicates(key)
+        data = new.loc[~new["op"].isin(["commit", "rollback"]), _COLUMNS]
+        buffer = pd.concat([buffer, data], ignore_index=True).drop_duplicates(key + ["seq"])
+    closed_keys = seen.loc[seen["closed"].astype(bool), key]
+    if len(closed_keys):
+        buffer = buffer.merge(closed_keys, on=key, how="left", indicator=True)
+        buffer = buffer[buffer["_merge"] == "left_only"].drop(columns="_merge")
+        committed = committed.merge(closed_keys, on=key, how="left", indicator=True)
+        committed = committed[committed["_merge"] == "left_only"].drop(columns="_merge")
     out = None
-    if not closed and committed and (n_changes is None or len(rows) >= n_changes):
-        ordered = [rows[s] for s in sorted(rows)]
-        out = pd.DataFrame({
-            "tenant_id": [tenant_id] * len(ordered), "txn_id": [int(txn_id)] * len(ordered),
-            "seq": [x["seq"] for x in ordered], "model": [x["model"] for x in ordered],
-            "record_id": pd.array([x["record_id"] for x in ordered], dtype="Int64"),
-            "op": [x["op"] for x in ordered], "changed_fields": [x["changed_fields"] for x in ordered],
-            "before_json": [x["before_json"] for x in ordered],
-            "after_json": [x["after_json"] for x in ordered],
-            "actor_uid": pd.array([x["actor_uid"] for x in ordered], dtype="Int64"),
-            "write_ts": pd.to_datetime([x["write_ts_us"] for x in ordered], unit="us"),
-        })
-        closed, rows = True, {}
-    state.update((json.dumps({str(k): v for k, v in rows.items()}), committed, n_changes, closed,
-                  last_ts))
-    state.setTimeoutTimestamp(max(last_ts, state.getCurrentWatermarkMs()) + horizon_ms)
+    if len(committed):
+        counts = buffer.groupby(key, as_index=False)["seq"].nunique().rename(columns={"seq": "_have"})
+        status = committed.merge(counts, on=key, how="left").fillna({"_have": 0})
+        ready = status.loc[status["n_changes"].isna() | (status["_have"] >= status["n_changes"]), key]
+        if len(ready):
+            marked = buffer.merge(ready.assign(_go=True), on=key, how="left")
+            go = marked["_go"].fillna(False).astype(bool).values
+            out = buffer[go].sort_values(key + ["seq"])
+            buffer = buffer[~go]
+            done = seen.merge(ready.assign(_go=True), on=key, how="left")["_go"].fillna(False).astype(bool)
+            seen.loc[done.values, "closed"] = True
+            committed = committed.merge(ready, on=key, how="left", indicator=True)
+            committed = committed[committed["_merge"] == "left_only"].drop(columns="_merge")
+    watermark = state.getCurrentWatermarkMs()
+    alive = seen.loc[seen["last_ms"] + horizon_ms >= watermark, key]
+    seen = seen.merge(alive, on=key)
+    buffer = buffer.merge(alive, on=key)
+    committed = committed.merge(alive, on=key)
+    if len(seen):
+        state.update((pickle.dumps(buffer), pickle.dumps(committed), pickle.dumps(seen)))
+        state.setTimeoutTimestamp(max(int(seen["last_ms"].min()) + horizon_ms, watermark + 1))
+    else:
+        state.remove()
     if out is not None and len(out):
-        yield out
+        out = out.reset_index(drop=True)
+        out["record_id"] = out["record_id"].astype("Int64")
+        out["actor_uid"] = out["actor_uid"].astype("Int64")
+        yield out[_COLUMNS]
+
+
+def _make_release(horizon_ms: int):
+    def release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        yield from _release(batches, state, horizon_ms)
+    return release
 
 
-def release_committed(changes: DataFrame, horizon: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+def release_committed(changes: DataFrame, horizon: dt.timedelta = dt.timedelta(days=7),
+                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Stream of change rows (maps as JSON text) of committed transactions,
     each transaction emitted once, complete."""
     seconds = int(horizon.total_seconds())
     prepared = (changes.select("tenant_id", "txn_id", "seq", "model", "record_id", "op",
                                "changed_fields", F.to_json("before").alias("before_json"),
                                F.to_json("after").alias("after_json"), "actor_uid", "write_ts")
-                .withWatermark("write_ts", f"{seconds} seconds"))
-    return prepared.groupBy("tenant_id", "txn_id").applyInPandasWithState(
-        _make_buffer(seconds * 1000), RELEASED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+                .withWatermark("write_ts", f"{seconds} seconds")
+                .withColumn("_bucket", F.pmod(F.xxhash64("tenant_id", "txn_id"), F.lit(buckets))))
+    return prepared.groupBy("_bucket").applyInPandasWithState(
+        _make_release(seconds * 1000), RELEASED_SCHEMA, _STATE_SCHEMA, "append",
+        GroupStateTimeout.EventTimeTimeout)
 
 
 def as_changes(released: DataFrame) -> DataFrame:
