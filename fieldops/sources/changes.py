@@ -31,11 +31,12 @@ def committed_transactions(changes: DataFrame) -> DataFrame:
 def committed_changes(changes: DataFrame) -> DataFrame:
     """Change rows of committed transactions, one per (tenant_id, txn_id, seq).
 
-    The semi-join runs before the de-duplication: its output is already
-    hash-partitioned on (tenant_id, txn_id), which also clusters
-    (tenant_id, txn_id, seq), so dropping repeated rows needs no second
-    shuffle.  Marker rows are not returned.
+    The rows are hash-partitioned once on (tenant_id, txn_id).  That single
+    shuffle serves the removal of repeated rows and every later per-transaction
+    step (dirty-id sets, batches), which need no further exchange.  Marker
+    rows are not returned.
     """
     data = changes.where(~F.col("op").isin(*MARKER_OPS))
     return (data.join(committed_transactions(changes), ["tenant_id", "txn_id"], "left_semi")
+            .repartition("tenant_id", "txn_id")
             .dropDuplicates(["tenant_id", "txn_id", "seq"]))
