@@ -26,3 +26,26 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_part", "_local", "_offset"))
+
+
+def rank_within(df: DataFrame, key: list[str], order: list[str], name: str = "rank") -> DataFrame:
+    """``row_number() OVER (PARTITION BY key ORDER BY order)`` that splits hot keys.
+
+    A window gives each key to a single task, so a key holding a third of all
+    rows would be ranked by one task.  Here the rows are range-partitioned on
+    ``key + order`` (a hot key spans many partitions) and sorted within each
+    partition, so a row's position is ``monotonically_increasing_id`` minus
+    the first id of its (partition, key) run.  The runs' sizes, one row per
+    (partition, key), give each run its offset within the key.  ``order`` must
+    make the ordering total, so retried tasks rebuild the same numbers.
+    """
+    cols = [F.col(c) for c in key + order]
+    ranged = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    runs = ranged.groupBy("_part", *key).agg(F.min("_pos").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (ranged.join(runs.select("_part", *key, "_first", "_offset"), ["_part", *key])
+            .withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
+            .drop("_part", "_pos", "_first", "_offset"))

@@ -8,11 +8,12 @@ row per ``punch_id`` and orders by the punch time, never by arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.functions.geo import has_fix, haversine_m, is_set
 from fieldops.functions.joins import broadcast_if_small
+from fieldops.functions.ranking import rank_within
 
 # The employee type bound to its assigned sites.
 SITE_BOUND_TYPE = "Company Site"
@@ -59,27 +60,28 @@ def _located(lat: Column, lon: Column) -> tuple[Column, Column]:
 
 
 def pair_punches_with_ids(punches: DataFrame) -> DataFrame:
-    """``pair_punches`` plus ``out_punch_id``, the punch closing each shift."""
+    """``pair_punches`` plus ``out_punch_id``, the punch closing each shift.
+
+    Each punch gets its position in the employee's sequence with
+    ``rank_within`` (a busy employee is spread over many tasks), then every
+    odd position is joined to the next one on (tenant, employee, position),
+    a key that is unique, so the join has no hot key either.
+    """
     p = distinct_punches(punches)
     lat, lon = _located(F.col("latitude"), F.col("longitude"))
-    w = Window.partitionBy("tenant_id", "employee_id").orderBy("ts", "punch_id")
-    seq = (p.select("tenant_id", "employee_id", "punch_id", "ts",
-                    lat.alias("_lat"), lon.alias("_lon"))
-           .withColumn("_n", F.row_number().over(w))
-           .withColumn("_next_id", F.lead("punch_id").over(w))
-           .withColumn("_next_ts", F.lead("ts").over(w))
-           .withColumn("_next_lat", F.lead("_lat").over(w))
-           .withColumn("_next_lon", F.lead("_lon").over(w)))
-    return (seq.where(F.col("_n") % 2 == 1)
-            .select("tenant_id", "employee_id",
-                    F.col("punch_id").alias("in_punch_id"),
-                    F.col("ts").alias("check_in"),
-                    F.col("_next_ts").alias("check_out"),
-                    F.col("_lat").alias("check_in_latitude"),
-                    F.col("_lon").alias("check_in_longitude"),
-                    F.col("_next_lat").alias("check_out_latitude"),
-                    F.col("_next_lon").alias("check_out_longitude"),
-                    F.col("_next_id").alias("out_punch_id")))
+    ranked = rank_within(
+        p.select("tenant_id", "employee_id", "punch_id", "ts", lat.alias("_lat"), lon.alias("_lon")),
+        ["tenant_id", "employee_id"], ["ts", "punch_id"], "_n")
+    opening = ranked.where(F.col("_n") % 2 == 1)
+    closing = ranked.where(F.col("_n") % 2 == 0).select(
+        "tenant_id", "employee_id", (F.col("_n") - 1).alias("_n"),
+        F.col("punch_id").alias("out_punch_id"), F.col("ts").alias("check_out"),
+        F.col("_lat").alias("check_out_latitude"), F.col("_lon").alias("check_out_longitude"))
+    return (opening.join(closing, ["tenant_id", "employee_id", "_n"], "left")
+            .select("tenant_id", "employee_id", F.col("punch_id").alias("in_punch_id"),
+                    F.col("ts").alias("check_in"), "check_out",
+                    F.col("_lat").alias("check_in_latitude"), F.col("_lon").alias("check_in_longitude"),
+                    "check_out_latitude", "check_out_longitude", "out_punch_id"))
 
 
 def pair_punches(punches: DataFrame) -> DataFrame:
@@ -87,8 +89,7 @@ def pair_punches(punches: DataFrame) -> DataFrame:
 
     The 1st, 3rd, ... punch opens a shift and the next one closes it; a last
     odd punch leaves the shift open.  A side's coordinates are NULL unless both
-    are present; 0.0 stays 0.0.  One window pass per employee: the punches are
-    shuffled once on (tenant, employee) and sorted by time.
+    are present; 0.0 stays 0.0.
     """
     return pair_punches_with_ids(punches).drop("out_punch_id")
 
@@ -250,6 +251,8 @@ def shift_visit_trail(shifts: DataFrame, sites: DataFrame, current: DataFrame) -
     trail is long-form, one row per (shift, stop) numbered in time order,
     because a shift that never closes would otherwise gather every later visit
     into one array; a shift without stops keeps one row with stop_index NULL.
+    Stops are numbered with ``rank_within``, so such a shift is not numbered
+    by a single task either.
     """
     located = nearest_site(shifts, sites, "check_in_latitude", "check_in_longitude")
     matches = (visits_within_shifts(current, shifts).where(F.col("in_punch_id").isNotNull())
@@ -259,8 +262,7 @@ def shift_visit_trail(shifts: DataFrame, sites: DataFrame, current: DataFrame) -
                      ["tenant_id", "visit_id"])
                .select("in_punch_id", F.col("visit_id").alias("stop_visit_id"),
                        "stop_check_in", "stop_partner_id"))
-    w = Window.partitionBy("in_punch_id").orderBy("stop_check_in", "stop_visit_id")
-    numbered = matches.withColumn("stop_index", F.row_number().over(w))
+    numbered = rank_within(matches, ["in_punch_id"], ["stop_check_in", "stop_visit_id"], "stop_index")
     return located.join(numbered, "in_punch_id", "left").select(
         "tenant_id", "employee_id", "in_punch_id", "check_in", "check_out", "site_id",
         "site_name", "stop_index", "stop_visit_id", "stop_partner_id", "stop_check_in")
