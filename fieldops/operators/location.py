@@ -158,3 +158,26 @@ def customer_location_estimate(current: DataFrame, partners: DataFrame, toleranc
                     F.when(F.coalesce(ok, F.lit(False)), shift).alias("shift_m")))
 
 
+
+
+def stale_customer_locations(estimates: DataFrame, scored: DataFrame, threshold_m: float = 200.0) -> DataFrame:
+    """Customers whose stored location is more than ``threshold_m`` from the
+    check-in estimate, with how many of their current visits would change
+    verdict if the estimate replaced the stored location."""
+    stale = estimates.where(F.col("shift_m") > threshold_m)
+    v = scored.select("tenant_id", "partner_id", "within_geofence", "radius_m",
+                      "check_in_latitude", "check_in_longitude")
+    fix = is_set(F.col("check_in_latitude")) & is_set(F.col("check_in_longitude"))
+    d_est = haversine_m(F.col("check_in_latitude"), F.col("check_in_longitude"),
+                        F.col("est_latitude"), F.col("est_longitude"))
+    would_be = F.coalesce(fix & (d_est <= F.col("radius_m")), F.lit(False))
+    flips = (v.join(stale.select(*KEY, "est_latitude", "est_longitude"), KEY)
+             .groupBy(*KEY)
+             .agg(F.count("*").alias("visits"),
+                  F.count_if(would_be & ~F.col("within_geofence")).alias("would_become_inside"),
+                  F.count_if(~would_be & F.col("within_geofence")).alias("would_become_outside")))
+    return stale.join(flips, KEY, "left").select(
+        *KEY, "n_points", "est_latitude", "est_longitude", "shift_m",
+        F.coalesce("visits", F.lit(0)).alias("visits"),
+        F.coalesce("would_become_inside", F.lit(0)).alias("would_become_inside"),
+        F.coalesce("would_become_outside", F.lit(0)).alias("would_become_outside"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 ORDER_OUTCOME = "order_placed"
 HOLDOUT_PERCENT = 20
 HASH_FEATURES = 1 << 14
-REG_PARAMS = (0.01, 0.1, 1.0, 10.0)
+REG_PARAMS = (0.01, 0.3, 10.0)
 
 
 def outcome_features(scored: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def train_outcome_model(features: DataFrame) -> PipelineModel:
     hasher = FeatureHasher(inputCols=["rep", "customer", "purpose_value", "hour", "weekday",
                                       "log_distance", "fix"],
                            outputCol="features", numFeatures=HASH_FEATURES)
-    lr = LogisticRegression(maxIter=50, elasticNetParam=0.0)
+    lr = LogisticRegression(maxIter=25, elasticNetParam=0.0)
     grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
     tuned = TrainValidationSplit(estimator=Pipeline(stages=[hasher, lr]), estimatorParamMaps=grid,
                                  evaluator=MulticlassClassificationEvaluator(metricName="logLoss"),

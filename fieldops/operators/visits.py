@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldops.functions.geo import DEFAULT_GEOFENCE_RADIUS_M, fix_distance_m, has_fix
+from fieldops.functions.geo import DEFAULT_GEOFENCE_RADIUS_M, fix_distance_m, has_fix, haversine_m
 from fieldops.functions.text import plain_decimal
 
 # Allowed values of the visit form's selection fields.
@@ -308,3 +308,29 @@ def visit_distance_quantiles(scored: DataFrame, accuracy: int = 10000) -> DataFr
             .agg(F.count("*").alias("n_fix"), q.alias("_q"))
             .select("tenant_id", "salesperson_employee_id", "n_fix",
                     F.col("_q")[0].alias("p50_m"), F.col("_q")[1].alias("p90_m")))
+
+
+def rep_daily_travel(current: DataFrame) -> DataFrame:
+    """Per rep and UTC day: visits, visits with a fix, and the straight-line
+    metres between consecutive check-ins with a fix, in check-in order.
+
+    The window runs per (tenant, rep, day), so even the busiest rep is spread
+    over one key per working day.
+    """
+    lat, lon = F.col("check_in_latitude"), F.col("check_in_longitude")
+    v = (current.where(F.col("salesperson_employee_id").isNotNull() & F.col("check_in").isNotNull())
+         .select("tenant_id", "salesperson_employee_id", "id", "check_in",
+                 F.to_date("check_in").alias("day"), lat.alias("_lat"), lon.alias("_lon"),
+                 has_fix(lat, lon).alias("_fix")))
+    fixed = v.where("_fix")
+    w = Window.partitionBy("tenant_id", "salesperson_employee_id", "day").orderBy("check_in", "id")
+    legs = (fixed.withColumn("_plat", F.lag("_lat").over(w)).withColumn("_plon", F.lag("_lon").over(w))
+            .withColumn("_leg", F.when(F.col("_plat").isNotNull(),
+                                       haversine_m(F.col("_plat"), F.col("_plon"), F.col("_lat"), F.col("_lon")))))
+    travel = (legs.groupBy("tenant_id", "salesperson_employee_id", "day")
+              .agg(F.count("*").alias("visits_with_fix"), F.sum("_leg").alias("_m")))
+    counts = v.groupBy("tenant_id", "salesperson_employee_id", "day").agg(F.count("*").alias("visits"))
+    return (counts.join(travel, ["tenant_id", "salesperson_employee_id", "day"], "left")
+            .select("tenant_id", "salesperson_employee_id", "day", "visits",
+                    F.coalesce("visits_with_fix", F.lit(0)).alias("visits_with_fix"),
+                    F.coalesce("_m", F.lit(0.0)).alias("travel_m")))

@@ -20,3 +20,15 @@ def customer_location_estimate(spark: SparkSession, base_dir: str, tolerance_m:
 def visit_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return M.visit_outcome_predictions(V.scored_current_visits(t.visits, t.partners))
+
+
+def stale_customer_locations(spark: SparkSession, base_dir: str, threshold_m: float = 200.0) -> DataFrame:
+    work_root(spark)
+    t = Tables(spark, base_dir)
+    current = V.current_visits(t.visits)
+    estimates = L.customer_location_estimate(current, t.partners)
+    return L.stale_customer_locations(estimates, V.score_visits(current, t.partners), threshold_m)
+
+
+def rep_daily_travel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return V.rep_daily_travel(V.current_visits(Tables(spark, base_dir).visits))

@@ -151,3 +151,23 @@ FROM (SELECT tenant_id, unnest(list_distinct(violations)) AS rule FROM cv) GROUP
 UNION ALL
 SELECT tenant_id, 'sites', rule, count(*)
 FROM (SELECT tenant_id, unnest(list_distinct(violations)) AS rule FROM cs) GROUP BY ALL"""
+
+REP_DAILY_TRAVEL = f"""WITH {_CURRENT},
+v AS (
+  SELECT tenant_id, salesperson_employee_id, id, check_in, CAST(check_in AS DATE) AS day,
+    check_in_latitude AS lat, check_in_longitude AS lon,
+    coalesce(check_in_latitude <> 0 AND check_in_longitude <> 0, false) AS fix
+  FROM current WHERE salesperson_employee_id IS NOT NULL AND check_in IS NOT NULL),
+legs AS (
+  SELECT *, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon FROM v WHERE fix
+  WINDOW w AS (PARTITION BY tenant_id, salesperson_employee_id, day ORDER BY check_in, id)),
+travel AS (
+  SELECT tenant_id, salesperson_employee_id, day, count(*) AS n_fix,
+    sum(CASE WHEN plat IS NOT NULL THEN 2 * 6371000.0 * asin(sqrt(least(1.0,
+        pow(sin(radians(lat - plat) / 2), 2)
+        + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)))) END) AS m
+  FROM legs GROUP BY ALL),
+counts AS (SELECT tenant_id, salesperson_employee_id, day, count(*) AS visits FROM v GROUP BY ALL)
+SELECT c.tenant_id, c.salesperson_employee_id, c.day, c.visits, coalesce(t.n_fix, 0) AS visits_with_fix,
+  coalesce(t.m, 0.0) AS travel_m
+FROM counts c LEFT JOIN travel t USING (tenant_id, salesperson_employee_id, day)"""

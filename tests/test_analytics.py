@@ -83,3 +83,10 @@ def test_outcome_model_beats_majority_on_holdout(spark, sf_small):
     assert abs(q.mean_p_order - q.order_rate) < 0.05
     splits = {r.split for r in preds.select("split").distinct().collect()}
     assert splits == {"train", "holdout"}
+
+
+def test_stale_locations_flag_only_far_estimates(spark, sf_small):
+    out = analytics.stale_customer_locations(spark, sf_small, threshold_m=200.0)
+    rows = out.collect()
+    assert rows and all(r.shift_m > 200.0 for r in rows)
+    assert all(r.would_become_inside + r.would_become_outside <= r.visits for r in rows)

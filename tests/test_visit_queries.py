@@ -2,6 +2,7 @@
 
 import pytest
 
+from fieldops.plans import analytics
 from fieldops.plans import visits as jobs
 from fieldops.plans import visits_sql as sql
 from tests.compare import assert_matches_sql
@@ -25,6 +26,7 @@ CASES = [
      ["tenant_id", "salesperson_employee_id", "is_total"]),
     (jobs.customer_coverage, sql.CUSTOMER_COVERAGE, ["tenant_id", "partner_id"]),
     (jobs.data_quality_report, sql.DATA_QUALITY_REPORT, ["tenant_id", "source", "rule"]),
+    (analytics.rep_daily_travel, sql.REP_DAILY_TRAVEL, ["tenant_id", "salesperson_employee_id", "day"]),
 ]
 
 
