@@ -80,19 +80,22 @@ def read_increments(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def append_new(df: DataFrame, path: str, key: list[str], schema: str,
-               number: int | None = None) -> DataFrame:
+               number: int | None = None, check_existing: bool = True) -> DataFrame:
     """Append the rows of ``df`` whose key is not yet in the table.
 
     ``number`` pins the increment folder (a streaming batch id), so a batch
     replayed after a failure rewrites its own folder instead of adding a new
-    one.  Returns the rows that were new.
+    one.  With ``check_existing`` false the caller guarantees the keys are new
+    (a stream that emits each key once), and the table is not read at all.
+    Returns the rows that were written.
     """
     spark = df.sparkSession
     entries = _numbered(spark, path, _INCREMENT)
-    others = [e[1] for e in entries if e[2] and e[0] != number]
-    existing = (spark.read.schema(schema).parquet(*others) if others
-                else spark.createDataFrame([], schema))
-    fresh = df.join(existing.select(*key), key, "left_anti")
+    fresh = df
+    if check_existing:
+        others = [e[1] for e in entries if e[2] and e[0] != number]
+        if others:
+            fresh = df.join(spark.read.schema(schema).parquet(*others).select(*key), key, "left_anti")
     n = number if number is not None else _next_number(entries)
     target = f"{path.rstrip('/')}/{_INCREMENT}{n:09d}"
     fresh.write.mode("overwrite" if number is not None else "error").parquet(target)
