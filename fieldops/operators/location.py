@@ -33,6 +33,7 @@ from fieldops.functions.geo import EARTH_RADIUS_M, haversine_m, is_set
 KEY = ["tenant_id", "partner_id"]
 MIN_POINTS = 3
 MAX_GROUP = 200_000
+POINTS_PER_TASK = 200_000
 _MEDIAN_SCHEMA = "tenant_id string, partner_id bigint, n_points bigint, est_latitude double, est_longitude double"
 
 
@@ -101,26 +102,84 @@ def _np_median(lat: np.ndarray, lon: np.ndarray, tolerance_m: float, max_steps:
     return c_lat, c_lon
 
 
+def _np_medians(lat: np.ndarray, lon: np.ndarray, group: np.ndarray, n_groups: int,
+                tolerance_m: float, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical Weiszfeld for many customers at once (``group`` maps points to
+    customers); every step is a handful of vector operations over all points,
+    with per-customer sums by ``bincount``.  Converged customers stop moving."""
+    p2, l2 = np.radians(lat), np.radians(lon)
+    order = np.argsort(group, kind="stable")
+    starts = np.searchsorted(group[order], np.arange(n_groups))
+    c_lat = np.array([np.median(lat[order][a:b]) for a, b in zip(starts, list(starts[1:]) + [len(lat)])])
+    c_lon = np.array([np.median(lon[order][a:b]) for a, b in zip(starts, list(starts[1:]) + [len(lat)])])
+    p1, l1 = np.radians(c_lat), np.radians(c_lon)
+    active = np.ones(n_groups, dtype=bool)
+    for _ in range(max_steps):
+        sel = active[group]
+        g, pp2, ll2 = group[sel], p2[sel], l2[sel]
+        pp1, ll1 = p1[g], l1[g]
+        dl = ll2 - ll1
+        a = np.sin((pp2 - pp1) / 2) ** 2 + np.cos(pp1) * np.cos(pp2) * np.sin(dl / 2) ** 2
+        d = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+        t = np.arctan2(np.sin(dl) * np.cos(pp2), np.cos(pp1) * np.sin(pp2) - np.sin(pp1) * np.cos(pp2) * np.cos(dl))
+        far = d > 1e-7
+        w = np.where(far, 1.0 / np.where(far, d, 1.0), 0.0)
+        sw = np.bincount(g, weights=w, minlength=n_groups)
+        sx = np.bincount(g, weights=np.where(far, np.sin(t), 0.0), minlength=n_groups)
+        sy = np.bincount(g, weights=np.where(far, np.cos(t), 0.0), minlength=n_groups)
+        ok = sw > 0
+        x = np.where(ok, sx / np.where(ok, sw, 1.0), 0.0)
+        y = np.where(ok, sy / np.where(ok, sw, 1.0), 0.0)
+        r = np.hypot(x, y)
+        b, ang = np.arctan2(x, y), r / EARTH_RADIUS_M
+        q = np.arcsin(np.sin(p1) * np.cos(ang) + np.cos(p1) * np.sin(ang) * np.cos(b))
+        lq = l1 + np.arctan2(np.sin(b) * np.sin(ang) * np.cos(p1), np.cos(ang) - np.sin(p1) * np.sin(q))
+        p1 = np.where(active, q, p1)
+        l1 = np.where(active, lq, l1)
+        active &= r > tolerance_m
+        if not active.any():
+            break
+    return np.degrees(p1), (np.degrees(l1) + 540) % 360 - 180
+
+
 def _solve_groups(tolerance_m: float, max_steps: int):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        lat, lon = _np_median(pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float), tolerance_m, max_steps)
-        return pd.DataFrame({"tenant_id": [pdf["tenant_id"].iloc[0]],
-                             "partner_id": [int(pdf["partner_id"].iloc[0])],
-                             "n_points": [len(pdf)], "est_latitude": [lat], "est_longitude": [lon]})
+        keys = pdf[["tenant_id", "partner_id"]].drop_duplicates().reset_index(drop=True)
+        index = pd.MultiIndex.from_frame(keys)
+        group = index.get_indexer(pd.MultiIndex.from_frame(pdf[["tenant_id", "partner_id"]]))
+        lat, lon = _np_medians(pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float), group,
+                               len(keys), tolerance_m, max_steps)
+        return pd.DataFrame({"tenant_id": keys["tenant_id"], "partner_id": keys["partner_id"].astype("int64"),
+                             "n_points": np.bincount(group, minlength=len(keys)).astype("int64"),
+                             "est_latitude": lat, "est_longitude": lon})
     return solve
 
 
 def geometric_medians(points: DataFrame, tolerance_m: float = 0.001, max_steps: int = 10_000,
-                      min_points: int = MIN_POINTS, max_group: int = MAX_GROUP) -> DataFrame:
+                      min_points: int = MIN_POINTS, max_group: int = MAX_GROUP,
+                      points_per_task: int = POINTS_PER_TASK) -> DataFrame:
     """(tenant_id, partner_id, n_points, est_latitude, est_longitude) per
-    customer with at least ``min_points`` points."""
+    customer with at least ``min_points`` points.
+
+    Customers up to ``max_group`` points are solved in pandas, many customers
+    per call: they are grouped by a hash bucket of the customer, with enough
+    buckets that each holds about ``points_per_task`` points (and at least two
+    per core), so a call gets
+    whole customers in one Arrow batch of bounded size.  Only the per-customer
+    counts are summed on the driver to size the buckets.
+    """
     sizes = points.groupBy(*KEY).agg(F.count("*").alias("_n")).where(F.col("_n") >= min_points)
+    totals = sizes.agg(F.sum(F.when(F.col("_n") <= max_group, F.col("_n"))).alias("small"),
+                       F.count_if(F.col("_n") > max_group).alias("large")).collect()[0]
+    slots = 2 * points.sparkSession.sparkContext.defaultParallelism
+    buckets = max(slots, math.ceil((totals["small"] or 0) / points_per_task))
     sized = points.join(sizes, KEY)
     small = (sized.where(F.col("_n") <= max_group).drop("_n")
-             .groupBy(*KEY).applyInPandas(_solve_groups(tolerance_m, max_steps), _MEDIAN_SCHEMA))
-    large_keys = sizes.where(F.col("_n") > max_group)
-    if large_keys.isEmpty():
+             .withColumn("_bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets)))
+             .groupBy("_bucket").applyInPandas(_solve_groups(tolerance_m, max_steps), _MEDIAN_SCHEMA))
+    if not totals["large"]:
         return small
+    large_keys = sizes.where(F.col("_n") > max_group)
     large = _distributed_medians(points.join(large_keys.select(*KEY), KEY, "left_semi"),
                                  tolerance_m, max_steps)
     return small.unionByName(large)

@@ -12,7 +12,10 @@ last write by ``horizon`` (unfinished work never yields events).
 State is kept per hash bucket of ``(tenant_id, txn_id)`` rather than per
 transaction: each bucket holds the few transactions in flight that hash to
 it, so a micro-batch costs one vectorised pandas call per bucket instead of
-one Python call per transaction, however many transactions it carries.
+one Python call per transaction, however many transactions it carries.  The
+bucket count is part of the state layout: choose it per deployment (enough
+buckets to keep every stateful task busy) and keep it for the life of the
+checkpoint.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ RELEASED_SCHEMA = ("tenant_id string, txn_id bigint, seq bigint, model string, r
                    "actor_uid bigint, write_ts timestamp")
 _COLUMNS = [f.split()[0] for f in RELEASED_SCHEMA.split(", ")]
 _STATE_SCHEMA = "buffer binary, committed binary, seen binary"
-DEFAULT_BUCKETS = 1024
+DEFAULT_BUCKETS = 256
 
 
 def _n_changes(after_json) -> float:
