@@ -10,39 +10,47 @@ from fieldops.sources.tables import Tables
 
 
 def conform_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Work sites with their missing-field violations."""
     return A.conform_sites(Tables(spark, base_dir).sites)
 
 
 def assigned_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each employee's assigned sites that exist in the tenant, with the site's company."""
     t = Tables(spark, base_dir)
     return A.assigned_sites(t.employees, t.sites)
 
 
 def pair_punches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shifts paired from each employee's punches in time order."""
     return A.pair_punches(Tables(spark, base_dir).punches)
 
 
 def site_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per punch of a site-bound employee: inside an assigned site, which and how far."""
     t = Tables(spark, base_dir)
     return A.site_compliance(t.punches, t.employees, t.sites)
 
 
 def site_compliance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly punches, compliant punches and punches without a fix per employee."""
     t = Tables(spark, base_dir)
     return A.site_compliance_summary(A.site_compliance(t.punches, t.employees, t.sites), t.punches)
 
 
 def visits_within_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each current visit matched to the rep's shift it falls in (or none)."""
     t = Tables(spark, base_dir)
     return A.visits_within_shifts(V.current_visits(t.visits), A.pair_punches(t.punches))
 
 
 def shift_visit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shifts with the site of their check-in and their stops in time order."""
     t = Tables(spark, base_dir)
     return A.shift_visit_trail(A.pair_punches(t.punches), t.sites, V.current_visits(t.visits))
 
 
 def punch_site_discovery(spark: SparkSession, base_dir: str, cell_deg: float = 0.001,
                          min_punches: int = 5, min_employees: int = 2) -> DataFrame:
+    """Grid cells where employees often punch outside every site: candidate sites."""
     t = Tables(spark, base_dir)
     return A.punch_site_discovery(t.punches, t.sites, cell_deg, min_punches, min_employees)

@@ -10,15 +10,18 @@ from fieldops.sources.tables import Tables
 
 
 def attribute_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every invoice with its order's rep when set, else its own."""
     t = Tables(spark, base_dir)
     return R.attribute_invoices(t.invoices, t.sales_orders)
 
 
 def attribute_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivery with its own rep, else its order's."""
     return R.attribute_deliveries(Tables(spark, base_dir).sales_orders)
 
 
 def attribute_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every payment with its collector, else the rep of its first invoice."""
     t = Tables(spark, base_dir)
     return R.attribute_payments(t.payments, R.attribute_invoices(t.invoices, t.sales_orders))
 
@@ -30,10 +33,12 @@ def _activity(t: Tables) -> DataFrame:
 
 
 def employee_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attributed orders, deliveries, customer invoices and payments per employee."""
     return _activity(Tables(spark, base_dir))
 
 
 def documents_by_salesperson(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, deliveries and invoices per attributed rep, unattributed as NULL."""
     t = Tables(spark, base_dir)
     return R.documents_by_salesperson(t.sales_orders, R.attribute_deliveries(t.sales_orders),
                                       R.attribute_invoices(t.invoices, t.sales_orders))
@@ -41,6 +46,7 @@ def documents_by_salesperson(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def employee_documents(spark: SparkSession, base_dir: str, kind: str = "invoice",
                        employee_ids=(1, 2, 3, 4, 5)) -> DataFrame:
+    """The documents of one kind attributed to the given reps."""
     t = Tables(spark, base_dir)
     inv = R.attribute_invoices(t.invoices, t.sales_orders)
     return R.employee_documents(
@@ -50,11 +56,13 @@ def employee_documents(spark: SparkSession, base_dir: str, kind: str = "invoice"
 
 
 def payments_by_rep_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inbound customer payments summed per rep, currency and month."""
     t = Tables(spark, base_dir)
     inv = R.attribute_invoices(t.invoices, t.sales_orders)
     return R.payments_by_rep_month(t.payments, R.attribute_payments(t.payments, inv))
 
 
 def rep_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per employee: visits, fixes, on-site share and attributed document counts."""
     t = Tables(spark, base_dir)
     return R.rep_scorecard(t.employees, V.scored_current_visits(t.visits, t.partners), _activity(t))

@@ -83,6 +83,7 @@ def ingest_visits(raw_visits: DataFrame, partners: DataFrame, out_dir: str, as_o
 def visit_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                  as_of: dt.datetime = D.AS_OF,
                  default_company_id: int = D.DEFAULT_COMPANY_ID) -> DataFrame:
+    """Conform, upsert, score and write the visit table and its quarantine; returns the scored table."""
     t = Tables(spark, base_dir)
     out_dir = out_dir or store.default_table_dir(spark, "visit_ingest", base_dir)
     return ingest_visits(t.visits, t.partners, out_dir, as_of, default_company_id)
@@ -140,6 +141,7 @@ def attribute_documents(employees: DataFrame, sales_orders: DataFrame, invoices:
 
 
 def document_attribution(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Attribute new documents once, write them and the per-rep activity; returns the activity."""
     t = Tables(spark, base_dir)
     out_dir = out_dir or store.default_table_dir(spark, "document_attribution", base_dir)
     return attribute_documents(t.employees, t.sales_orders, t.invoices, t.payments, out_dir)
@@ -179,6 +181,7 @@ def maintain_shifts(punches: DataFrame, employees: DataFrame, sites: DataFrame,
 
 
 def attendance_shifts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the shift table with site compliance current as punches arrive; returns it."""
     t = Tables(spark, base_dir)
     out_dir = out_dir or store.default_table_dir(spark, "attendance_shifts", base_dir)
     return maintain_shifts(t.punches, t.employees, t.sites, out_dir)
@@ -295,6 +298,7 @@ def audit_tickets(attempts: DataFrame, users: DataFrame, tenant_config: DataFram
 
 def ticket_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                  as_of: dt.datetime = D.AS_OF) -> DataFrame:
+    """Audit new attempts, keep the spent-ticket table and return the audit trail."""
     t = Tables(spark, base_dir)
     out_dir = out_dir or store.default_table_dir(spark, "ticket_audit", base_dir)
     return audit_tickets(t.ticket_attempts, t.users, t.tenant_config, out_dir, as_of)
