@@ -133,16 +133,18 @@ CONFORMED_VISIT_COLUMNS = (
     "purpose", "outcome", "state", "geofence_radius_m", "violations")
 
 
+def map_link(lat: Column, lon: Column) -> Column:
+    """Map link of a point; a missing coordinate is written as 0.0."""
+    return F.concat(F.lit(MAP_URL_PREFIX), plain_decimal(F.coalesce(lat, F.lit(0.0))), F.lit(","),
+                    plain_decimal(F.coalesce(lon, F.lit(0.0))))
+
+
 def location_links(visits: DataFrame) -> DataFrame:
     """Map links for check-in and check-out points; a missing coordinate is 0.0."""
-    def link(lat: str, lon: str) -> Column:
-        return F.concat(F.lit(MAP_URL_PREFIX),
-                        plain_decimal(F.coalesce(F.col(lat), F.lit(0.0))), F.lit(","),
-                        plain_decimal(F.coalesce(F.col(lon), F.lit(0.0))))
     return current_visits(visits).select(
         "tenant_id", "id",
-        link("check_in_latitude", "check_in_longitude").alias("check_in_map"),
-        link("check_out_latitude", "check_out_longitude").alias("check_out_map"))
+        map_link(F.col("check_in_latitude"), F.col("check_in_longitude")).alias("check_in_map"),
+        map_link(F.col("check_out_latitude"), F.col("check_out_longitude")).alias("check_out_map"))
 
 
 def search_visits(scored: DataFrame, partner_ids=None, rep_ids=None, user_ids=None,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldops.operators import attendance as A
 from fieldops.operators import visits as V
@@ -54,3 +55,12 @@ def punch_site_discovery(spark: SparkSession, base_dir: str, cell_deg: float = 0
     """Grid cells where employees often punch outside every site: candidate sites."""
     t = Tables(spark, base_dir)
     return A.punch_site_discovery(t.punches, t.sites, cell_deg, min_punches, min_employees)
+
+
+def shift_location_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map links for each shift's check-in and check-out points, even without a fix."""
+    shifts = A.pair_punches(Tables(spark, base_dir).punches)
+    return shifts.select(
+        "tenant_id", "employee_id", "in_punch_id",
+        V.map_link(F.col("check_in_latitude"), F.col("check_in_longitude")).alias("check_in_map"),
+        V.map_link(F.col("check_out_latitude"), F.col("check_out_longitude")).alias("check_out_map"))

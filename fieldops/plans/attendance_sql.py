@@ -79,3 +79,18 @@ FROM current v LEFT JOIN shifts s
   ON s.tenant_id = v.tenant_id AND s.employee_id = v.salesperson_employee_id
  AND s.check_in <= v.check_in AND (s.check_out IS NULL OR v.check_in < s.check_out)
 WHERE v.check_in IS NOT NULL AND v.salesperson_employee_id IS NOT NULL"""
+
+
+def _decimal_text(x: str) -> str:
+    fixed = f"printf('%.7f', coalesce({x}, 0.0))"
+    trimmed = f"regexp_replace({fixed}, '0+$', '')"
+    return f"(CASE WHEN {trimmed} LIKE '%.' THEN {trimmed} || '0' ELSE {trimmed} END)"
+
+
+SHIFT_LOCATION_LINKS = f"""WITH {_SHIFTS}
+SELECT tenant_id, employee_id, in_punch_id,
+  'http://maps.google.com/maps?q=' || {_decimal_text('check_in_latitude')} || ','
+    || {_decimal_text('check_in_longitude')} AS check_in_map,
+  'http://maps.google.com/maps?q=' || {_decimal_text('check_out_latitude')} || ','
+    || {_decimal_text('check_out_longitude')} AS check_out_map
+FROM shifts"""
