@@ -26,9 +26,10 @@ log = logging.getLogger(__name__)
 
 # Per-call timeout of a webhook POST, in seconds.
 POST_TIMEOUT_S = 10
-# Wire headers of a signed event: send time (unsigned) and body signature.
-TIMESTAMP_HEADER = "X-OHINT-Timestamp"
-SIGNATURE_HEADER = "X-OHINT-Signature"
+# Default wire headers of a signed event: send time (unsigned) and body
+# signature.  Receivers that expect other names pass their own to ``deliver``.
+TIMESTAMP_HEADER = "X-Webhook-Timestamp"
+SIGNATURE_HEADER = "X-Webhook-Signature"
 
 DELIVERY_LOG_SCHEMA = ("tenant_id string, txn_id bigint, seq bigint, event string, "
                        "dedupe_key string, url string, status int, error string, "
@@ -44,14 +45,14 @@ class HttpTransport:
             return resp.status
 
 
-def _sender(transport):
+def _sender(transport, timestamp_header: str, signature_header: str):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             status, error, when = [], [], []
             for row in pdf.itertuples(index=False):
                 headers = {"Content-Type": "application/json",
-                           TIMESTAMP_HEADER: str(int(row.sent_epoch)),
-                           SIGNATURE_HEADER: row.signature}
+                           timestamp_header: str(int(row.sent_epoch)),
+                           signature_header: row.signature}
                 when.append(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
                 try:
                     status.append(int(transport.post(row.url, row.body, headers, POST_TIMEOUT_S)))
@@ -68,11 +69,12 @@ def _sender(transport):
     return send
 
 
-def deliver(outbox: DataFrame, tenant_config: DataFrame, transport) -> DataFrame:
+def deliver(outbox: DataFrame, tenant_config: DataFrame, transport,
+            timestamp_header: str = TIMESTAMP_HEADER, signature_header: str = SIGNATURE_HEADER) -> DataFrame:
     """Post each outbox row once; returns the delivery log rows (lazy)."""
     urls = configured_tenants(tenant_config).select("tenant_id", F.col("webhook_url").alias("url"))
     rows = (outbox.join(broadcast_if_small(urls), "tenant_id", "inner")
             .select("tenant_id", "txn_id", "seq", "event",
                     F.coalesce("dedupe_key", F.lit("")).alias("dedupe_key"),
                     "url", "body", "signature", "sent_epoch"))
-    return rows.mapInPandas(_sender(transport), DELIVERY_LOG_SCHEMA)
+    return rows.mapInPandas(_sender(transport, timestamp_header, signature_header), DELIVERY_LOG_SCHEMA)

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from fieldops.operators import visits as V
+from fieldops.operators.delivery import SIGNATURE_HEADER
 from fieldops.plans import attendance as att
 from fieldops.plans import attribution as attr
 from fieldops.plans import table_jobs as J
@@ -129,7 +130,7 @@ def test_ticket_audit_never_accepts_a_spent_ticket_again(spark, sf_small, scratc
 def test_deliver_outbox_posts_once_and_logs_failures(spark, sf_small, scratch):
     class Stand:
         def post(self, url, body, headers, timeout):
-            assert timeout == 10 and headers["X-OHINT-Signature"].startswith("sha256=")
+            assert timeout == 10 and headers[SIGNATURE_HEADER].startswith("sha256=")
             if "lumen" in url:
                 raise TimeoutError("stand-in timeout")
             return 202
