@@ -45,39 +45,59 @@ def _state_columns() -> list[str]:
     return [f.split()[0] for f in VISIT_STATE_SCHEMA.split(", ")]
 
 
+IDS_PER_BLOCK = 1_000_000
+
+
+def _visit_block(ids_per_block: int):
+    return F.concat_ws("-", F.col("tenant_id"), (F.col("id") / ids_per_block).cast("bigint").cast("string"))
+
+
 def ingest_visits(raw_visits: DataFrame, partners: DataFrame, out_dir: str, as_of: dt.datetime,
-                  default_company_id: int) -> DataFrame:
+                  default_company_id: int, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
     """Conform, upsert by (tenant_id, id) keeping the latest write_date, score
     new versions, and write the scored and quarantine tables.
 
-    Only versions that win the upsert are scored; stored rows keep their
-    verdict (moved customers are handled by ``refresh_scored_visits``).  The
-    merged table is checkpointed once and written as two snapshots.
+    The tables are kept in blocks of consecutive visit ids per tenant.  ERP ids
+    grow with time, so new visits and edits of recent ones touch only the
+    newest blocks; a run reads and rewrites just the blocks its input touches
+    (their names, at most one per block, are the only rows brought to the
+    driver) and every other block keeps its files.  Only versions that win
+    the upsert are scored; stored rows keep their verdict (moved customers are
+    handled by ``refresh_scored_visits``).  The merged rows are checkpointed
+    once and written to both tables.
     """
     spark = raw_visits.sparkSession
     work_root(spark)
     scored_dir, quarantine_dir = f"{out_dir}/scored", f"{out_dir}/quarantine"
-    stored = (store.read_snapshot(spark, scored_dir, VISIT_STATE_SCHEMA)
-              .unionByName(store.read_snapshot(spark, quarantine_dir, VISIT_STATE_SCHEMA))
-              .withColumn("_incoming", F.lit(False)))
     conformed = V.conform_visits(raw_visits, as_of, default_company_id)
     incoming = (conformed.select(*[c for c in _state_columns()
                                    if c not in ("has_fix", "distance_m", "within_geofence")])
                 .withColumn("has_fix", F.lit(None).cast("boolean"))
                 .withColumn("distance_m", F.lit(None).cast("double"))
                 .withColumn("within_geofence", F.lit(None).cast("boolean"))
-                .withColumn("_incoming", F.lit(True)))
+                .withColumn("_incoming", F.lit(True))
+                .withColumn("_block", _visit_block(ids_per_block)))
+    touched = [r[0] for r in incoming.select("_block").distinct().collect()]
+    stored = (store.read_blocks(spark, scored_dir, VISIT_STATE_SCHEMA, touched)
+              .unionByName(store.read_blocks(spark, quarantine_dir, VISIT_STATE_SCHEMA, touched))
+              .withColumn("_incoming", F.lit(False))
+              .withColumn("_block", _visit_block(ids_per_block)))
     w = Window.partitionBy("tenant_id", "id").orderBy(F.col("write_date").desc(), F.col("_incoming"))
     merged = (stored.unionByName(incoming).withColumn("_r", F.row_number().over(w))
               .where(F.col("_r") == 1).drop("_r"))
     rescored = (V.score_visits(merged.where("_incoming").drop("has_fix", "distance_m", "within_geofence"),
                                partners)
-                .select(*_state_columns()))
-    current = merged.where(~F.col("_incoming")).select(*_state_columns()).unionByName(rescored)
-    current = current.checkpoint()
-    store.write_snapshot(current.where(F.size("violations") == 0), scored_dir)
-    store.write_snapshot(current.where(F.size("violations") > 0), quarantine_dir)
-    return store.read_snapshot(spark, scored_dir, VISIT_STATE_SCHEMA).select(*SCORED_VISIT_COLUMNS)
+                .select(*_state_columns(), "_block"))
+    current = (merged.where(~F.col("_incoming")).select(*_state_columns(), "_block")
+               .unionByName(rescored).checkpoint())
+    store.write_blocks(current.where(F.size("violations") == 0), scored_dir, "_block")
+    store.write_blocks(current.where(F.size("violations") > 0), quarantine_dir, "_block")
+    return store.read_blocks(spark, scored_dir, VISIT_STATE_SCHEMA).select(*SCORED_VISIT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current visits held back by ``ingest_visits``, with their violations."""
+    return store.read_blocks(spark, f"{out_dir}/quarantine", VISIT_STATE_SCHEMA)
 
 
 def visit_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -90,19 +110,22 @@ def visit_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
 
 def refresh_scored_visits(spark: SparkSession, scored_dir: str, partners: DataFrame,
-                          since: dt.datetime) -> DataFrame:
-    """Rescore stored visits whose customer moved since ``since`` and write the
-    merged table as a new snapshot; other rows are carried over untouched."""
+                          since: dt.datetime, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
+    """Rescore stored visits whose customer moved since ``since`` and write
+    the blocks holding them as a new version; other rows and blocks are left
+    untouched."""
     work_root(spark)
-    stored = store.read_snapshot(spark, scored_dir, VISIT_STATE_SCHEMA)
+    stored = store.read_blocks(spark, scored_dir, VISIT_STATE_SCHEMA).withColumn(
+        "_block", _visit_block(ids_per_block))
     moved = partners.where(F.col("write_date") > F.lit(since).cast("timestamp")).select(
         "tenant_id", F.col("id").alias("partner_id"))
     affected = stored.join(moved, ["tenant_id", "partner_id"], "left_semi")
-    rest = stored.join(moved, ["tenant_id", "partner_id"], "left_anti")
+    touched = affected.select("_block").distinct()
+    rest = stored.join(touched, "_block", "left_semi").join(moved, ["tenant_id", "partner_id"], "left_anti")
     rescored = V.score_visits(affected.drop("has_fix", "distance_m", "within_geofence"),
-                              partners).select(*_state_columns())
-    merged = rest.unionByName(rescored).checkpoint()
-    store.write_snapshot(merged, scored_dir)
+                              partners).select(*_state_columns(), "_block")
+    merged = rest.select(*_state_columns(), "_block").unionByName(rescored).checkpoint()
+    store.write_blocks(merged, scored_dir, "_block")
     return rescored.select("tenant_id", "id", "distance_m", "within_geofence")
 
 

@@ -11,6 +11,9 @@ restart after losing executors is safe.
 * An *increment* table is the union of all finished ``part=<n>`` folders; rows
   are appended only when their key is not already present, so replays and
   reruns write nothing twice.
+* A *block* table is split into ``block=<b>`` folders; a version holds only
+  the blocks a run rewrote, and each block is read from the newest finished
+  version that holds it, so an upsert rewrites only the blocks it touches.
 """
 
 from __future__ import annotations
@@ -100,3 +103,35 @@ def append_new(df: DataFrame, path: str, key: list[str], schema: str,
     target = f"{path.rstrip('/')}/{_INCREMENT}{n:09d}"
     fresh.write.mode("overwrite" if number is not None else "error").parquet(target)
     return spark.read.schema(schema).parquet(target)
+
+
+_BLOCK = "block="
+
+
+def read_blocks(spark: SparkSession, path: str, schema: str, blocks: list[str] | None = None) -> DataFrame:
+    """A block table: for each ``block=<b>`` the copy in the newest finished
+    version holding it (optionally only the given blocks)."""
+    newest: dict[str, str] = {}
+    fs, _ = _fs_and_path(spark, path)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for _, version_dir, done in _numbered(spark, path, _SNAPSHOT):
+        if not done:
+            continue
+        for status in fs.listStatus(jvm_path(version_dir)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_BLOCK):
+                newest[name[len(_BLOCK):]] = status.getPath().toString()
+    wanted = [p for b, p in sorted(newest.items()) if blocks is None or b in blocks]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*wanted)
+
+
+def write_blocks(df: DataFrame, path: str, block_col: str) -> str:
+    """Write the rows of the blocks present in ``df`` as the next version;
+    blocks not present keep their earlier copy.  ``block_col`` is stored as
+    the folder name only."""
+    spark = df.sparkSession
+    target = f"{path.rstrip('/')}/{_SNAPSHOT}{_next_number(_numbered(spark, path, _SNAPSHOT)):06d}"
+    df.withColumnRenamed(block_col, "block").write.mode("error").partitionBy("block").parquet(target)
+    return target

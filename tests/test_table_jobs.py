@@ -144,3 +144,22 @@ def test_deliver_outbox_posts_once_and_logs_failures(spark, sf_small, scratch):
     failed = log.where(F.col("error").isNotNull())
     assert failed.where(~F.col("url").contains("lumen")).count() == 0
     assert J.deliver_outbox(spark, sf_small, transport=Stand(), out_dir=out).count() == n
+
+
+def test_refresh_of_stored_table_rewrites_moved_customers(spark, sf_small, scratch):
+    visits = read_table(spark, sf_small, "visits")
+    partners = read_table(spark, sf_small, "partners")
+    as_of = dt.datetime(2026, 6, 30, 12)
+    out = os.path.join(scratch, "ingest")
+    J.ingest_visits(visits, partners, out, as_of, 1)
+    # Made-up move: every tenth customer is shifted about 1 km north after the cutoff.
+    since = dt.datetime(2027, 1, 1)
+    moved = (partners.withColumn("_m", F.col("id") % 10 == 0)
+             .withColumn("partner_latitude", F.when(F.col("_m"), F.col("partner_latitude") + 0.01)
+                         .otherwise(F.col("partner_latitude")))
+             .withColumn("write_date", F.when(F.col("_m"), F.lit(dt.datetime(2027, 2, 1)))
+                         .otherwise(F.col("write_date"))).drop("_m"))
+    J.refresh_scored_visits(spark, os.path.join(out, "scored"), moved, since)
+    refreshed = J.store.read_blocks(spark, os.path.join(out, "scored"), J.VISIT_STATE_SCHEMA)
+    fresh = J.ingest_visits(visits, moved, os.path.join(scratch, "fresh"), as_of, 1)
+    _same(refreshed.select(*fresh.columns), fresh, ["tenant_id", "id"])
