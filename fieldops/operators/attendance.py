@@ -300,3 +300,23 @@ def punch_site_discovery(punches: DataFrame, sites: DataFrame, cell_deg: float =
                     "center_latitude", "center_longitude",
                     (F.greatest("_sd_lat", "_sd_lon") * 111_320.0).alias("spread_m"),
                     "punches", "employees", "first_seen", "last_seen"))
+
+
+def site_utilisation(punches: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site and UTC month: punches made inside it, distinct employees
+    punching there, and shifts opened there (each point goes to the nearest
+    containing site of its tenant)."""
+    p = (distinct_punches(punches)
+         .where(is_set(F.col("latitude")) & is_set(F.col("longitude")))
+         .select("tenant_id", "employee_id", "punch_id", "ts", "latitude", "longitude"))
+    at_site = nearest_site(p, sites, "latitude", "longitude").where(F.col("site_id").isNotNull())
+    month = F.to_date(F.date_trunc("MONTH", "ts")).alias("month")
+    usage = (at_site.groupBy("tenant_id", "site_id", "site_name", month)
+             .agg(F.count("*").alias("punches"), F.count_distinct("employee_id").alias("employees")))
+    opened = (nearest_site(pair_punches(punches), sites, "check_in_latitude", "check_in_longitude")
+              .where(F.col("site_id").isNotNull())
+              .groupBy("tenant_id", "site_id", F.to_date(F.date_trunc("MONTH", "check_in")).alias("month"))
+              .agg(F.count("*").alias("shifts_opened")))
+    return (usage.join(opened, ["tenant_id", "site_id", "month"], "left")
+            .select("tenant_id", "site_id", "site_name", "month", "punches", "employees",
+                    F.coalesce("shifts_opened", F.lit(0)).alias("shifts_opened")))

@@ -64,3 +64,9 @@ def shift_location_links(spark: SparkSession, base_dir: str) -> DataFrame:
         "tenant_id", "employee_id", "in_punch_id",
         V.map_link(F.col("check_in_latitude"), F.col("check_in_longitude")).alias("check_in_map"),
         V.map_link(F.col("check_out_latitude"), F.col("check_out_longitude")).alias("check_out_map"))
+
+
+def site_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per site and month: punches inside, distinct employees and shifts opened there."""
+    t = Tables(spark, base_dir)
+    return A.site_utilisation(t.punches, t.sites)

@@ -94,3 +94,31 @@ SELECT tenant_id, employee_id, in_punch_id,
   'http://maps.google.com/maps?q=' || {_decimal_text('check_out_latitude')} || ','
     || {_decimal_text('check_out_longitude')} AS check_out_map
 FROM shifts"""
+
+_NEAREST = """
+  (SELECT arg_min(s.id, (d, s.id)) FROM (
+     SELECT s.id, 2 * 6371000.0 * asin(sqrt(least(1.0,
+         pow(sin(radians(s.latitude - {lat}) / 2), 2)
+         + cos(radians({lat})) * cos(radians(s.latitude))
+           * pow(sin(radians(s.longitude - {lon}) / 2), 2)))) AS d, s.radius
+     FROM sites s WHERE s.tenant_id = {tenant} AND s.radius IS NOT NULL
+       AND s.latitude <> 0 AND s.longitude <> 0) s WHERE d <= radius)"""
+
+SITE_UTILISATION = f"""WITH {_SHIFTS},
+located AS (
+  SELECT p.*, {_NEAREST.format(lat="p.latitude", lon="p.longitude", tenant="p.tenant_id")} AS site_id
+  FROM punch p WHERE p.latitude <> 0 AND p.longitude <> 0),
+usage AS (
+  SELECT tenant_id, site_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS punches,
+    count(DISTINCT employee_id) AS employees
+  FROM located WHERE site_id IS NOT NULL GROUP BY ALL),
+opened AS (
+  SELECT tenant_id, site_id, CAST(date_trunc('month', check_in) AS DATE) AS month, count(*) AS n FROM (
+    SELECT sh.*, {_NEAREST.format(lat="sh.check_in_latitude", lon="sh.check_in_longitude",
+                                  tenant="sh.tenant_id")} AS site_id
+    FROM shifts sh WHERE sh.check_in_latitude <> 0 AND sh.check_in_longitude <> 0)
+  WHERE site_id IS NOT NULL GROUP BY ALL)
+SELECT u.tenant_id, u.site_id, s.name AS site_name, u.month, u.punches, u.employees,
+  coalesce(o.n, 0) AS shifts_opened
+FROM usage u JOIN sites s ON s.tenant_id = u.tenant_id AND s.id = u.site_id
+LEFT JOIN opened o ON o.tenant_id = u.tenant_id AND o.site_id = u.site_id AND o.month = u.month"""
