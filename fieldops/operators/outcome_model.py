@@ -56,7 +56,7 @@ def train_outcome_model(features: DataFrame) -> PipelineModel:
     grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
     tuned = TrainValidationSplit(estimator=Pipeline(stages=[hasher, lr]), estimatorParamMaps=grid,
                                  evaluator=MulticlassClassificationEvaluator(metricName="logLoss"),
-                                 trainRatio=0.8, seed=17)
+                                 trainRatio=0.8, seed=17, parallelism=len(REG_PARAMS))
     return tuned.fit(features.where(F.col("split") == "train")).bestModel
 
 
