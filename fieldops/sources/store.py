@@ -24,6 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldops.session import work_root
 
+# Version of the folder layout of job tables and stream state under the work
+# root; raise it when a table or state layout changes, so new code never
+# resumes from folders written in an older layout.
+LAYOUT_VERSION = 2
+
 _SNAPSHOT = "v="
 _INCREMENT = "part="
 
@@ -31,7 +36,7 @@ _INCREMENT = "part="
 def default_table_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable home of a job's tables for one input folder, under the work root."""
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/fieldops-tables/v1/{job}/{digest}"
+    return f"{work_root(spark)}/fieldops-tables/layout{LAYOUT_VERSION}/{job}/{digest}"
 
 
 def _fs_and_path(spark: SparkSession, path: str):
