@@ -180,3 +180,42 @@ def test_invoice_ref_falls_back_to_ref(spark):
     partners = _df(spark, "partners", [])
     (ev,) = N.payment_events(committed_changes(_changes(spark, rows)), payments, invoices, partners).collect()
     assert (ev.invoice_ref, ev.method, ev.payment_date, ev.customer_name) == ("R1", "Manual", "2025-03-02", "")
+
+
+def _sites(spark):
+    return _df(spark, "sites", [{"id": 1, "tenant_id": "t1", "name": "Depot", "latitude": 40.0,
+                                 "longitude": -3.0, "radius": 200.0}])
+
+
+def test_punch_site_discovery_finds_off_site_cluster(spark):
+    # Made-up punches: three employees punch repeatedly ~5 km from the only site.
+    rows, pid = [], 0
+    for emp in (1, 2, 3):
+        for k in range(3):
+            pid += 1
+            rows.append({"punch_id": pid, "tenant_id": "t1", "employee_id": emp,
+                         "ts": T0 + dt.timedelta(days=k, hours=emp), "latitude": 40.0451 + 0.00001 * k,
+                         "longitude": -3.0001, "received_at": T0})
+    pid += 1
+    rows.append({"punch_id": pid, "tenant_id": "t1", "employee_id": 1, "ts": T0, "latitude": 40.0,
+                 "longitude": -3.0, "received_at": T0})
+    cells = A.punch_site_discovery(_df(spark, "punches", rows), _sites(spark)).collect()
+    assert len(cells) == 1
+    assert (cells[0].punches, cells[0].employees) == (9, 3)
+    assert abs(cells[0].center_latitude - 40.04511) < 1e-4
+
+
+def test_shift_trail_orders_stops_and_finds_site(spark):
+    punches = _df(spark, "punches", [
+        {"punch_id": 1, "tenant_id": "t1", "employee_id": 5, "ts": T0, "latitude": 40.0005,
+         "longitude": -3.0, "received_at": T0},
+        {"punch_id": 2, "tenant_id": "t1", "employee_id": 5, "ts": T0 + dt.timedelta(hours=8),
+         "latitude": 40.0, "longitude": -3.0, "received_at": T0}])
+    visits = _df(spark, "visits", [
+        {**_visit(11, 40.1, -3.1), "check_in": T0 + dt.timedelta(hours=3)},
+        {**_visit(10, 40.1, -3.1), "check_in": T0 + dt.timedelta(hours=1)},
+        {**_visit(12, 40.1, -3.1), "check_in": T0 + dt.timedelta(hours=9)}])
+    trail = A.shift_visit_trail(A.pair_punches(punches), _sites(spark), V.current_visits(visits))
+    rows = sorted(trail.collect(), key=lambda r: r.stop_index)
+    assert [(r.stop_index, r.stop_visit_id) for r in rows] == [(1, 10), (2, 11)]
+    assert {(r.site_id, r.site_name) for r in rows} == {(1, "Depot")}
