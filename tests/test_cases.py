@@ -219,3 +219,24 @@ def test_shift_trail_orders_stops_and_finds_site(spark):
     rows = sorted(trail.collect(), key=lambda r: r.stop_index)
     assert [(r.stop_index, r.stop_visit_id) for r in rows] == [(1, 10), (2, 11)]
     assert {(r.site_id, r.site_name) for r in rows} == {(1, "Depot")}
+
+
+def test_search_lists_and_verdicts(spark):
+    partners = _df(spark, "partners", [
+        {"id": 1, "tenant_id": "t1", "name": "P", "partner_latitude": 25.1972, "partner_longitude": 55.2742,
+         "write_date": T0}])
+    visits = _df(spark, "visits", [
+        _visit(1, 25.1972, 55.2742, purpose="sales"), _visit(2, 25.2150, 55.2742, purpose=None),
+        _visit(3, 0.0, 0.0, purpose="survey")])
+    scored = V.scored_current_visits(visits, partners)
+
+    def ids(**kw):
+        return sorted(r.id for r in V.search_visits(scored, **kw).collect())
+
+    assert ids() == [1, 2, 3]
+    assert ids(purposes=[]) == [1, 2, 3]
+    assert ids(purposes=["sales", "survey"]) == [1, 3]
+    assert ids(verdict="outside") == [2, 3]
+    assert ids(verdict="within", purposes=["survey"]) == []
+    with pytest.raises(ValueError):
+        V.search_visits(scored, verdict="maybe")
