@@ -240,3 +240,18 @@ def test_search_lists_and_verdicts(spark):
     assert ids(verdict="within", purposes=["survey"]) == []
     with pytest.raises(ValueError):
         V.search_visits(scored, verdict="maybe")
+
+
+def test_period_start_in_the_report_zone(spark):
+    as_of = dt.datetime(2026, 3, 29, 12, 0)
+    visits = _df(spark, "visits", [
+        {**_visit(1, 1.0, 1.0), "check_in": dt.datetime(2026, 3, 28, 22, 59, 59)},
+        {**_visit(2, 1.0, 1.0), "check_in": dt.datetime(2026, 3, 28, 23, 0, 0)},
+        {**_visit(3, 1.0, 1.0), "check_in": dt.datetime(2026, 2, 28, 23, 0, 0)},
+        {**_visit(4, 1.0, 1.0), "check_in": dt.datetime(2026, 4, 2, 8, 0, 0)},
+        {**_visit(5, 1.0, 1.0), "check_in": None}])
+    cur = V.current_visits(visits)
+    today = sorted(r.id for r in V.visits_in_period(cur, "today", as_of, "Europe/Madrid").collect())
+    month = sorted(r.id for r in V.visits_in_period(cur, "this_month", as_of, "Europe/Madrid").collect())
+    assert today == [2, 4]
+    assert month == [1, 2, 3, 4]
