@@ -255,3 +255,14 @@ def test_period_start_in_the_report_zone(spark):
     month = sorted(r.id for r in V.visits_in_period(cur, "this_month", as_of, "Europe/Madrid").collect())
     assert today == [2, 4]
     assert month == [1, 2, 3, 4]
+
+
+def test_site_rules(spark):
+    sites = _df(spark, "sites", [
+        {"id": 1, "tenant_id": "t1", "name": "Depot ", "latitude": 1.0, "longitude": 1.0, "radius": 0.0},
+        {"id": 2, "tenant_id": "t1", "name": "", "latitude": None, "longitude": 1.0, "radius": None},
+        {"id": 3, "tenant_id": "t1", "name": None, "latitude": 1.0, "longitude": None, "radius": 5.0}])
+    got = {r.id: (r.name, r.violations) for r in A.conform_sites(sites).collect()}
+    assert got[1] == ("Depot ", [])
+    assert got[2][1] == ["missing_latitude", "missing_name", "missing_radius"]
+    assert got[3][1] == ["missing_longitude", "missing_name"]
