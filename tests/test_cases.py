@@ -266,3 +266,17 @@ def test_site_rules(spark):
     assert got[1] == ("Depot ", [])
     assert got[2][1] == ["missing_latitude", "missing_name", "missing_radius"]
     assert got[3][1] == ["missing_longitude", "missing_name"]
+
+
+def test_visit_defaults_and_violations(spark):
+    as_of = dt.datetime(2026, 6, 30, 12)
+    visits = _df(spark, "visits", [
+        {**_visit(1, 1.0, 1.0), "purpose": None, "state": None, "check_in": None, "company_id": None},
+        {**_visit(2, 1.0, 1.0), "purpose": " sales", "outcome": "sold", "state": "cancel"},
+        {**_visit(3, 1.0, 1.0, partner=None), "purpose": "Sales", "outcome": "no_order", "state": "done"}])
+    got = {r.id: r for r in V.conform_visits(visits, as_of, 7).collect()}
+    r1 = got[1]
+    assert (r1.purpose, r1.state, r1.check_in, r1.company_id, r1.geofence_radius_m, r1.violations) == (
+        "sales", "draft", as_of, 7, 150.0, [])
+    assert got[2].violations == ["invalid_outcome", "invalid_purpose", "invalid_state"]
+    assert got[3].violations == ["invalid_purpose", "missing_partner"]
