@@ -280,3 +280,14 @@ def test_visit_defaults_and_violations(spark):
         "sales", "draft", as_of, 7, 150.0, [])
     assert got[2].violations == ["invalid_outcome", "invalid_purpose", "invalid_state"]
     assert got[3].violations == ["invalid_purpose", "missing_partner"]
+
+
+def test_delivery_takes_own_rep_else_order_rep(spark):
+    orders = spark.createDataFrame(
+        [(10, "t1", 7, [(1, "D1", None, "done", T0), (2, "D2", 3, "done", T0)]), (11, "t1", None, [])],
+        "id bigint, tenant_id string, salesperson_employee_id bigint, "
+        "deliveries array<struct<id:bigint,name:string,salesperson_employee_id:bigint,"
+        "state:string,scheduled_date:timestamp>>")
+    got = {r.delivery_id: (r.order_id, r.salesperson_employee_id)
+           for r in R.attribute_deliveries(orders).collect()}
+    assert got == {1: (10, 7), 2: (10, 3)}
