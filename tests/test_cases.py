@@ -291,3 +291,15 @@ def test_delivery_takes_own_rep_else_order_rep(spark):
     got = {r.delivery_id: (r.order_id, r.salesperson_employee_id)
            for r in R.attribute_deliveries(orders).collect()}
     assert got == {1: (10, 7), 2: (10, 3)}
+
+
+def test_pivot_keeps_null_rep_apart_from_totals(spark):
+    partners = _df(spark, "partners", [
+        {"id": 1, "tenant_id": "t1", "name": "P", "partner_latitude": 25.1972, "partner_longitude": 55.2742,
+         "write_date": T0}])
+    visits = _df(spark, "visits", [
+        _visit(1, 25.1972, 55.2742), _visit(2, 0.0, 0.0),
+        {**_visit(3, 25.1972, 55.2742), "salesperson_employee_id": None}])
+    got = {(r.salesperson_employee_id, r.is_total): (r.inside, r.outside, r.total)
+           for r in V.compliance_pivot(V.scored_current_visits(visits, partners)).collect()}
+    assert got == {(5, False): (1, 1, 2), (None, False): (1, 0, 1), (None, True): (2, 1, 3)}
