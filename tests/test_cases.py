@@ -303,3 +303,17 @@ def test_pivot_keeps_null_rep_apart_from_totals(spark):
     got = {(r.salesperson_employee_id, r.is_total): (r.inside, r.outside, r.total)
            for r in V.compliance_pivot(V.scored_current_visits(visits, partners)).collect()}
     assert got == {(5, False): (1, 1, 2), (None, False): (1, 0, 1), (None, True): (2, 1, 3)}
+
+
+def test_customer_coverage_counts_and_days(spark):
+    partners = _df(spark, "partners", [
+        {"id": 1, "tenant_id": "t1", "name": "P", "partner_latitude": 25.1972, "partner_longitude": 55.2742,
+         "write_date": T0},
+        {"id": 2, "tenant_id": "t1", "name": "Q", "write_date": T0}])
+    visits = _df(spark, "visits", [
+        {**_visit(1, 25.1972, 55.2742), "check_in": dt.datetime(2026, 7, 2, 1)},
+        {**_visit(2, 0.0, 0.0), "check_in": None}])
+    scored = V.scored_current_visits(visits, partners)
+    got = {r.partner_id: r for r in V.customer_coverage(partners, scored, dt.date(2026, 6, 30)).collect()}
+    assert (got[1].visit_count, got[1].inside_count, got[1].days_since_last_visit) == (2, 1, -2)
+    assert (got[2].visit_count, got[2].inside_count, got[2].last_check_in) == (0, 0, None)
