@@ -317,3 +317,14 @@ def test_customer_coverage_counts_and_days(spark):
     got = {r.partner_id: r for r in V.customer_coverage(partners, scored, dt.date(2026, 6, 30)).collect()}
     assert (got[1].visit_count, got[1].inside_count, got[1].days_since_last_visit) == (2, 1, -2)
     assert (got[2].visit_count, got[2].inside_count, got[2].last_check_in) == (0, 0, None)
+
+
+def test_visit_counts_per_employee(spark):
+    employees = _df(spark, "employees", [{"id": 5, "tenant_id": "t1", "name": "E", "write_date": T0},
+                                         {"id": 6, "tenant_id": "t1", "name": "F", "write_date": T0}])
+    visits = _df(spark, "visits", [
+        _visit(1, 1.0, 1.0), {**_visit(2, 1.0, 1.0), "state": "cancel"},
+        {**_visit(3, 1.0, 1.0), "salesperson_employee_id": 99},
+        {**_visit(4, 1.0, 1.0), "salesperson_employee_id": None}])
+    got = {r.employee_id: r.visit_count for r in V.visit_counts(employees, visits).collect()}
+    assert got == {5: 2, 6: 0}
