@@ -328,3 +328,14 @@ def test_visit_counts_per_employee(spark):
         {**_visit(4, 1.0, 1.0), "salesperson_employee_id": None}])
     got = {r.employee_id: r.visit_count for r in V.visit_counts(employees, visits).collect()}
     assert got == {5: 2, 6: 0}
+
+
+def test_employee_documents_invoices_are_customer_ones(spark):
+    inv = spark.createDataFrame([("t1", 1, 5, "out_invoice"), ("t1", 2, 5, "in_invoice"),
+                                 ("t1", 3, 6, "out_refund")],
+                                "tenant_id string, invoice_id bigint, salesperson_employee_id bigint, "
+                                "move_type string")
+    got = sorted(r.document_id for r in R.employee_documents("invoice", [5, 6], invoices=inv).collect())
+    assert got == [1, 3]
+    with pytest.raises(ValueError):
+        R.employee_documents("ticket", [5])
