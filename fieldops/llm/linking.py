@@ -26,7 +26,9 @@ def tiled(df: DataFrame, key: str, row_id: str, blocks: Column) -> DataFrame:
 
     ``blocks`` is the number of blocks of the row's group.  One block is one
     tile; otherwise there is a tile for each two blocks, so that any two rows
-    of the group share a tile.  Rows come out sorted by tile.
+    of the group share a tile.  ``block`` is the row's own block in it, and
+    ``inner`` says in which one of a block's tiles its own pairs count.  Rows
+    come out sorted by tile.
     """
     n = F.greatest(blocks.cast("int"), F.lit(1))
     own = F.pmod(F.xxhash64(F.col(row_id), F.lit(7)), n).cast("int")
@@ -34,6 +36,7 @@ def tiled(df: DataFrame, key: str, row_id: str, blocks: Column) -> DataFrame:
         F.filter(F.sequence(F.lit(0), n - 1), lambda j: j != own))
     return (df.withColumn("_other", F.explode(others))
             .withColumn("tile", F.xxhash64(key, F.least(own, "_other"), F.greatest(own, "_other")))
+            .withColumn("block", own).withColumn("inner", F.col("_other") == (own + 1) % n)
             .drop("_other")
             .repartition("tile").sortWithinPartitions("tile", row_id))
 
