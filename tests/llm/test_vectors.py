@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from fieldops.llm.lattice_duplicates import near_duplicate_vectors
+from fieldops.llm.neighbour_search import nearest_neighbours
 
 ODD = [(900, None), (901, [0.0] * 16), (902, [float("nan")] + [1.0] * 15), (903, [None] + [1.0] * 15), (904, []),
        (905, [float("inf")] + [1.0] * 15)]
@@ -48,3 +49,27 @@ def test_links_across_blocks(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(df).collect()}
     links, group = brute_force(x, 0.9)
     assert got == {i: (links[i], group[i]) for i in range(len(x))}
+
+
+def test_neighbours_match_brute_force(spark):
+    x = np.concatenate([sample(6), sample(7) * np.linspace(0.5, 2, 270)[:, None]])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + [o for o in ODD if o[1] != []],
+                               "vec_id long, embedding array<double>").selectExpr("*", "1 AS shard", "2 AS query")
+    got = {}
+    for r in nearest_neighbours(df, df.where("vec_id % 9 = 0"), k=10).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    assert set(got) == set(range(0, len(x), 9))
+    right = 0
+    for q, found in got.items():
+        score = x @ x[q]
+        score[q] = -np.inf
+        assert len(found) == 10 and all(abs(score[v] - s) < 1e-9 for v, s in found)
+        right += len({v for v, _ in found} & set(np.lexsort((np.arange(len(x)), -score))[:10].tolist()))
+    assert right >= 0.97 * 10 * len(got)
+
+
+def test_fewer_rows_than_neighbours(spark):
+    df = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)] + [(9, None)], "vec_id long, embedding array<double>")
+    rows = nearest_neighbours(df, df.where("vec_id in (0, 9)")).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in sorted(rows, key=lambda r: r.rank)] == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+    assert nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
