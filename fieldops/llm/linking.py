@@ -20,6 +20,10 @@ from fieldops.session import work_root
 
 LINKS = "a long, b long"
 
+# Places of the table by which scans pass over rows that no later join wants: a
+# prime, close to 2^26, so the table has 8 MB however many ids there are.
+FILTER_PLACES = 67_108_859
+
 
 def tiled(df: DataFrame, key: str, row_id: str, blocks: Column) -> DataFrame:
     """Give each row a ``tile`` for every task in which its group's rows meet.
@@ -118,3 +122,24 @@ def components(links: DataFrame) -> DataFrame:
     return (pairs.select(F.col("u").alias("id"), F.col("v").alias("component"))
             .unionByName(pairs.select(F.col("v").alias("id"), F.col("v").alias("component")))
             .distinct())
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit for each place that some ``id`` falls on, gathered as bitmaps.
+
+    Its size is fixed.  With many more ids than places it lets ever more rows
+    through, which costs time but no results, as an exact join follows.
+    """
+    place = F.pmod(F.col("id"), F.lit(FILTER_PLACES)) + 1
+    maps = (ids.groupBy(F.bitmap_bucket_number(place).alias("number"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    table = np.zeros((FILTER_PLACES // 32768 + 1, 4096), np.uint8)
+    for row in maps:
+        table[row.number - 1] = np.frombuffer(row.bits, np.uint8)
+    return table.reshape(-1)
+
+
+def may_hold(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """False for ids that are surely not in the filter."""
+    place = ids % FILTER_PLACES
+    return (table[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm.linking import LINKS, components, gather, links_batch, tiled, whole_groups
+from fieldops.llm.linking import LINKS, components, gather, id_filter, links_batch, may_hold, tiled, whole_groups
 from fieldops.llm.words import Words, find_words, mix, text_slices
 from fieldops.session import new_work_dir
 
@@ -138,14 +138,14 @@ def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Recor
         yield links_batch(np.concatenate(a), np.concatenate(b))
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _full_sets(batches: Iterator[pa.RecordBatch], k: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for lo, hi, data, text_offsets in text_slices(batch.column(3)):
+        batch = batch.filter(pa.array(may_hold(wanted, batch.column(0).to_numpy())))
+        for lo, hi, data, text_offsets in text_slices(batch.column(1)):
             sets, offsets = shingles(find_words(data, text_offsets), k)
             blobs = [sets[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).slice(lo, hi - lo) for c in range(3)), pa.array(blobs, pa.binary())],
-                ["doc_id", "component", "blocks", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(blobs, pa.binary())],
+                                             ["doc_id", "shingles"])
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -215,8 +215,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = _written(spark, alike.join(firsts.select(F.col("doc_id").alias("id"), "n_shingles"), "id"), f"{work}/alike")
     load = alike.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("blocks"))
     members = alike.join(load, "component").select(F.col("id").alias("doc_id"), "component", "blocks")
-    sets = (members.join(texts, "doc_id").select("doc_id", "component", "blocks", "text")
-            .mapInArrow(lambda it: _full_sets(it, words), "doc_id long, component long, blocks long, shingles binary"))
+    wanted = spark.sparkContext.broadcast(id_filter(alike))
+    sets = texts.where("doc_id is not null").mapInArrow(
+        lambda it: _full_sets(it, words, wanted.value), "doc_id long, shingles binary").join(members, "doc_id")
     confirmed = tiled(sets, "component", "doc_id", F.col("blocks")).select("tile", "doc_id", "shingles")
     linked = components(confirmed.mapInArrow(lambda it: _confirmed(it, percent), LINKS))
 

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from itertools import chain
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,11 @@ class WordEncoder:
     text's ids are those of its words in order.
     """
 
-    def __init__(self, tokenizer) -> None:
+    def __init__(self, tokenizer, word_end: str) -> None:
         self.tokenizer, self.known, self.repeated = tokenizer, {}, set()
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for t, i in vocabulary.items() if t.endswith(word_end)]] = True
         self.parts: dict[bytes, bytes] = {b"": b""}
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
@@ -53,11 +57,29 @@ class WordEncoder:
             self.parts = {b"": b""}
         split = [(w, *self.split_tail(w)) for w in distinct.difference(self.known)]
         new = list({part for _, *parts in split for part in parts}.difference(self.parts))
-        self.parts.update(zip(new, whole_texts(self.tokenizer, new), strict=True))
+        plain = [part for part in new if self.is_letters(part)]
+        other = list(set(new).difference(plain))
+        self.parts.update(zip(other, whole_texts(self.tokenizer, other), strict=True))
+        self.parts.update(self.letter_runs(plain))
         self.known.update((w, self.parts[stem] + self.parts[tail]) for w, stem, tail in split)
         ids = self.known.__getitem__
         return [b"".join(map(ids, w)) for w in words]
 
+    @staticmethod
+    def is_letters(part: bytes) -> bool:
+        """Whether a part is one run of letters, which lower case leaves as one."""
+        text = part.decode()
+        return text.isalpha() and max(text) < "\u0100"
+
+    def letter_runs(self, runs: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Encode runs of letters many at a time; each gives one token that ends a word."""
+        lines = [b" ".join(runs[i:i + 64]).decode() for i in range(0, len(runs), 64)]
+        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        blob = ids.tobytes()
+        return zip(runs, (blob[i:j] for i, j in zip([0, *ends], ends)), strict=True)
+
     @staticmethod
     def split_tail(word: bytes) -> tuple[bytes, bytes]:
         """A word and the marks that end it, which no token spans.  Words that
@@ -100,7 +122,8 @@ def encoder(content: bytes, kind: str) -> Encoder:
             tokenizer = Tokenizer.from_str(content.decode())
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            _ENCODERS[key] = (WordEncoder(tokenizer) if splits_at_white_space(json.loads(content))
+            model = json.loads(content)
+            _ENCODERS[key] = (WordEncoder(tokenizer, model["model"]["end_of_word_suffix"]) if splits_at_white_space(model)
                               else lambda texts: whole_texts(tokenizer, texts))
         elif kind == ".model":
             from sentencepiece import SentencePieceProcessor
