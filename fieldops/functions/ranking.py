@@ -1,4 +1,4 @@
-"""A dense global ordering without funnelling rows through one task."""
+"""Row numbers over many rows without funnelling them through one task."""
 
 from __future__ import annotations
 
@@ -6,46 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Number rows 1..n in ``order`` across the whole DataFrame.
+def bucketed_row_number(df: DataFrame, key: list[str], bucket: Column, order: list[Column],
+                        name: str = "rank", descending: bool = False) -> DataFrame:
+    """``row_number()`` per ``key`` in ``order``, one task per ``bucket`` of rows.
 
-    A window without partitioning would pull every row into one task.  Instead
-    the rows are range-partitioned and sorted by ``order``, numbered within
-    each partition, and shifted by the row count of all earlier partitions.
-    The offsets table has one row per partition, a bound fixed by the shuffle
-    settings, so it is broadcast.
+    ``bucket`` is a coarse form of the first ordering column, such as its hour
+    or day, and never null.  Rows are numbered within their bucket and shifted
+    by the number of rows in the key's earlier buckets.  Everything depends on
+    values alone, so partitioning and retried tasks cannot change a number.
+    The counts have one row per key and bucket, which is what their window sorts.
     """
-    ranged = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_part", "_local", "_offset"))
-
-
-def rank_within(df: DataFrame, key: list[str], order: list[str], name: str = "rank") -> DataFrame:
-    """``row_number() OVER (PARTITION BY key ORDER BY order)`` that splits hot keys.
-
-    A window gives each key to a single task, so a key holding a third of all
-    rows would be ranked by one task.  Here the rows are range-partitioned on
-    ``key + order`` (a hot key spans many partitions) and sorted within each
-    partition, so a row's position is ``monotonically_increasing_id`` minus
-    the first id of its (partition, key) run.  The runs' sizes, one row per
-    (partition, key), give each run its offset within the key.  ``order`` must
-    make the ordering total, so retried tasks rebuild the same numbers.
-    """
-    cols = [F.col(c) for c in key + order]
-    ranged = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    runs = ranged.groupBy("_part", *key).agg(F.min("_pos").alias("_first"), F.count("*").alias("_n"))
-    before = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (ranged.join(runs.select("_part", *key, "_first", "_offset"), ["_part", *key])
-            .withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
-            .drop("_part", "_pos", "_first", "_offset"))
+    held = df.withColumn("_bucket", bucket)
+    way = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    before = Window.partitionBy(*key).orderBy(way).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (held.groupBy(*key, "_bucket").agg(F.count("*").alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    within = F.row_number().over(Window.partitionBy(*key, "_bucket").orderBy(*order))
+    return (held.withColumn("_within", within).join(offsets, [*key, "_bucket"])
+            .withColumn(name, F.col("_offset") + F.col("_within")).drop("_bucket", "_offset", "_within"))

@@ -8,12 +8,11 @@ row per ``punch_id`` and orders by the punch time, never by arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.geo import has_fix, haversine_m, is_set
-from fieldops.functions.joins import broadcast_if_small
-from fieldops.functions.ranking import rank_within
+from fieldops.functions.ranking import bucketed_row_number
 
 # The employee type bound to its assigned sites.
 SITE_BOUND_TYPE = "Company Site"
@@ -62,26 +61,21 @@ def _located(lat: Column, lon: Column) -> tuple[Column, Column]:
 def pair_punches_with_ids(punches: DataFrame) -> DataFrame:
     """``pair_punches`` plus ``out_punch_id``, the punch closing each shift.
 
-    Each punch gets its position in the employee's sequence with
-    ``rank_within`` (a busy employee is spread over many tasks), then every
-    odd position is joined to the next one on (tenant, employee, position),
-    a key that is unique, so the join has no hot key either.
+    One window per employee numbers the punches and looks one ahead.  A person
+    punches a few times a day, so no employee's punches outgrow a task.
     """
-    p = distinct_punches(punches)
     lat, lon = _located(F.col("latitude"), F.col("longitude"))
-    ranked = rank_within(
-        p.select("tenant_id", "employee_id", "punch_id", "ts", lat.alias("_lat"), lon.alias("_lon")),
-        ["tenant_id", "employee_id"], ["ts", "punch_id"], "_n")
-    opening = ranked.where(F.col("_n") % 2 == 1)
-    closing = ranked.where(F.col("_n") % 2 == 0).select(
-        "tenant_id", "employee_id", (F.col("_n") - 1).alias("_n"),
-        F.col("punch_id").alias("out_punch_id"), F.col("ts").alias("check_out"),
-        F.col("_lat").alias("check_out_latitude"), F.col("_lon").alias("check_out_longitude"))
-    return (opening.join(closing, ["tenant_id", "employee_id", "_n"], "left")
-            .select("tenant_id", "employee_id", F.col("punch_id").alias("in_punch_id"),
-                    F.col("ts").alias("check_in"), "check_out",
-                    F.col("_lat").alias("check_in_latitude"), F.col("_lon").alias("check_in_longitude"),
-                    "check_out_latitude", "check_out_longitude", "out_punch_id"))
+    order = Window.partitionBy("tenant_id", "employee_id").orderBy("_in.ts", "_in.punch_id")
+    here = F.struct("punch_id", "ts", lat.alias("lat"), lon.alias("lon"))
+    paired = (distinct_punches(punches).withColumn("_in", here)
+              .select("tenant_id", "employee_id", "_in", F.lead("_in").over(order).alias("_out"),
+                      F.row_number().over(order).alias("_n")))
+    return paired.where(F.col("_n") % 2 == 1).select(
+        "tenant_id", "employee_id", F.col("_in.punch_id").alias("in_punch_id"),
+        F.col("_in.ts").alias("check_in"), F.col("_out.ts").alias("check_out"),
+        F.col("_in.lat").alias("check_in_latitude"), F.col("_in.lon").alias("check_in_longitude"),
+        F.col("_out.lat").alias("check_out_latitude"), F.col("_out.lon").alias("check_out_longitude"),
+        F.col("_out.punch_id").alias("out_punch_id"))
 
 
 def pair_punches(punches: DataFrame) -> DataFrame:
@@ -225,10 +219,9 @@ def nearest_site(points: DataFrame, sites: DataFrame, lat: str, lon: str) -> Dat
     the smaller id): ``site_id``, ``site_name``, ``site_distance_m``.
 
     The site table is fixed in size, so each tenant's sites travel as one
-    broadcast array (after a size check) and every point is scored against
-    its own tenant's array in place: no shuffle of the points.
+    array and every point is scored against its own tenant's array in place.
     """
-    arrays = broadcast_if_small(tenant_site_arrays(sites))
+    arrays = tenant_site_arrays(sites)
     p_lat, p_lon = F.col(lat), F.col(lon)
 
     def score(s):
@@ -251,8 +244,8 @@ def shift_visit_trail(shifts: DataFrame, sites: DataFrame, current: DataFrame) -
     trail is long-form, one row per (shift, stop) numbered in time order,
     because a shift that never closes would otherwise gather every later visit
     into one array; a shift without stops keeps one row with stop_index NULL.
-    Stops are numbered with ``rank_within``, so such a shift is not numbered
-    by a single task either.
+    Stops are numbered day by day, so such a shift is not numbered by a single
+    task either.
     """
     located = nearest_site(shifts, sites, "check_in_latitude", "check_in_longitude")
     matches = (visits_within_shifts(current, shifts).where(F.col("in_punch_id").isNotNull())
@@ -262,7 +255,8 @@ def shift_visit_trail(shifts: DataFrame, sites: DataFrame, current: DataFrame) -
                      ["tenant_id", "visit_id"])
                .select("in_punch_id", F.col("visit_id").alias("stop_visit_id"),
                        "stop_check_in", "stop_partner_id"))
-    numbered = rank_within(matches, ["in_punch_id"], ["stop_check_in", "stop_visit_id"], "stop_index")
+    numbered = bucketed_row_number(matches, ["in_punch_id"], F.to_date("stop_check_in"),
+                                   [F.col("stop_check_in"), F.col("stop_visit_id")], "stop_index")
     return located.join(numbered, "in_punch_id", "left").select(
         "tenant_id", "employee_id", "in_punch_id", "check_in", "check_out", "site_id",
         "site_name", "stop_index", "stop_visit_id", "stop_partner_id", "stop_check_in")

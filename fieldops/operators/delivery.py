@@ -19,7 +19,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldops.functions.joins import broadcast_if_small
 from fieldops.operators.notifications import configured_tenants
 
 log = logging.getLogger(__name__)
@@ -73,7 +72,7 @@ def deliver(outbox: DataFrame, tenant_config: DataFrame, transport,
             timestamp_header: str = TIMESTAMP_HEADER, signature_header: str = SIGNATURE_HEADER) -> DataFrame:
     """Post each outbox row once; returns the delivery log rows (lazy)."""
     urls = configured_tenants(tenant_config).select("tenant_id", F.col("webhook_url").alias("url"))
-    rows = (outbox.join(broadcast_if_small(urls), "tenant_id", "inner")
+    rows = (outbox.join(urls, "tenant_id", "inner")
             .select("tenant_id", "txn_id", "seq", "event",
                     F.coalesce("dedupe_key", F.lit("")).alias("dedupe_key"),
                     "url", "body", "signature", "sent_epoch"))

@@ -20,6 +20,8 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldops.operators.visits import OUTCOMES
+
 ORDER_OUTCOME = "order_placed"
 HOLDOUT_PERCENT = 20
 HASH_FEATURES = 1 << 14
@@ -27,9 +29,9 @@ REG_PARAMS = (0.01, 0.3, 10.0)
 
 
 def outcome_features(scored: DataFrame) -> DataFrame:
-    """Labelled feature columns per current visit with a known outcome."""
+    """Labelled feature columns per current visit with a valid outcome."""
     key_hash = F.abs(F.xxhash64("tenant_id", "id")) % 100
-    return (scored.where(F.col("outcome").isNotNull())
+    return (scored.where(F.col("outcome").isin(*OUTCOMES))
             .select("tenant_id", "id",
                     (F.col("outcome") == ORDER_OUTCOME).cast("double").alias("label"),
                     F.concat_ws(":", "tenant_id", F.coalesce(F.col("salesperson_employee_id").cast("string"),

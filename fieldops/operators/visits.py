@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.geo import DEFAULT_GEOFENCE_RADIUS_M, fix_distance_m, has_fix, haversine_m
+from fieldops.functions.instants import instant
 from fieldops.functions.text import plain_decimal
 
 # Allowed values of the visit form's selection fields.
@@ -116,7 +117,7 @@ def conform_visits(visits: DataFrame, as_of: dt.datetime, default_company_id: in
                  .withColumn("state", F.coalesce("state", F.lit(DEFAULT_STATE)))
                  .withColumn("geofence_radius_m",
                              F.coalesce("geofence_radius_m", F.lit(DEFAULT_GEOFENCE_RADIUS_M)))
-                 .withColumn("check_in", F.coalesce("check_in", F.lit(as_of).cast("timestamp")))
+                 .withColumn("check_in", F.coalesce("check_in", instant(as_of)))
                  .withColumn("company_id",
                              F.coalesce("company_id", F.lit(default_company_id).cast("bigint"))))
     violations = _sorted_flags([
@@ -172,7 +173,7 @@ def period_start(period: str, as_of: dt.datetime, tz: str) -> Column:
     unit = {"today": "DAY", "this_month": "MONTH"}.get(period)
     if unit is None:
         raise ValueError(f"period must be 'today' or 'this_month', not {period!r}")
-    local = F.from_utc_timestamp(F.lit(as_of).cast("timestamp"), tz)
+    local = F.from_utc_timestamp(instant(as_of), tz)
     return F.to_utc_timestamp(F.date_trunc(unit, local), tz)
 
 
@@ -261,7 +262,7 @@ def rescore_changed(visits: DataFrame, partners: DataFrame, since: dt.datetime)
     """Current visits that need a new verdict since ``since``: the visit was
     written later, or its customer was (a moved customer rewrites past
     verdicts)."""
-    since_lit = F.lit(since).cast("timestamp")
+    since_lit = instant(since)
     scored = scored_current_visits(visits, partners)
     return (scored.where((F.col("write_date") > since_lit)
                          | (F.col("customer_write_date") > since_lit))
@@ -285,7 +286,7 @@ def customer_coverage(partners: DataFrame, scored: DataFrame, as_of: dt.date) ->
                     .cast("int").alias("days_since_last_visit")))
 
 
-def approx_distinct_customers_per_rep(current: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_per_rep(current: DataFrame, lg_buckets: int = 14) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per rep and month.
 
     The sketch merges partially on each partition, so the shuffle carries one
@@ -295,7 +296,7 @@ def approx_distinct_customers_per_rep(current: DataFrame, rsd: float = 0.01) ->
                           & F.col("partner_id").isNotNull() & F.col("check_in").isNotNull())
             .groupBy("tenant_id", "salesperson_employee_id",
                      F.to_date(F.date_trunc("MONTH", "check_in")).alias("month"))
-            .agg(F.approx_count_distinct("partner_id", rsd).alias("customers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("partner_id", lg_buckets)).alias("customers")))
 
 
 def visit_distance_quantiles(scored: DataFrame, accuracy: int = 10000) -> DataFrame:

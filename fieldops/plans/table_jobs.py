@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldops.functions.instants import instant
 from fieldops.operators import attendance as A
 from fieldops.operators import attribution as R
 from fieldops.operators import catalog as C
@@ -90,8 +91,8 @@ def ingest_visits(raw_visits: DataFrame, partners: DataFrame, out_dir: str, as_o
                 .select(*_state_columns(), "_block"))
     current = (merged.where(~F.col("_incoming")).select(*_state_columns(), "_block")
                .unionByName(rescored).checkpoint())
-    store.write_blocks(current.where(F.size("violations") == 0), scored_dir, "_block")
-    store.write_blocks(current.where(F.size("violations") > 0), quarantine_dir, "_block")
+    store.write_blocks(current.where(F.size("violations") == 0), scored_dir, "_block", touched)
+    store.write_blocks(current.where(F.size("violations") > 0), quarantine_dir, "_block", touched)
     return store.read_blocks(spark, scored_dir, VISIT_STATE_SCHEMA).select(*SCORED_VISIT_COLUMNS)
 
 
@@ -117,7 +118,7 @@ def refresh_scored_visits(spark: SparkSession, scored_dir: str, partners: DataFr
     work_root(spark)
     stored = store.read_blocks(spark, scored_dir, VISIT_STATE_SCHEMA).withColumn(
         "_block", _visit_block(ids_per_block))
-    moved = partners.where(F.col("write_date") > F.lit(since).cast("timestamp")).select(
+    moved = partners.where(F.col("write_date") > instant(since)).select(
         "tenant_id", F.col("id").alias("partner_id"))
     affected = stored.join(moved, ["tenant_id", "partner_id"], "left_semi")
     touched = affected.select("_block").distinct()
@@ -185,17 +186,22 @@ def maintain_shifts(punches: DataFrame, employees: DataFrame, sites: DataFrame,
 
     A late punch shifts the in/out parity of every later punch of its
     employee, so those employees are paired again from their stored punches;
-    every other employee's shifts are carried over.
+    every other employee's shifts are carried over.  Who is touched follows from
+    the two tables (an employee with more stored punches than the shifts hold),
+    not from what this run appended, so a run that stopped between the writes
+    is made good by the next.
     """
     spark = punches.sparkSession
     punch_dir, shift_dir = f"{out_dir}/punches", f"{out_dir}/shifts"
-    new = store.append_new(A.distinct_punches(punches).select(*[f.split()[0] for f in PUNCH_SCHEMA.split(", ")]),
-                           punch_dir, ["punch_id"], PUNCH_SCHEMA)
+    store.append_new(A.distinct_punches(punches).select(*[f.split()[0] for f in PUNCH_SCHEMA.split(", ")]),
+                     punch_dir, ["punch_id"], PUNCH_SCHEMA)
     old = store.read_snapshot(spark, shift_dir, SHIFT_SCHEMA)
-    if new.isEmpty():
-        return old
-    touched = new.select("tenant_id", "employee_id").distinct()
     stored = store.read_increments(spark, punch_dir, PUNCH_SCHEMA)
+    person = ["tenant_id", "employee_id"]
+    paired = old.groupBy(*person).agg((F.count("*") + F.count("check_out")).alias("n"))
+    touched = stored.groupBy(*person).agg(F.count("*").alias("n")).join(paired, [*person, "n"], "left_anti").select(*person)
+    if touched.isEmpty():
+        return old
     repaired = A.shifts_with_compliance(
         stored.join(touched, ["tenant_id", "employee_id"], "left_semi"), employees, sites)
     kept = old.join(touched, ["tenant_id", "employee_id"], "left_anti")
@@ -309,11 +315,13 @@ def audit_tickets(attempts: DataFrame, users: DataFrame, tenant_config: DataFram
     ever_spent = trail.where(F.col("status") == K.ACCEPTED).select("tenant_id", "jti") \
         .unionByName(spent.select("tenant_id", "jti"))
     statuses = K.detect_replays(K.classify_tickets(new, users, tenant_config), ever_spent)
-    appended = store.append_new(
+    store.append_new(
         statuses.select(*[f.split()[0] for f in AUDIT_SCHEMA.split(", ")]),
         audit_dir, ["attempt_id"], AUDIT_SCHEMA)
-    merged = spent.unionByName(K.spent_tickets(appended)).dropDuplicates(["tenant_id", "jti"])
-    cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {K.SPENT_RETENTION.days} DAYS")
+    # From the whole trail, so tickets of a run that stopped here are not missed.
+    trail = store.read_increments(spark, audit_dir, AUDIT_SCHEMA)
+    merged = spent.unionByName(K.spent_tickets(trail)).dropDuplicates(["tenant_id", "jti"])
+    cutoff = instant(as_of) - F.expr(f"INTERVAL {K.SPENT_RETENTION.days} DAYS")
     store.write_snapshot(merged.where(F.col("create_date") >= cutoff), spent_dir)
     return store.read_increments(spark, audit_dir, AUDIT_SCHEMA).select(
         "attempt_id", "tenant_id", "ts", "jti", "uid", "operator", "status", "reason")

@@ -27,7 +27,7 @@ from fieldops.session import work_root
 # Version of the folder layout of job tables and stream state under the work
 # root; raise it when a table or state layout changes, so new code never
 # resumes from folders written in an older layout.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 _SNAPSHOT = "v="
 _INCREMENT = "part="
@@ -132,11 +132,15 @@ def read_blocks(spark: SparkSession, path: str, schema: str, blocks: list[str] |
     return spark.read.schema(schema).parquet(*wanted)
 
 
-def write_blocks(df: DataFrame, path: str, block_col: str) -> str:
+def write_blocks(df: DataFrame, path: str, block_col: str, blocks: list[str] | None = None) -> str:
     """Write the rows of the blocks present in ``df`` as the next version;
-    blocks not present keep their earlier copy.  ``block_col`` is stored as
-    the folder name only."""
+    blocks not present keep their earlier copy, but for those named in
+    ``blocks``, which are then empty.  ``block_col`` is stored as the folder
+    name only."""
     spark = df.sparkSession
     target = f"{path.rstrip('/')}/{_SNAPSHOT}{_next_number(_numbered(spark, path, _SNAPSHOT)):06d}"
-    df.withColumnRenamed(block_col, "block").write.mode("error").partitionBy("block").parquet(target)
+    fs, folder = _fs_and_path(spark, target)
+    for block in blocks or []:
+        fs.mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{_BLOCK}{block}"))
+    df.withColumnRenamed(block_col, "block").write.mode("append").partitionBy("block").parquet(target)
     return target

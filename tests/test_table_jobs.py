@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldops.operators import visits as V
@@ -163,3 +164,31 @@ def test_refresh_of_stored_table_rewrites_moved_customers(spark, sf_small, scrat
     refreshed = J.store.read_blocks(spark, os.path.join(out, "scored"), J.VISIT_STATE_SCHEMA)
     fresh = J.ingest_visits(visits, moved, os.path.join(scratch, "fresh"), as_of, 1)
     _same(refreshed.select(*fresh.columns), fresh, ["tenant_id", "id"])
+
+
+@pytest.mark.parametrize("job", ["attendance_shifts", "ticket_audit"])
+def test_run_that_stops_before_its_last_write(spark, sf_tiny, scratch, monkeypatch, job):
+    """The next run makes good what a stopped one left undone."""
+    run = getattr(J, job)
+    with monkeypatch.context() as m:
+        m.setattr(J.store, "write_snapshot", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            run(spark, sf_tiny, out_dir=f"{scratch}/stopped")
+    again, whole = run(spark, sf_tiny, out_dir=f"{scratch}/stopped"), run(spark, sf_tiny, out_dir=f"{scratch}/whole")
+    assert again.count() == whole.count() > 0 and again.exceptAll(whole).count() == 0
+    if job == "ticket_audit":
+        spent = [J.store.read_snapshot(spark, f"{scratch}/{d}/spent", J.SPENT_SCHEMA) for d in ("stopped", "whole")]
+        assert spent[0].count() == spent[1].count() > 0 and spent[0].exceptAll(spent[1]).count() == 0
+
+
+def test_visit_that_turns_invalid_leaves_the_scored_table(spark, sf_tiny, scratch):
+    """One visit per block, so its block falls empty."""
+    t = J.Tables(spark, sf_tiny)
+    good = (J.V.conform_visits(t.visits, J.D.AS_OF, 1).where("size(violations) = 0")
+            .select(*t.visits.columns).orderBy("id").limit(1))
+    ingest = lambda v: J.ingest_visits(v, t.partners, scratch, J.D.AS_OF, 1, ids_per_block=1)
+    assert ingest(good).count() == 1 and J.read_quarantine(spark, scratch).count() == 0
+    bad = good.withColumn("outcome", F.lit("sold")).withColumn("write_date", F.expr("write_date + interval 1 day"))
+    assert ingest(bad).count() == 0 and J.read_quarantine(spark, scratch).count() == 1
+    mended = good.withColumn("write_date", F.expr("write_date + interval 2 days"))
+    assert ingest(mended).count() == 1 and J.read_quarantine(spark, scratch).count() == 0
