@@ -24,3 +24,21 @@ def bucketed_row_number(df: DataFrame, key: list[str], bucket: Column, order: li
     within = F.row_number().over(Window.partitionBy(*key, "_bucket").orderBy(*order))
     return (held.withColumn("_within", within).join(offsets, [*key, "_bucket"])
             .withColumn(name, F.col("_offset") + F.col("_within")).drop("_bucket", "_offset", "_within"))
+
+
+def last_before(df: DataFrame, key: list[str], bucket: Column, order: list[str], value: Column,
+                name: str) -> DataFrame:
+    """Add the last non-null ``value`` among the rows that come earlier in ``order``.
+
+    Rows are looked back over within their ``bucket`` (see above); the first
+    ones of a bucket take the value that the key's earlier buckets end with.
+    """
+    held = df.withColumn("_bucket", bucket)
+    earlier = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    past = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ends = (held.groupBy(*key, "_bucket")
+            .agg(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias("_end"))
+            .select(*key, "_bucket", F.last("_end", ignorenulls=True).over(past).alias("_carried")))
+    return (held.withColumn("_within", F.last(value, ignorenulls=True).over(earlier))
+            .join(ends, [*key, "_bucket"])
+            .withColumn(name, F.coalesce("_within", "_carried")).drop("_bucket", "_within", "_carried"))

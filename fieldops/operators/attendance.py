@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.geo import has_fix, haversine_m, is_set
-from fieldops.functions.ranking import bucketed_row_number
 
 # The employee type bound to its assigned sites.
 SITE_BOUND_TYPE = "Company Site"
@@ -237,29 +236,43 @@ def nearest_site(points: DataFrame, sites: DataFrame, lat: str, lon: str) -> Dat
             .withColumn("site_distance_m", F.col("_best.d")).drop("_sites", "_best"))
 
 
-def shift_visit_trail(shifts: DataFrame, sites: DataFrame, current: DataFrame) -> DataFrame:
+def shift_visit_trail(shifts: DataFrame, sites: DataFrame, stops: DataFrame) -> DataFrame:
     """Each shift with the site holding its check-in point and its stops.
 
-    The stops of a shift are the rep's field visits checked in during it.  The
-    trail is long-form, one row per (shift, stop) numbered in time order,
-    because a shift that never closes would otherwise gather every later visit
-    into one array; a shift without stops keeps one row with stop_index NULL.
-    Stops are numbered day by day, so such a shift is not numbered by a single
-    task either.
+    ``stop_ids`` lists the stops the employee recorded during the shift, by
+    time, then id; it is empty when there are none.  Repeated rows of a stop
+    count once; stops without a time or employee, or outside every shift, are
+    left out.
     """
     located = nearest_site(shifts, sites, "check_in_latitude", "check_in_longitude")
-    matches = (visits_within_shifts(current, shifts).where(F.col("in_punch_id").isNotNull())
-               .join(current.select("tenant_id", F.col("id").alias("visit_id"),
-                                    F.col("check_in").alias("stop_check_in"),
-                                    F.col("partner_id").alias("stop_partner_id")),
-                     ["tenant_id", "visit_id"])
-               .select("in_punch_id", F.col("visit_id").alias("stop_visit_id"),
-                       "stop_check_in", "stop_partner_id"))
-    numbered = bucketed_row_number(matches, ["in_punch_id"], F.to_date("stop_check_in"),
-                                   [F.col("stop_check_in"), F.col("stop_visit_id")], "stop_index")
-    return located.join(numbered, "in_punch_id", "left").select(
+    once = stops.dropDuplicates(["tenant_id", "id"]).select(
+        "tenant_id", "id", F.col("employee_id").alias("salesperson_employee_id"), F.col("date").alias("check_in"))
+    held = (visits_within_shifts(once, shifts).where(F.col("in_punch_id").isNotNull())
+            .join(once.select("tenant_id", F.col("id").alias("visit_id"), "check_in"), ["tenant_id", "visit_id"])
+            .groupBy("in_punch_id")
+            .agg(F.array_sort(F.collect_list(F.struct("check_in", "visit_id"))).alias("_stops")))
+    return located.join(held, "in_punch_id", "left").select(
         "tenant_id", "employee_id", "in_punch_id", "check_in", "check_out", "site_id",
-        "site_name", "stop_index", "stop_visit_id", "stop_partner_id", "stop_check_in")
+        F.coalesce("_stops.visit_id", F.array().cast("array<bigint>")).alias("stop_ids"))
+
+
+def daily_worked_hours(shifts: DataFrame) -> DataFrame:
+    """Timesheet: hours worked, shifts begun and shifts never closed per employee and UTC day.
+
+    A shift over midnight is divided between its days.  Times are summed in
+    whole microseconds, so the days of a shift add up to exactly its length.
+    """
+    begun, day = F.to_date("check_in"), F.col("day")
+    last = F.greatest(begun, F.to_date(F.col("check_out") - F.expr("INTERVAL 1 MICROSECOND")))
+    per_day = shifts.select("tenant_id", "employee_id", "check_in", "check_out",
+                            F.explode(F.sequence(begun, F.coalesce(last, begun))).alias("day"))
+    ends = F.least(F.col("check_out"), F.date_add(day, 1).cast("timestamp"))
+    starts = F.greatest(F.col("check_in"), day.cast("timestamp"))
+    worked = F.when(F.col("check_out").isNotNull(), F.unix_micros(ends) - F.unix_micros(starts)).otherwise(0)
+    return (per_day.groupBy("tenant_id", "employee_id", "day")
+            .agg((F.sum(worked) / 3.6e9).alias("worked_hours"),
+                 F.count_if(begun == day).alias("shifts"),
+                 F.count_if((begun == day) & F.col("check_out").isNull()).alias("open_shifts")))
 
 
 def punch_site_discovery(punches: DataFrame, sites: DataFrame, cell_deg: float = 0.001,

@@ -7,11 +7,14 @@ its collector, else the rep of its *first* invoice only.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldops.functions.ranking import last_before
+
 # Customer invoice and credit-note move types; vendor bills are never counted.
 CUSTOMER_MOVE_TYPES = ("out_invoice", "out_refund")
 
@@ -163,3 +166,26 @@ def rep_scorecard(employees: DataFrame, scored_visits: DataFrame, activity: Data
         F.when(z("with_fix") > 0, z("inside") / z("with_fix")).alias("inside_rate"),
         z("sale_order_count").alias("orders"), z("delivery_count").alias("deliveries"),
         z("invoice_count").alias("invoices"), z("payment_count").alias("payments"))
+
+
+def order_visit_match(sales_orders: DataFrame, current: DataFrame,
+                      window: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """Every order with the customer's last visit at or before it, if that was
+    at most ``window`` earlier, and whether the rep reported an order there.
+
+    Orders and visits of a customer are put in one time line, visits first at
+    equal times, so no order is joined to more than one visit.
+    """
+    visits = (current.where(F.col("partner_id").isNotNull() & F.col("check_in").isNotNull())
+              .select("tenant_id", "partner_id", F.col("check_in").alias("_at"), F.lit(0).alias("_kind"), "id",
+                      F.struct("id", "salesperson_employee_id", "check_in", "outcome").alias("_visit")))
+    orders = sales_orders.select("tenant_id", "partner_id", F.col("date_order").alias("_at"),
+                                 F.lit(1).alias("_kind"), "id")
+    line = last_before(visits.unionByName(orders, allowMissingColumns=True), ["tenant_id", "partner_id"],
+                       F.to_date("_at"), ["_at", "_kind", "id"], F.col("_visit"), "_last")
+    recent = F.when(F.col("_last.check_in") >= F.col("_at") - F.lit(window), F.col("_last"))
+    return (line.where("_kind = 1").withColumn("_v", recent)
+            .select("tenant_id", F.col("id").alias("order_id"), "partner_id", F.col("_v.id").alias("visit_id"),
+                    F.col("_v.salesperson_employee_id").alias("visit_rep_id"),
+                    F.col("_v.check_in").alias("visit_check_in"),
+                    F.when(F.col("_v").isNotNull(), F.col("_v.outcome").eqNullSafe("order_placed")).alias("reported")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldops.functions.geo import DEFAULT_GEOFENCE_RADIUS_M, fix_distance_m, has_fix, haversine_m
 from fieldops.functions.instants import instant
+from fieldops.functions.ranking import last_before
 from fieldops.functions.text import plain_decimal
 
 # Allowed values of the visit form's selection fields.
@@ -337,3 +338,26 @@ def rep_daily_travel(current: DataFrame) -> DataFrame:
             .select("tenant_id", "salesperson_employee_id", "day", "visits",
                     F.coalesce("visits_with_fix", F.lit(0)).alias("visits_with_fix"),
                     F.coalesce("_m", F.lit(0.0)).alias("travel_m")))
+
+
+def impossible_travel(current: DataFrame, max_kmh: float = 150.0) -> DataFrame:
+    """Check-ins that the rep could only have reached from the previous one at
+    more than ``max_kmh``: a sign of faked locations or times.
+
+    Only check-ins with a fix count.  Two at the same moment in different
+    places have no speed and are always reported.
+    """
+    rep = ["tenant_id", "salesperson_employee_id"]
+    lat, lon = F.col("check_in_latitude"), F.col("check_in_longitude")
+    located = (current.where(F.col("salesperson_employee_id").isNotNull() & F.col("check_in").isNotNull()
+                             & has_fix(lat, lon))
+               .select(*rep, F.col("id").alias("visit_id"), "check_in", lat.alias("_lat"), lon.alias("_lon")))
+    legs = last_before(located, rep, F.to_date("check_in"), ["check_in", "visit_id"],
+                       F.struct("visit_id", "check_in", "_lat", "_lon"), "_from").where("_from is not null")
+    metres = haversine_m(F.col("_from._lat"), F.col("_from._lon"), F.col("_lat"), F.col("_lon"))
+    seconds = (F.unix_micros("check_in") - F.unix_micros("_from.check_in")) / 1e6
+    return (legs.withColumn("metres", metres).withColumn("seconds", seconds)
+            .withColumn("speed_kmh", F.when(F.col("seconds") > 0, 3.6 * F.col("metres") / F.nullif("seconds", F.lit(0.0))))
+            .where((F.col("speed_kmh") > max_kmh) | ((F.col("seconds") == 0) & (F.col("metres") > 0)))
+            .select("tenant_id", "visit_id", F.col("_from.visit_id").alias("previous_visit_id"),
+                    "salesperson_employee_id", "metres", "seconds", "speed_kmh"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldops.operators import location as L
 from fieldops.operators import outcome_model as M
+from fieldops.operators import territories
 from fieldops.operators import visits as V
 from fieldops.session import work_root
 from fieldops.sources.tables import Tables
@@ -36,3 +37,9 @@ def stale_customer_locations(spark: SparkSession, base_dir: str, threshold_m: fl
 def rep_daily_travel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rep and day: visits, fixes and metres between consecutive check-ins."""
     return V.rep_daily_travel(V.current_visits(Tables(spark, base_dir).visits))
+
+
+def sales_territories(spark: SparkSession, base_dir: str, k: int = 12) -> DataFrame:
+    """Each tenant's customers divided into ``k`` compact territories."""
+    work_root(spark)
+    return territories.sales_territories(Tables(spark, base_dir).partners, k)

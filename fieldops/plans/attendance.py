@@ -47,7 +47,12 @@ def visits_within_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
 def shift_visit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shifts with the site of their check-in and their stops in time order."""
     t = Tables(spark, base_dir)
-    return A.shift_visit_trail(A.pair_punches(t.punches), t.sites, V.current_visits(t.visits))
+    return A.shift_visit_trail(A.pair_punches(t.punches), t.sites, t.shift_visits)
+
+
+def daily_worked_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours worked, shifts begun and shifts never closed per employee and day."""
+    return A.daily_worked_hours(A.pair_punches(Tables(spark, base_dir).punches))
 
 
 def punch_site_discovery(spark: SparkSession, base_dir: str, cell_deg: float = 0.001,

@@ -122,3 +122,34 @@ SELECT u.tenant_id, u.site_id, s.name AS site_name, u.month, u.punches, u.employ
   coalesce(o.n, 0) AS shifts_opened
 FROM usage u JOIN sites s ON s.tenant_id = u.tenant_id AND s.id = u.site_id
 LEFT JOIN opened o ON o.tenant_id = u.tenant_id AND o.site_id = u.site_id AND o.month = u.month"""
+
+DAILY_WORKED_HOURS = f"""WITH {_SHIFTS},
+days AS (
+  SELECT *, CAST(unnest(generate_series(date_trunc('day', check_in),
+      greatest(check_in, coalesce(check_out - INTERVAL 1 MICROSECOND, check_in)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM shifts)
+SELECT tenant_id, employee_id, day,
+  coalesce(sum(epoch_us(least(check_out, day + INTERVAL 1 DAY)) - epoch_us(greatest(check_in, CAST(day AS TIMESTAMP))))
+           FILTER (WHERE check_out IS NOT NULL), 0) / 3.6e9 AS worked_hours,
+  count(*) FILTER (WHERE CAST(check_in AS DATE) = day) AS shifts,
+  count(*) FILTER (WHERE CAST(check_in AS DATE) = day AND check_out IS NULL) AS open_shifts
+FROM days GROUP BY ALL"""
+
+SHIFT_VISIT_TRAIL = f"""WITH {_SHIFTS},
+stops AS (SELECT DISTINCT ON (tenant_id, id) * FROM shift_visits),
+held AS (
+  SELECT s.in_punch_id, list(v.id ORDER BY v.date, v.id) AS stop_ids
+  FROM shifts s JOIN stops v ON v.tenant_id = s.tenant_id AND v.employee_id = s.employee_id
+    AND s.check_in <= v.date AND (s.check_out IS NULL OR v.date < s.check_out)
+  GROUP BY ALL),
+near AS (
+  SELECT s.in_punch_id, w.id, w.radius, 2 * 6371000.0 * asin(sqrt(least(1.0,
+      pow(sin(radians(w.latitude - s.check_in_latitude) / 2), 2)
+      + cos(radians(s.check_in_latitude)) * cos(radians(w.latitude))
+        * pow(sin(radians(w.longitude - s.check_in_longitude) / 2), 2)))) AS d
+  FROM shifts s JOIN sites w USING (tenant_id)
+  WHERE s.check_in_latitude <> 0 AND s.check_in_longitude <> 0 AND w.latitude <> 0 AND w.longitude <> 0),
+site AS (SELECT in_punch_id, arg_min(id, (d, id)) AS site_id FROM near WHERE d <= radius GROUP BY ALL)
+SELECT s.tenant_id, s.employee_id, s.in_punch_id, s.check_in, s.check_out, site.site_id,
+  coalesce(held.stop_ids, []) AS stop_ids
+FROM shifts s LEFT JOIN site USING (in_punch_id) LEFT JOIN held USING (in_punch_id)"""

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldops.operators import attribution as R
 from fieldops.operators import visits as V
+from fieldops.operators.receivables import open_receivables as _open_receivables
+from fieldops.plans import defaults as D
+from fieldops.session import work_root
 from fieldops.sources.tables import Tables
 
 
@@ -66,3 +71,17 @@ def rep_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per employee: visits, fixes, on-site share and attributed document counts."""
     t = Tables(spark, base_dir)
     return R.rep_scorecard(t.employees, V.scored_current_visits(t.visits, t.partners), _activity(t))
+
+
+def order_visit_match(spark: SparkSession, base_dir: str,
+                      window: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """Each order with the visit to its customer that preceded it."""
+    t = Tables(spark, base_dir)
+    return R.order_visit_match(t.sales_orders, V.current_visits(t.visits), window)
+
+
+def open_receivables(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF_DATE) -> DataFrame:
+    """Customer invoices still to be collected, with field rep, amount due and age."""
+    work_root(spark)
+    t = Tables(spark, base_dir)
+    return _open_receivables(t.invoices, t.payments, t.sales_orders, as_of)

@@ -85,3 +85,14 @@ SELECT a.tenant_id, a.employee_id, coalesce(r.visits, 0) AS visits,
   a.sale_order_count AS orders, a.delivery_count AS deliveries, a.invoice_count AS invoices,
   a.payment_count AS payments
 FROM activity a LEFT JOIN per_rep r ON r.tenant_id = a.tenant_id AND r.employee_id = a.employee_id"""
+
+ORDER_VISIT_MATCH_7_DAYS = """
+WITH current AS (
+  SELECT tenant_id, partner_id, id, salesperson_employee_id, check_in, outcome FROM visits
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, id ORDER BY write_date DESC) = 1)
+SELECT o.tenant_id, o.id AS order_id, o.partner_id, v.id AS visit_id,
+  v.salesperson_employee_id AS visit_rep_id, v.check_in AS visit_check_in,
+  CASE WHEN v.id IS NOT NULL THEN coalesce(v.outcome = 'order_placed', false) END AS reported
+FROM sales_orders o LEFT JOIN current v ON v.tenant_id = o.tenant_id AND v.partner_id = o.partner_id
+  AND v.check_in BETWEEN o.date_order - INTERVAL 7 DAY AND o.date_order
+QUALIFY row_number() OVER (PARTITION BY o.tenant_id, o.id ORDER BY v.check_in DESC NULLS LAST, v.id DESC) = 1"""

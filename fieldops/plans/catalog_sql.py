@@ -73,3 +73,17 @@ per_wh AS (
     list_sort(list_distinct(list(product_tmpl_id))) AS ids
   FROM stock GROUP BY ALL)
 SELECT tenant_id, txn_id, map(list(wh), list(ids)) AS warehouses FROM per_wh GROUP BY ALL"""
+
+STOCK_ON_HAND = f"""WITH {_COMMITTED},
+latest AS (
+  SELECT tenant_id, op, after, {_id("after['warehouse_id']")} AS warehouse_id,
+    {_id("after['product_tmpl_id']")} AS product_tmpl_id,
+    coalesce(regexp_full_match(after['quantity'], '-?[0-9]{{1,15}}([.][0-9]{{1,3}})?'), false) AS readable
+  FROM cc WHERE model = 'stock.quant' AND op IN ('create', 'write', 'unlink') AND record_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, record_id ORDER BY write_ts DESC, txn_id DESC, seq DESC) = 1)
+SELECT tenant_id, warehouse_id, product_tmpl_id,
+  sum(CASE WHEN readable THEN TRY_CAST(after['quantity'] AS DECIMAL(18,3)) ELSE 0 END) AS quantity,
+  count(*) FILTER (WHERE NOT readable) AS unreadable
+FROM latest WHERE op <> 'unlink' AND after['location_usage'] = 'internal'
+  AND warehouse_id IS NOT NULL AND product_tmpl_id IS NOT NULL
+GROUP BY ALL"""

@@ -64,7 +64,7 @@ def ingest_visits(raw_visits: DataFrame, partners: DataFrame, out_dir: str, as_o
     (their names, at most one per block, are the only rows brought to the
     driver) and every other block keeps its files.  Only versions that win
     the upsert are scored; stored rows keep their verdict (moved customers are
-    handled by ``refresh_scored_visits``).  The merged rows are checkpointed
+    handled by ``rescore_moved_customers``).  The merged rows are checkpointed
     once and written to both tables.
     """
     spark = raw_visits.sparkSession
@@ -110,8 +110,8 @@ def visit_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     return ingest_visits(t.visits, t.partners, out_dir, as_of, default_company_id)
 
 
-def refresh_scored_visits(spark: SparkSession, scored_dir: str, partners: DataFrame,
-                          since: dt.datetime, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
+def rescore_moved_customers(spark: SparkSession, scored_dir: str, partners: DataFrame,
+                            since: dt.datetime, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
     """Rescore stored visits whose customer moved since ``since`` and write
     the blocks holding them as a new version; other rows and blocks are left
     untouched."""
@@ -130,6 +130,30 @@ def refresh_scored_visits(spark: SparkSession, scored_dir: str, partners: DataFr
     return rescored.select("tenant_id", "id", "distance_m", "within_geofence")
 
 
+def refresh_scored_visits(visits: DataFrame, partners: DataFrame, out_dir: str, since: dt.datetime,
+                          as_of: dt.datetime = D.AS_OF, default_company_id: int = D.DEFAULT_COMPANY_ID,
+                          ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
+    """Bring the tables of ``ingest_visits`` from ``since`` up to date.
+
+    Takes in the visit versions written later, then gives all visits of
+    customers written later a new verdict, in the scored table and in
+    quarantine.  Both tables then equal a full ingest.  Rerunning it, also
+    after a stop part-way, changes nothing more.  Returns the scored table;
+    ``rescored`` marks the visits that this refresh is about.
+    """
+    spark = visits.sparkSession
+    ingest_visits(visits.where(F.col("write_date") > instant(since)), partners, out_dir, as_of,
+                  default_company_id, ids_per_block)
+    for table in ("scored", "quarantine"):
+        rescore_moved_customers(spark, f"{out_dir}/{table}", partners, since, ids_per_block)
+    moved = partners.where(F.col("write_date") > instant(since)).select(
+        "tenant_id", F.col("id").alias("partner_id"), F.lit(True).alias("_moved"))
+    return (store.read_blocks(spark, f"{out_dir}/scored", VISIT_STATE_SCHEMA)
+            .join(moved, ["tenant_id", "partner_id"], "left")
+            .select(*SCORED_VISIT_COLUMNS,
+                    (F.col("_moved").isNotNull() | (F.col("write_date") > instant(since))).alias("rescored")))
+
+
 # --- attribution ----------------------------------------------------------
 
 ATTRIBUTED_INVOICE_SCHEMA = ("tenant_id string, invoice_id bigint, order_id bigint, move_type string, "

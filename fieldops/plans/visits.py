@@ -121,3 +121,8 @@ def data_quality_report(spark: SparkSession, base_dir: str, as_of: dt.datetime =
         "visits": V.conform_visits(t.visits, as_of, default_company_id),
         "sites": att.conform_sites(t.sites),
     })
+
+
+def impossible_travel(spark: SparkSession, base_dir: str, max_kmh: float = 150.0) -> DataFrame:
+    """Check-ins too far from the rep's previous one for the time between them."""
+    return V.impossible_travel(V.current_visits(Tables(spark, base_dir).visits), max_kmh)

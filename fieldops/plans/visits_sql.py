@@ -171,3 +171,19 @@ counts AS (SELECT tenant_id, salesperson_employee_id, day, count(*) AS visits FR
 SELECT c.tenant_id, c.salesperson_employee_id, c.day, c.visits, coalesce(t.n_fix, 0) AS visits_with_fix,
   coalesce(t.m, 0.0) AS travel_m
 FROM counts c LEFT JOIN travel t USING (tenant_id, salesperson_employee_id, day)"""
+
+IMPOSSIBLE_TRAVEL = f"""WITH {_CURRENT},
+legs AS (
+  SELECT tenant_id, id AS visit_id, lag(id) OVER w AS previous_visit_id, salesperson_employee_id,
+    2 * 6371000.0 * asin(sqrt(least(1.0,
+      pow(sin(radians(check_in_latitude - lag(check_in_latitude) OVER w) / 2), 2)
+      + cos(radians(lag(check_in_latitude) OVER w)) * cos(radians(check_in_latitude))
+        * pow(sin(radians(check_in_longitude - lag(check_in_longitude) OVER w) / 2), 2)))) AS metres,
+    (epoch_us(check_in) - lag(epoch_us(check_in)) OVER w) / 1e6 AS seconds
+  FROM current
+  WHERE salesperson_employee_id IS NOT NULL AND check_in IS NOT NULL
+    AND check_in_latitude <> 0 AND check_in_longitude <> 0
+  WINDOW w AS (PARTITION BY tenant_id, salesperson_employee_id ORDER BY check_in, id))
+SELECT *, CASE WHEN seconds > 0 THEN 3.6 * metres / seconds END AS speed_kmh FROM legs
+WHERE previous_visit_id IS NOT NULL
+  AND CASE WHEN seconds > 0 THEN 3.6 * metres / seconds > 150 ELSE metres > 0 END"""

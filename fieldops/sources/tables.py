@@ -34,6 +34,10 @@ SCHEMAS: dict[str, str] = {
     "punches": (
         "punch_id BIGINT, tenant_id STRING, employee_id BIGINT, ts TIMESTAMP, latitude DOUBLE, "
         "longitude DOUBLE, received_at TIMESTAMP"),
+    "shift_visits": (
+        "id BIGINT, tenant_id STRING, employee_id BIGINT, date TIMESTAMP, check_out TIMESTAMP, "
+        "location_in STRING, location_out STRING, check_in_latitude DOUBLE, check_in_longitude DOUBLE, "
+        "check_out_latitude DOUBLE, check_out_longitude DOUBLE"),
     "sales_orders": (
         "id BIGINT, tenant_id STRING, name STRING, partner_id BIGINT, "
         "salesperson_employee_id BIGINT, date_order TIMESTAMP, state STRING, "

@@ -211,14 +211,11 @@ def test_shift_trail_orders_stops_and_finds_site(spark):
          "longitude": -3.0, "received_at": T0},
         {"punch_id": 2, "tenant_id": "t1", "employee_id": 5, "ts": T0 + dt.timedelta(hours=8),
          "latitude": 40.0, "longitude": -3.0, "received_at": T0}])
-    visits = _df(spark, "visits", [
-        {**_visit(11, 40.1, -3.1), "check_in": T0 + dt.timedelta(hours=3)},
-        {**_visit(10, 40.1, -3.1), "check_in": T0 + dt.timedelta(hours=1)},
-        {**_visit(12, 40.1, -3.1), "check_in": T0 + dt.timedelta(hours=9)}])
-    trail = A.shift_visit_trail(A.pair_punches(punches), _sites(spark), V.current_visits(visits))
-    rows = sorted(trail.collect(), key=lambda r: r.stop_index)
-    assert [(r.stop_index, r.stop_visit_id) for r in rows] == [(1, 10), (2, 11)]
-    assert {(r.site_id, r.site_name) for r in rows} == {(1, "Depot")}
+    stops = _df(spark, "shift_visits", [
+        {"id": i, "tenant_id": "t1", "employee_id": e, "date": None if h is None else T0 + dt.timedelta(hours=h)}
+        for i, e, h in [(11, 5, 3), (10, 5, 1), (9, 5, 3), (11, 5, 3), (12, 5, 8), (13, 5, None), (14, None, 2)]])
+    trail = A.shift_visit_trail(A.pair_punches(punches), _sites(spark), stops).collect()
+    assert [(r.in_punch_id, r.site_id, r.stop_ids) for r in trail] == [(1, 1, [10, 9, 11])]
 
 
 def test_search_lists_and_verdicts(spark):

@@ -160,7 +160,7 @@ def test_refresh_of_stored_table_rewrites_moved_customers(spark, sf_small, scrat
                          .otherwise(F.col("partner_latitude")))
              .withColumn("write_date", F.when(F.col("_m"), F.lit(dt.datetime(2027, 2, 1)))
                          .otherwise(F.col("write_date"))).drop("_m"))
-    J.refresh_scored_visits(spark, os.path.join(out, "scored"), moved, since)
+    J.rescore_moved_customers(spark, os.path.join(out, "scored"), moved, since)
     refreshed = J.store.read_blocks(spark, os.path.join(out, "scored"), J.VISIT_STATE_SCHEMA)
     fresh = J.ingest_visits(visits, moved, os.path.join(scratch, "fresh"), as_of, 1)
     _same(refreshed.select(*fresh.columns), fresh, ["tenant_id", "id"])
@@ -192,3 +192,16 @@ def test_visit_that_turns_invalid_leaves_the_scored_table(spark, sf_tiny, scratc
     assert ingest(bad).count() == 0 and J.read_quarantine(spark, scratch).count() == 1
     mended = good.withColumn("write_date", F.expr("write_date + interval 2 days"))
     assert ingest(mended).count() == 1 and J.read_quarantine(spark, scratch).count() == 0
+
+
+def test_refreshed_visit_tables_equal_a_full_ingest(spark, sf_small, scratch):
+    t, since = J.Tables(spark, sf_small), dt.datetime(2026, 3, 1)
+    known = F.col("write_date") <= J.instant(since)
+    J.ingest_visits(t.visits.where(known), t.partners.where(known), f"{scratch}/kept", J.D.AS_OF, 1)
+    full = J.ingest_visits(t.visits, t.partners, f"{scratch}/full", J.D.AS_OF, 1)
+    for _ in range(2):
+        kept = J.refresh_scored_visits(t.visits, t.partners, f"{scratch}/kept", since)
+        assert {r[0] for r in kept.select("rescored").distinct().collect()} == {True, False}
+        _same(kept.drop("rescored"), full, ["tenant_id", "id"])
+        _same(J.read_quarantine(spark, f"{scratch}/kept"), J.read_quarantine(spark, f"{scratch}/full"),
+              ["tenant_id", "id"])

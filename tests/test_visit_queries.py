@@ -26,6 +26,7 @@ CASES = [
      ["tenant_id", "salesperson_employee_id", "is_total"]),
     (jobs.customer_coverage, sql.CUSTOMER_COVERAGE, ["tenant_id", "partner_id"]),
     (jobs.data_quality_report, sql.DATA_QUALITY_REPORT, ["tenant_id", "source", "rule"]),
+    (jobs.impossible_travel, sql.IMPOSSIBLE_TRAVEL, ["tenant_id", "visit_id"]),
     (analytics.rep_daily_travel, sql.REP_DAILY_TRAVEL, ["tenant_id", "salesperson_employee_id", "day"]),
 ]
 
