@@ -1,28 +1,20 @@
 """Release change rows per transaction once it has committed.
 
 A transaction's rows and its commit marker may arrive in different
-micro-batches and out of order.  Rows are buffered in keyed state until the
-commit marker has arrived together with all ``n_changes`` distinct rows; the
-whole transaction is then emitted at once, so a downstream batch always sees
-complete transactions.  A rollback discards the buffer.  Finished
-transactions keep a small tombstone so late repeats are ignored, and the
-state of any transaction is dropped once the event-time watermark passes its
-last write by ``horizon`` (unfinished work never yields events).
-
-State is kept per hash bucket of ``(tenant_id, txn_id)`` rather than per
-transaction: each bucket holds the few transactions in flight that hash to
-it, so a micro-batch costs one vectorised pandas call per bucket instead of
-one Python call per transaction, however many transactions it carries.  The
-bucket count is part of the state layout: choose it per deployment (enough
-buckets to keep every stateful task busy) and keep it for the life of the
-checkpoint.
+micro-batches, out of order and however late.  Rows are kept in the state of
+their transaction until the commit marker has arrived together with all
+``n_changes`` distinct rows; the whole transaction is then emitted at once, so
+a downstream batch always sees complete transactions.  A rollback discards the
+rows.  A closed transaction keeps only that mark, so late repeats are ignored.
+
+A micro-batch reads and writes the state of its own transactions alone, so its
+cost doesn't grow with the history.  On a cluster, use the RocksDB state store,
+which keeps the marks on disk.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
-import pickle
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,116 +22,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-RELEASED_SCHEMA = ("tenant_id string, txn_id bigint, seq bigint, model string, record_id bigint, "
-                   "op string, changed_fields array<string>, before_json string, after_json string, "
-                   "actor_uid bigint, write_ts timestamp")
-_COLUMNS = [f.split()[0] for f in RELEASED_SCHEMA.split(", ")]
-_STATE_SCHEMA = "buffer binary, committed binary, seen binary"
-DEFAULT_BUCKETS = 256
-
-
-def _n_changes(after_json) -> float:
-    try:
-        return float(int(str(json.loads(after_json or "{}").get("n_changes")).strip()))
-    except (TypeError, ValueError, AttributeError):
-        return float("nan")
-
-
-_DTYPES = {"tenant_id": "object", "txn_id": "int64", "seq": "int64", "last_ms": "int64",
-           "closed": "bool", "n_changes": "float64"}
-
-
-def _empty(columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame({c: pd.Series(dtype=_DTYPES.get(c, "object")) for c in columns})
-
-
-def _release(batches: Iterator[pd.DataFrame], state: GroupState, horizon_ms: int) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        buffer, committed, seen = (pickle.loads(x) for x in state.get)
+from fieldops.functions.text import text_to_id
+
+_CHANGE_SCHEMA = ("model string, record_id bigint, op string, changed_fields array<string>, "
+                  "before map<string,string>, after map<string,string>, actor_uid bigint, write_us bigint")
+_RELEASED_SCHEMA = "tenant_id string, txn_id bigint, seq bigint, change string"
+# A commit marker that doesn't say how many rows to wait for.
+_UNCOUNTED = -1
+
+
+def _release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    held, expected, closed = state.get if state.exists else ("{}", None, False)
+    if closed:
+        return
+    rows = json.loads(held)
+    for batch in batches:
+        for seq, op, n_changes, change in zip(batch["seq"], batch["op"], batch["n_changes"], batch["change"]):
+            if op == "rollback":
+                closed = True
+            elif op == "commit":
+                expected = int(n_changes)
+            else:
+                rows.setdefault(str(seq), change)
+    ready = not closed and expected is not None and len(rows) >= expected
+    if ready or closed:
+        state.update(("{}", None, True))
     else:
-        buffer = _empty(_COLUMNS)
-        committed = _empty(["tenant_id", "txn_id", "n_changes"])
-        seen = _empty(["tenant_id", "txn_id", "last_ms", "closed"])
-    new = pd.concat(list(batches), ignore_index=True) if not state.hasTimedOut else _empty(_COLUMNS)
-    key = ["tenant_id", "txn_id"]
-    if len(new):
-        new["_ms"] = pd.to_datetime(new["write_ts"]).astype("int64") // 1_000_000
-        last = new.groupby(key, as_index=False)["_ms"].max().rename(columns={"_ms": "last_ms"})
-        last["closed"] = False
-        last["last_ms"] = last["last_ms"].astype("int64")
-        seen = (pd.concat([seen, last], ignore_index=True)
-                .groupby(key, as_index=False).agg(last_ms=("last_ms", "max"), closed=("closed", "max")))
-        rollbacks = new.loc[new["op"] == "rollback", key].drop_duplicates()
-        if len(rollbacks):
-            hit = seen.merge(rollbacks.assign(_r=True), on=key, how="left")["_r"].fillna(False).astype(bool)
-            seen.loc[hit.values, "closed"] = True
-        commits = new.loc[new["op"] == "commit", key + ["after_json"]]
-        if len(commits):
-            commits = commits.assign(n_changes=commits["after_json"].map(_n_changes))[key + ["n_changes"]]
-            committed = pd.concat([committed, commits], ignore_index=True).drop_duplicates(key)
-        data = new.loc[~new["op"].isin(["commit", "rollback"]), _COLUMNS]
-        buffer = pd.concat([buffer, data], ignore_index=True).drop_duplicates(key + ["seq"])
-    closed_keys = seen.loc[seen["closed"].astype(bool), key]
-    if len(closed_keys):
-        buffer = buffer.merge(closed_keys, on=key, how="left", indicator=True)
-        buffer = buffer[buffer["_merge"] == "left_only"].drop(columns="_merge")
-        committed = committed.merge(closed_keys, on=key, how="left", indicator=True)
-        committed = committed[committed["_merge"] == "left_only"].drop(columns="_merge")
-    out = None
-    if len(committed):
-        counts = buffer.groupby(key, as_index=False)["seq"].nunique().rename(columns={"seq": "_have"})
-        status = committed.merge(counts, on=key, how="left").fillna({"_have": 0})
-        ready = status.loc[status["n_changes"].isna() | (status["_have"] >= status["n_changes"]), key]
-        if len(ready):
-            marked = buffer.merge(ready.assign(_go=True), on=key, how="left")
-            go = marked["_go"].fillna(False).astype(bool).values
-            out = buffer[go].sort_values(key + ["seq"])
-            buffer = buffer[~go]
-            done = seen.merge(ready.assign(_go=True), on=key, how="left")["_go"].fillna(False).astype(bool)
-            seen.loc[done.values, "closed"] = True
-            committed = committed.merge(ready, on=key, how="left", indicator=True)
-            committed = committed[committed["_merge"] == "left_only"].drop(columns="_merge")
-    watermark = state.getCurrentWatermarkMs()
-    alive = seen.loc[seen["last_ms"] + horizon_ms >= watermark, key]
-    seen = seen.merge(alive, on=key)
-    buffer = buffer.merge(alive, on=key)
-    committed = committed.merge(alive, on=key)
-    if len(seen):
-        state.update((pickle.dumps(buffer), pickle.dumps(committed), pickle.dumps(seen)))
-        state.setTimeoutTimestamp(max(int(seen["last_ms"].min()) + horizon_ms, watermark + 1))
-    else:
-        state.remove()
-    if out is not None and len(out):
-        out = out.reset_index(drop=True)
-        out["record_id"] = out["record_id"].astype("Int64")
-        out["actor_uid"] = out["actor_uid"].astype("Int64")
-        yield out[_COLUMNS]
-
-
-def _make_release(horizon_ms: int):
-    def release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        yield from _release(batches, state, horizon_ms)
-    return release
+        state.update((json.dumps(rows), expected, False))
+    if ready and rows:
+        yield pd.DataFrame({"tenant_id": key[0], "txn_id": key[1], "seq": [int(s) for s in rows],
+                            "change": list(rows.values())})
 
 
-def release_committed(changes: DataFrame, horizon: dt.timedelta = dt.timedelta(days=7),
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Stream of change rows (maps as JSON text) of committed transactions,
-    each transaction emitted once, complete."""
-    seconds = int(horizon.total_seconds())
-    prepared = (changes.select("tenant_id", "txn_id", "seq", "model", "record_id", "op",
-                               "changed_fields", F.to_json("before").alias("before_json"),
-                               F.to_json("after").alias("after_json"), "actor_uid", "write_ts")
-                .withWatermark("write_ts", f"{seconds} seconds")
-                .withColumn("_bucket", F.pmod(F.xxhash64("tenant_id", "txn_id"), F.lit(buckets))))
-    return prepared.groupBy("_bucket").applyInPandasWithState(
-        _make_release(seconds * 1000), RELEASED_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+def release_committed(changes: DataFrame) -> DataFrame:
+    """Stream of the change rows of committed transactions, each transaction
+    emitted once, complete; ``as_changes`` reads them."""
+    change = F.to_json(F.struct("model", "record_id", "op", "changed_fields", "before", "after", "actor_uid",
+                                F.unix_micros("write_ts").alias("write_us")))
+    n_changes = F.coalesce(text_to_id(F.col("after")[F.lit("n_changes")]), F.lit(_UNCOUNTED))
+    return (changes.select("tenant_id", "txn_id", "seq", "op", n_changes.alias("n_changes"), change.alias("change"))
+            .groupBy("tenant_id", "txn_id").applyInPandasWithState(
+                _release, _RELEASED_SCHEMA, "held string, expected bigint, closed boolean", "append",
+                GroupStateTimeout.NoTimeout))
 
 
 def as_changes(released: DataFrame) -> DataFrame:
-    """Released rows back in the change-log shape (maps parsed)."""
-    m = "map<string,string>"
-    return released.select("tenant_id", "txn_id", "seq", "model", "record_id", "op", "changed_fields",
-                           F.from_json("before_json", m).alias("before"),
-                           F.from_json("after_json", m).alias("after"), "actor_uid", "write_ts")
+    """Released rows back in the change-log shape."""
+    return (released.withColumn("_c", F.from_json("change", _CHANGE_SCHEMA))
+            .select("tenant_id", "txn_id", "seq", "_c.*")
+            .withColumn("write_ts", F.timestamp_micros("write_us")).drop("write_us"))
