@@ -1,17 +1,17 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-A word's probability depends on how the word before it ends: there is a
-restaurant for each last letter, one for other endings and one for the start of
-a text, and all share the unigram restaurant as their parent, whose base is
-uniform over the vocabulary and one unknown word.  How customers share tables
-is sampled by Gibbs sweeps, and predictive probabilities are averaged over the
-last of them.
+A word's probability depends on the word before it: every word has a
+restaurant of what follows it, and so has the start of a text.  All share the
+unigram restaurant as their parent, whose base is uniform over the vocabulary
+and one unknown word.  How customers share tables is sampled by Gibbs sweeps,
+and predictive probabilities are averaged over the last of them.
 
 The corpus is read once, in chunks.  A chunk sends each part of the vocabulary
-one packed message with its distinct words and their counts, so a frequent word
-costs a few bytes a chunk, and gets back one packed answer with probabilities.
-The restaurants' totals are all that passes through the driver; their number is
-fixed.
+one packed message with its distinct pairs of words and their counts, so a
+frequent pair costs a few bytes a chunk, and gets back one packed answer with
+probabilities.  A part holds its words' customers in all restaurants.  What a
+restaurant holds in all parts is added up at its home, found by hash, after
+every sweep; only the totals of the unigram restaurant pass through the driver.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm.words import LOWER, find_words, text_slices
+from fieldops.llm.words import find_words, text_slices
 from fieldops.session import new_work_dir
 
 CHUNK_TOKENS = 1_000_000
@@ -33,24 +33,61 @@ SWEEPS = 4
 AVERAGED = 2
 STRENGTH = 1.0
 
-# Restaurants: 0 after the start of a text, 1-26 after a-z, 27 after anything else.
-CONTEXTS = 28
+# Ends every text, and so is also what comes before the first word of one.
 END = np.uint64(0x5DEECE66D1234567)
 
-_CHUNKS = ("chunk long, doc_ids array<long>, held_out array<boolean>, lengths binary, tokens binary, "
-           "messages array<struct<part: int, words: binary, widths: binary, contexts: binary, counts: binary>>")
-_WORDS = "part int, words binary, widths binary, contexts binary, counts binary"
+_CHUNKS = "chunk long, doc_ids array<long>, held_out array<boolean>, lengths binary, words binary, tokens binary"
+_PAIRS = "chunk long, part int, words binary, names binary, pairs binary, counts binary"
+_TALLIES = "part int, measures array<double>, sent array<struct<home: int, names: binary, sums: binary>>"
+_TOTALS = "part int, turn int, home int, sums binary"
+_REPLIES = "chunk long, part int, scores binary, known binary"
+
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 as narrow as they can be, byte by byte of each, compressed."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    planes = values.astype(f"u{width}").view(np.uint8).reshape(len(values), width).T
+    return np.array([len(values), width]).tobytes() + (pa.compress(planes.tobytes(), "zstd", asbytes=True) if len(values) else b"")
+
+
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    n, width = np.frombuffer(data[:16], np.int64).tolist()
+    if not n:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(pa.decompress(data[16:], n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(f"u{width}")[:, 0].astype(kind)
+
+
+def pack_pairs(words: np.ndarray, names: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+    """Pairs are ``word * len(names) + name`` in rising order, kept as steps."""
+    return {"words": pack(words), "names": pack(names), "pairs": pack(np.diff(pairs, prepend=0)), "counts": pack(counts)}
+
+
+def unpack_pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, names, and the places in them of each pair's word and the word before."""
+    words, names = unpack(row["words"], np.uint64), unpack(row["names"], np.uint64)
+    return words, names, *np.divmod(np.cumsum(unpack(row["pairs"])), max(len(names), 1))
+
+
+@dataclass
+class Root:
+    """Customers and tables of the unigram restaurant, words known, and the discounts of the two levels."""
+
+    customers: float
+    tables: float
+    vocabulary: float
+    discounts: tuple[float, float]
 
 
 @dataclass
 class Totals:
-    """Customers and tables of each restaurant, and of their parent."""
+    """Customers and tables of each restaurant that a part knows, and their parent."""
 
     customers: np.ndarray
     tables: np.ndarray
-    root_tables: float
-    vocabulary: float
-    discounts: tuple[float, float]
+    root: Root
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -76,9 +113,14 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
 
 @dataclass
 class Part:
-    """A share of the vocabulary with its customers by restaurant."""
+    """A share of the vocabulary with its customers by restaurant.
+
+    ``names`` are the words that restaurants follow, also those whose guests
+    are all in other parts; ``context`` is a place in it.
+    """
 
     words: np.ndarray
+    names: np.ndarray
     word: np.ndarray
     context: np.ndarray
     count: np.ndarray
@@ -86,9 +128,7 @@ class Part:
 
     @classmethod
     def read(cls, row: dict) -> Part:
-        words = np.frombuffer(row["words"], np.uint64)
-        return cls(words, np.repeat(np.arange(len(words)), np.frombuffer(row["widths"], np.uint8)),
-                   np.frombuffer(row["contexts"], np.uint8), np.frombuffer(row["counts"], np.int64), row["part"])
+        return cls(*unpack_pairs(row), unpack(row["counts"]), row["part"])
 
     def sweeps(self, history: list[Totals]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, Totals]]:
         """Replay the Gibbs sweeps: (tables, the parent's customers and tables, totals before)."""
@@ -98,65 +138,63 @@ class Part:
         root_tables = np.minimum(root, 1)
         for turn, totals in enumerate(history):
             rng = np.random.default_rng([self.seed, turn])
-            parent = root_probability(root, root_tables, totals)
-            mass = STRENGTH + totals.discounts[0] * totals.tables
-            tables = seat(self.count, mass[self.context] * parent[self.word], totals.discounts[0], rng)
+            discounts = totals.root.discounts
+            parent = root_probability(root, root_tables, totals.root)
+            mass = STRENGTH + discounts[0] * totals.tables
+            tables = seat(self.count, mass[self.context] * parent[self.word], discounts[0], rng)
             root = np.bincount(self.word, tables, n).astype(np.int64)
-            base = (STRENGTH + totals.discounts[1] * totals.root_tables) / (totals.vocabulary + 1)
-            root_tables = seat(root, np.full(n, base), totals.discounts[1], rng)
+            root_tables = seat(root, np.full(n, root_base(totals.root)), discounts[1], rng)
             yield tables, root, root_tables, totals
 
 
-def root_probability(customers: np.ndarray, tables: np.ndarray, t: Totals) -> np.ndarray:
-    base = (STRENGTH + t.discounts[1] * t.root_tables) / (t.vocabulary + 1)
-    return (customers - t.discounts[1] * tables + base) / (t.tables.sum() + STRENGTH)
+def root_base(r: Root) -> float:
+    return (STRENGTH + r.discounts[1] * r.tables) / (r.vocabulary + 1)
+
+
+def root_probability(customers: np.ndarray, tables: np.ndarray, r: Root) -> np.ndarray:
+    return (customers - r.discounts[1] * tables + root_base(r)) / (r.customers + STRENGTH)
 
 
 def probability(count: np.ndarray, tables: np.ndarray, context: np.ndarray, parent: np.ndarray, t: Totals) -> np.ndarray:
-    mass = STRENGTH + t.discounts[0] * t.tables
-    return (count - t.discounts[0] * tables + mass[context] * parent) / (t.customers[context] + STRENGTH)
+    mass = STRENGTH + t.root.discounts[0] * t.tables
+    return (count - t.root.discounts[0] * tables + mass[context] * parent) / (t.customers[context] + STRENGTH)
+
 
+def home_of(words: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each word; it never falls as hashes rise."""
+    return ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
-def _chunk(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+
+def runs(homes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(home, first, end) of each run in sorted homes."""
+    found, first = np.unique(homes, return_index=True)
+    return zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(homes)], strict=True)
+
+
+def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack the tokens of about ``CHUNK_TOKENS`` tokens' worth of texts into one row."""
     held, size, number = [], 0, TaskContext.get().partitionId() << 32
 
     def row() -> pa.RecordBatch:
         nonlocal number
-        ids, out, lengths, hashes, context = (list(x) for x in zip(*held, strict=True))
-        lengths, hashes, context = map(np.concatenate, (lengths, hashes, context))
+        ids, out, lengths, hashes = (list(x) for x in zip(*held, strict=True))
+        lengths, hashes = map(np.concatenate, (lengths, hashes))
         out_flags = [x for xs in out for x in xs]
-        learnt = np.repeat(~np.array(out_flags, bool), lengths)
         words, word = np.unique(hashes, return_inverse=True)
-        pairs, pair = np.unique(word * CONTEXTS + context, return_inverse=True)
-        counts = np.bincount(pair, learnt, len(pairs)).astype(np.int64)
-        widths = np.bincount(pairs // CONTEXTS, minlength=len(words)).astype(np.uint8)
-        home = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        messages, starts = [], np.r_[0, np.cumsum(widths, dtype=np.int64)]
-        for p in np.unique(home):
-            lo, hi = np.searchsorted(home, [p, p + 1])
-            at = slice(starts[lo], starts[hi])
-            messages.append({"part": int(p), "words": words[lo:hi].tobytes(), "widths": widths[lo:hi].tobytes(),
-                             "contexts": (pairs[at] % CONTEXTS).astype(np.uint8).tobytes(),
-                             "counts": counts[at].astype(np.uint32).tobytes()})
         number += 1
         schema = pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
-                            ("lengths", pa.binary()), ("tokens", pa.binary()),
-                            ("messages", pa.list_(pa.struct([("part", pa.int32()), *((c, pa.binary()) for c in ("words", "widths", "contexts", "counts"))])))])
+                            ("lengths", pa.binary()), ("words", pa.binary()), ("tokens", pa.binary())])
         return pa.RecordBatch.from_pylist([{
-            "chunk": number, "doc_ids": [i for x in ids for i in x], "held_out": out_flags, "lengths": lengths.astype(np.int64).tobytes(),
-            "tokens": pair.astype(np.uint32).tobytes(), "messages": messages}], schema)
+            "chunk": number, "doc_ids": [i for x in ids for i in x], "held_out": out_flags,
+            "lengths": pack(lengths), "words": pack(words), "tokens": pack(word)}], schema)
 
     for batch in batches:
         for lo, hi, data, text_offsets in text_slices(batch.column(2)):
             found = find_words(data, text_offsets)
-            ending = LOWER[data[found.ends - 1]].astype(np.int64) - 96
-            ending = np.where((ending < 1) | (ending > 26), 27, ending)
             at = found.offsets[1:]
             lengths = np.diff(found.offsets) + 1
-            context = np.insert(ending, found.offsets[:-1], 0)
             held.append((batch.column(0).slice(lo, hi - lo).to_pylist(), batch.column(1).slice(lo, hi - lo).to_pylist(),
-                         lengths, np.insert(found.hashes, at, END), context))
+                         lengths, np.insert(found.hashes, at, END)))
             size += int(lengths.sum())
             if size >= CHUNK_TOKENS:
                 yield row()
@@ -165,96 +203,185 @@ def _chunk(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
         yield row()
 
 
+def _token_pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's words, its tokens' places in them, its distinct pairs and its tokens' places in those."""
+    words, word = unpack(row["words"], np.uint64), unpack(row["tokens"])
+    return words, word, *np.unique(word * len(words) + np.roll(word, 1), return_inverse=True)
+
+
+def _messages(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each chunk's distinct pairs by part, with how often the texts to learn from have them."""
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, _, pairs, pair = _token_pairs(row)
+                learnt = np.repeat(~np.array(row["held_out"], bool), unpack(row["lengths"]))
+                counts = np.bincount(pair, learnt, len(pairs)).astype(np.int64)
+                word, before = np.divmod(pairs, len(words))
+                out = []
+                for p, lo, hi in runs(home_of(words[word], parts)):
+                    names, name = np.unique(before[lo:hi], return_inverse=True)
+                    own, at = np.unique(word[lo:hi], return_inverse=True)
+                    out.append({"chunk": row["chunk"], "part": p} | pack_pairs(words[own], words[names], at * len(names) + name, counts[lo:hi]))
+                yield pa.RecordBatch.from_pylist(out, _PAIR_ROWS)
+
+    return sent
+
+
+_PAIR_ROWS = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), *((c, pa.binary()) for c in ("words", "names", "pairs", "counts"))])
+
+
 def _merged(table: pa.Table) -> pa.Table:
     """Add up the messages to one part of the vocabulary, training counts only."""
-    rows = table.select(["words", "widths", "contexts", "counts"]).to_pylist()
-    words, word = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]), return_inverse=True)
-    widths = np.concatenate([np.frombuffer(r["widths"], np.uint8) for r in rows])
-    contexts = np.concatenate([np.frombuffer(r["contexts"], np.uint8) for r in rows])
-    counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows])
-    pairs, pair = np.unique((np.repeat(word, widths) * CONTEXTS + contexts)[counts > 0], return_inverse=True)
+    rows = table.to_pylist()
+    found = [unpack_pairs(r) for r in rows]
+    words, names = (np.unique(np.concatenate([f[i] for f in found])) for i in (0, 1))
+    pairs = np.concatenate([np.searchsorted(words, w)[word] * len(names) + np.searchsorted(names, n)[name] for w, n, word, name in found])
+    counts = np.concatenate([unpack(r["counts"]) for r in rows])
+    pairs, pair = np.unique(pairs[counts > 0], return_inverse=True)
     counts = np.bincount(pair, counts[counts > 0], len(pairs)).astype(np.int64)
-    used, first = np.unique(pairs // CONTEXTS, return_index=True)
-    return pa.table({"part": table["part"].slice(0, 1), "words": pa.array([words[used].tobytes()], pa.binary()),
-                     "widths": pa.array([np.diff(np.r_[first, len(pairs)]).astype(np.uint8).tobytes()], pa.binary()),
-                     "contexts": pa.array([(pairs % CONTEXTS).astype(np.uint8).tobytes()], pa.binary()),
-                     "counts": pa.array([counts.tobytes()], pa.binary())})
+    used, word = np.unique(pairs // len(names), return_inverse=True)
+    return pa.Table.from_pylist([{"chunk": None, "part": rows[0]["part"]} | pack_pairs(
+        words[used], names, word * len(names) + pairs % len(names), counts)], _PAIR_ROWS)
+
+
+def _tally(part: Part, parts: int, measures: list, *sums: np.ndarray) -> dict:
+    """A part's own measures, and its sums by restaurant for their homes."""
+    sums = np.stack(sums).astype(np.int64)
+    return {"part": part.seed, "measures": [float(x) for x in measures],
+            "sent": [{"home": h, "names": pack(part.names[lo:hi]), "sums": pack(sums[:, lo:hi].ravel())}
+                     for h, lo, hi in runs(home_of(part.names, parts))]}
+
+
+_TALLY = pa.schema([("part", pa.int32()), ("measures", pa.list_(pa.float64())),
+                    ("sent", pa.list_(pa.struct([("home", pa.int32()), ("names", pa.binary()), ("sums", pa.binary())])))])
 
 
-def _sums(restaurants: DataFrame, measure: Callable[[Part], np.ndarray]) -> np.ndarray:
-    """Add up a few numbers over all parts; their count does not grow with the corpus."""
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_tallies(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One table a dish: customers and dishes of each restaurant.  Measures are tokens,
+    pairs, vocabulary, and how many counts are one and two on both levels."""
+    def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                values = measure(Part.read(row)).astype(float)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["i", "value"])
+                part = Part.read(row)
+                n, root = len(part.names), np.bincount(part.word, minlength=len(part.words))
+                measures = [part.count.sum(), len(part.count), len(part.words), *((x == k).sum() for x in (part.count, root) for k in (1, 2))]
+                yield pa.RecordBatch.from_pylist([_tally(
+                    part, parts, measures, np.bincount(part.context, part.count, n), np.bincount(part.context, minlength=n))], _TALLY)
+
+    return tallied
+
+
+def _history(totals: pa.Table, roots: list[Root]) -> list[Totals]:
+    """Totals of a part's restaurants before each sweep, from their homes' answers."""
+    rows = totals.sort_by([("turn", "ascending"), ("home", "ascending")]).to_pylist()
+    sums = [np.concatenate([unpack(r["sums"]).reshape(1 + (turn == 0), -1) for r in rows if r["turn"] == turn], 1)
+            for turn in range(len(roots))]
+    return [Totals(sums[0][0], s[-1], root) for s, root in zip(sums, roots, strict=True)]
+
+
+def _next_tallies(roots: list[Root], parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Tables after one more sweep."""
+    def tally(restaurants: pa.Table, totals: pa.Table) -> pa.Table:
+        part = Part.read(restaurants.to_pylist()[0])
+        *_, (tables, _, root_tables, _) = part.sweeps(_history(totals, roots))
+        return pa.Table.from_pylist([_tally(part, parts, [tables.sum(), root_tables.sum()],
+                                            np.bincount(part.context, tables, len(part.names)))], _TALLY)
+
+    return tally
+
+
+def _added(turn: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up what all parts hold of each restaurant and answer every part in its order."""
+    def add(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        names = [unpack(r["names"], np.uint64) for r in rows]
+        found, place = np.unique(np.concatenate(names), return_inverse=True)
+        sums = np.concatenate([unpack(r["sums"]).reshape(-1, len(n)) for r, n in zip(rows, names, strict=True)], 1)
+        whole = np.stack([np.bincount(place, s, len(found)) for s in sums]).astype(np.int64)
+        replies = [pack(whole[:, at].ravel()) for at in np.split(place, np.cumsum([len(n) for n in names])[:-1])]
+        return pa.table({"part": table["part"], "turn": pa.array([turn] * len(rows), pa.int32()), "home": table["home"],
+                         "sums": pa.array(replies, pa.binary())})
+
+    return add
+
+
+def _stored(table: DataFrame, path: str, schema: str) -> DataFrame:
+    """Write a table and read it from there; the shuffle files behind it go at once."""
+    conf = table.sparkSession.conf
+    before = conf.get(_DROP_SHUFFLES)
+    conf.set(_DROP_SHUFFLES, "true")
+    try:
+        table.write.option("compression", "none").parquet(path)
+    finally:
+        conf.set(_DROP_SHUFFLES, before)
+    return table.sparkSession.read.schema(schema).parquet(path)
+
+
+def learn(restaurants: DataFrame, work: str, parts: int, sweeps: int = SWEEPS) -> tuple[list[Root], DataFrame, int]:
+    """The unigram restaurant before each Gibbs sweep and after the last, the other
+    restaurants' totals by part, and the number of tokens learnt from.  The discounts
+    follow from how many counts are one and two, over the whole corpus."""
+    spark = restaurants.sparkSession
+
+    def exchanged(tallies: DataFrame, turn: int, measures: int) -> list[float]:
+        written = _stored(tallies, f"{work}/tallies-{turn}", _TALLIES)
+        _stored(written.select("part", F.explode("sent").alias("s")).select("part", "s.*").groupBy("home")
+                .applyInArrow(_added(turn), _TOTALS), f"{work}/totals/{turn}", _TOTALS)
+        row, = written.agg(*[F.sum(F.col("measures")[i]).alias(f"m{i}") for i in range(measures)]).collect()
+        return [x or 0.0 for x in row]
+
+    def totals() -> DataFrame:
+        return spark.read.schema(_TOTALS).parquet(*[f"{work}/totals/{turn}" for turn in range(len(roots))])
+
+    tokens, pairs, vocabulary, *ones = exchanged(restaurants.mapInArrow(_first_tallies(parts), _TALLIES), 0, 7)
+    discounts = tuple(float(np.clip(a / (a + 2 * b), 0.05, 0.95)) if a else 0.5 for a, b in (ones[:2], ones[2:]))
+    roots = [Root(pairs, vocabulary, vocabulary, discounts)]
+    for turn in range(1, sweeps + 1):
+        seated = (restaurants.groupBy("part").cogroup(totals().groupBy("part"))
+                  .applyInArrow(_next_tallies(list(roots), parts), _TALLIES))
+        roots.append(Root(*exchanged(seated, turn, 2), vocabulary, discounts))
+    return roots, totals(), int(tokens)
 
-    found = restaurants.mapInArrow(measured, "i long, value double").groupBy("i").agg(F.sum("value").alias("value")).collect()
-    return np.array([r.value for r in sorted(found, key=lambda r: r.i)])
 
+def find(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Places of what is asked in sorted keys, -1 where it is missing."""
+    if not len(keys):
+        return np.full(len(asked), -1)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return np.where(keys[at] == asked, at, -1)
 
-def _first_measures(part: Part) -> np.ndarray:
-    """Customers and dishes by restaurant, vocabulary, and the counts of ones and twos."""
-    root = np.bincount(part.word, minlength=len(part.words))
-    once = [(x == k).sum() for x in (part.count, root) for k in (1, 2)]
-    return np.r_[np.bincount(part.context, part.count, CONTEXTS), np.bincount(part.context, minlength=CONTEXTS), len(part.words), once]
 
+def answers(part: Part, words: np.ndarray, word: np.ndarray, before: np.ndarray, states: list) -> tuple[np.ndarray, np.ndarray]:
+    """Averaged log10 probability of each pair asked for, and each word's training count.
 
-def learn(restaurants: DataFrame, sweeps: int = SWEEPS) -> list[Totals]:
-    """Totals before each Gibbs sweep.  The discounts follow from how many
-    counts are one and two, over the whole corpus."""
-    first = _sums(restaurants, _first_measures)
-    if not len(first):
-        first = np.zeros(2 * CONTEXTS + 5)
-    ones = first[-4:]
-    discounts = tuple(float(np.clip(a / (a + 2 * b), 0.05, 0.95)) if a else 0.5 for a, b in (ones[:2], ones[2:]))
-    history = [Totals(first[:CONTEXTS], first[CONTEXTS:2 * CONTEXTS], first[2 * CONTEXTS], first[2 * CONTEXTS], discounts)]
-    for _ in range(sweeps):
-        def measure(part: Part, history: tuple = tuple(history)) -> np.ndarray:
-            *_, (tables, _, root_tables, _) = part.sweeps(list(history))
-            return np.r_[np.bincount(part.context, tables, CONTEXTS), root_tables.sum()]
-
-        found = _sums(restaurants, measure)
-        if not len(found):
-            break
-        history.append(Totals(history[0].customers, found[:-1], found[-1], history[0].vocabulary, discounts))
-    return history
-
-
-def answers(part: Part | None, words: np.ndarray, widths: np.ndarray, contexts: np.ndarray, states: list) -> tuple[np.ndarray, np.ndarray]:
-    """Averaged log10 probability of each asked (word, context), and each word's training count."""
-    word = np.repeat(np.arange(len(words)), widths)
-    known, counts = np.zeros(len(words), bool), np.zeros(len(words), np.int64)
-    if part is not None and len(part.words):
-        at = np.minimum(np.searchsorted(part.words, words), len(part.words) - 1)
-        known = part.words[at] == words
-        counts[known] = np.bincount(part.word, part.count, len(part.words)).astype(np.int64)[at[known]]
-        keys, asked = part.word * CONTEXTS + part.context, at[word] * CONTEXTS + contexts
-        pair = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-        there = (keys[pair] == asked) & known[word]
+    ``word`` is a place in ``words``; ``before`` is one in the part's names.
+    """
+    value = lambda x, at: np.append(x, 0)[at]
+    at, n = find(part.words, words), len(part.names)
+    pair = find(part.word * n + part.context, np.where(at[word] < 0, -1, at[word] * n + before))
     total = np.zeros(len(word))
     for tables, root, root_tables, t in states:
-        if part is None or not len(part.words):
-            parent = root_probability(np.zeros(len(word)), np.zeros(len(word)), t)
-            total += probability(0, 0, contexts, parent, t)
-            continue
-        parent = root_probability(np.where(known, root[at], 0), np.where(known, root_tables[at], 0), t)[word]
-        total += probability(np.where(there, part.count[pair], 0), np.where(there, tables[pair], 0), contexts, parent, t)
-    return np.log10(total / len(states)), counts
-
-
-def _answered(history: list[Totals]) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def answer(asked: pa.Table, restaurants: pa.Table) -> pa.Table:
-        part = Part.read(restaurants.to_pylist()[0]) if restaurants.num_rows else None
-        empty = np.zeros(0, np.int64)
+        parent = root_probability(value(root, at), value(root_tables, at), t.root)[word]
+        total += probability(value(part.count, pair), value(tables, pair), before, parent, t)
+    return np.log10(total / len(states)), value(np.bincount(part.word, part.count, len(part.words)), at).astype(np.int64)
+
+
+def _answered(roots: list[Root]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Answer the chunks' messages to a part; its row comes with them, without a chunk."""
+    def answer(asked: pa.Table, totals: pa.Table) -> pa.Table:
+        asked = asked.to_pylist()
+        part = Part.read(next(r for r in asked if r["chunk"] is None))
+        history = _history(totals, roots)
         states = [(tables, root, root_tables, after) for (tables, root, root_tables, _), after in
-                  zip(part.sweeps(history[:-1]), history[1:], strict=True)] if part else [(empty, empty, empty, t) for t in history[1:] or history]
+                  zip(part.sweeps(history[:-1]), history[1:], strict=True)]
         rows = {"chunk": [], "part": [], "scores": [], "known": []}
-        for r in asked.to_pylist():
-            scores, counts = answers(part, np.frombuffer(r["words"], np.uint64), np.frombuffer(r["widths"], np.uint8),
-                                     np.frombuffer(r["contexts"], np.uint8), states[-AVERAGED:])
-            for name, value in (("chunk", r["chunk"]), ("part", r["part"]), ("scores", scores.astype(np.float32).tobytes()),
-                                ("known", counts.tobytes())):
+        for r in asked:
+            if r["chunk"] is None:
+                continue
+            words, names, word, before = unpack_pairs(r)
+            scores, counts = answers(part, words, word, np.searchsorted(part.names, names)[before], states[-AVERAGED:])
+            for name, value in (("chunk", r["chunk"]), ("part", r["part"]), ("scores", scores.astype(np.float32).tobytes()), ("known", pack(counts))):
                 rows[name].append(value)
         return pa.table(rows, pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("scores", pa.binary()), ("known", pa.binary())]))
 
@@ -266,16 +393,15 @@ def _scored(total: int, vocabulary: int) -> Callable[[pa.Table, pa.Table], pa.Ta
         row = chunk.to_pylist()[0]
         replies = replies.sort_by("part").to_pylist()
         scores = np.concatenate([np.frombuffer(r["scores"], np.float32) for r in replies]).astype(float)
-        counts = np.concatenate([np.frombuffer(r["known"], np.int64) for r in replies])
-        widths = np.concatenate([np.frombuffer(m, np.uint8) for m in row["widths"]])
-        tokens, lengths = np.frombuffer(row["tokens"], np.uint32), np.frombuffer(row["lengths"], np.int64)
-        count = np.repeat(counts, widths)[tokens]
+        counts = np.concatenate([unpack(r["known"]) for r in replies])
+        _, word, _, pair = _token_pairs(row)
+        count, lengths = counts[word], unpack(row["lengths"])
         starts = np.cumsum(lengths) - lengths
         add = lambda x: pa.array(np.add.reduceat(x, starts))
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()),
                          "n_tokens": pa.array(lengths), "n_known": add((count > 0).astype(np.int64)),
                          "train_tokens": pa.array(np.full(len(lengths), total, np.int64)),
-                         "base_score": add(np.log10((count + 1) / (total + vocabulary + 1))), "score": add(scores[tokens])})
+                         "base_score": add(np.log10((count + 1) / (total + vocabulary + 1))), "score": add(scores[pair])})
 
     return score
 
@@ -295,18 +421,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.col(text_col).alias("text"))
-    texts.mapInArrow(lambda it: _chunk(it, parts), _CHUNKS).write.parquet(f"{work}/chunks")
-    chunks = spark.read.schema(_CHUNKS).parquet(f"{work}/chunks")
-    messages = chunks.select("chunk", F.explode("messages").alias("m")).select("chunk", "m.*")
-    messages.drop("chunk").groupBy("part").applyInArrow(_merged, _WORDS).write.parquet(f"{work}/restaurants")
-    restaurants = spark.read.schema(_WORDS).parquet(f"{work}/restaurants")
-    history = learn(restaurants)
-    replies = (messages.drop("counts").groupBy("part").cogroup(restaurants.groupBy("part"))
-               .applyInArrow(_answered(history), "chunk long, part int, scores binary, known binary"))
-    total, vocabulary = int(history[0].customers.sum()), int(history[0].vocabulary)
-    payload = chunks.select("chunk", "doc_ids", "held_out", "lengths", "tokens", F.col("messages.widths").alias("widths"))
-    return payload.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(
-        _scored(total, vocabulary), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+    chunks = _stored(texts.mapInArrow(_chunk, _CHUNKS), f"{work}/chunks", _CHUNKS)
+    messages = chunks.mapInArrow(_messages(parts), _PAIRS)
+    restaurants = _stored(messages.groupBy("part").applyInArrow(_merged, _PAIRS), f"{work}/restaurants", _PAIRS)
+    roots, totals, total = learn(restaurants, work, parts)
+    replies = _stored(messages.withColumn("counts", F.lit(None).cast("binary")).unionByName(restaurants).groupBy("part")
+                      .cogroup(totals.groupBy("part")).applyInArrow(_answered(roots), _REPLIES), f"{work}/replies", _REPLIES)
+    return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(
+        _scored(total, int(roots[0].vocabulary)), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                     "base_score double, score double")
 
 

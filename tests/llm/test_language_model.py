@@ -34,17 +34,17 @@ def test_counts_and_held_out_scores(spark, sf_small):
 
 def test_probabilities_add_up_to_one():
     rng = np.random.default_rng(2)
-    counts = rng.integers(0, 40, (50, lm.CONTEXTS)) * (rng.random((50, lm.CONTEXTS)) < 0.3)
+    counts = rng.integers(0, 40, (50, 28)) * (rng.random((50, 28)) < 0.3)
     counts[:, 0] += 1
     word, context = np.nonzero(counts)
-    part = lm.Part(np.arange(50, dtype=np.uint64), word, context.astype(np.uint8), counts[word, context], 0)
-    first = lm._first_measures(part)
-    history = [lm.Totals(first[:28], first[28:56], 50, 50, (0.6, 0.4))]
+    part = lm.Part(np.arange(50, dtype=np.uint64), np.arange(28, dtype=np.uint64), word, context, counts[word, context], 0)
+    customers, dishes = counts.sum(0), (counts > 0).sum(0)
+    history = [lm.Totals(customers, dishes, lm.Root(dishes.sum(), 50, 50, (0.6, 0.4)))]
     (tables, root, root_tables, _), = part.sweeps(history)
-    after = lm.Totals(first[:28], np.bincount(context, tables, 28), root_tables.sum(), 50, (0.6, 0.4))
+    after = lm.Totals(customers, np.bincount(context, tables, 28), lm.Root(tables.sum(), root_tables.sum(), 50, (0.6, 0.4)))
     asked = np.arange(51, dtype=np.uint64)
     for c in (0, 5, 27):
-        scores, _ = lm.answers(part, asked, np.ones(51, np.uint8), np.full(51, c, np.uint8), [(tables, root, root_tables, after)])
+        scores, _ = lm.answers(part, asked, np.arange(51), np.full(51, c), [(tables, root, root_tables, after)])
         assert math.isclose((10**scores).sum(), 1)
 
 
@@ -55,6 +55,14 @@ def test_learns_which_word_follows(spark):
     assert got[100] > got[101]
 
 
+def test_words_that_end_alike_have_their_own_followers(spark):
+    rows = [(i, ("red bud old lad " if i % 2 else "красный дом старый сад ") * 20) for i in range(40)]
+    asked = ["red bud old lad", "red lad old bud", "красный дом старый сад", "красный сад старый дом"]
+    got = {r.doc_id: r.score for r in lm.score_texts(
+        spark.createDataFrame(rows + list(enumerate(asked, 100)), "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    assert got[100] > got[101] + 2 and got[102] > got[103] + 2
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row, = lm.score_texts(df, F.lit(True)).collect()
