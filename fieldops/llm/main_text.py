@@ -31,6 +31,8 @@ _WORDS = re.compile(r"""\b(class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"
 # Elements whose inside is never text of the page.
 _SILENT = frozenset("script style noscript template textarea select option button title head iframe object svg canvas".split())
 _UNPARSED = frozenset("script style textarea title noscript iframe template svg".split())
+_ENDS = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>?", re.I | re.A) for t in _UNPARSED}
+_IN_SCRIPT = re.compile(r"<!--(?!-*>)|-->|<(/?)script(?=[\s/>])", re.I | re.A)
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = ("html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
            "blockquote pre figure figcaption nav aside header footer form fieldset address details summary center").split()
@@ -41,6 +43,31 @@ _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
 
+def after_unparsed(source: str, name: str, at: int) -> int:
+    """Where the page goes on after an element whose inside, from ``at``, is not markup.
+
+    A script may hold whole scripts inside ``<!--`` and ``-->``; their closing
+    tags don't end it.  An element that is never closed takes the rest.
+    """
+    if name == "script":
+        hidden = nested = False
+        for m in _IN_SCRIPT.finditer(source, at):
+            if m[1] is None:
+                hidden = m[0] == "<!--"
+                nested = nested and hidden
+            elif not m[1]:
+                nested = hidden
+            elif nested:
+                nested = False
+            else:
+                at = m.start()
+                break
+        else:
+            return len(source)
+    end = _ENDS[name].search(source, at)
+    return end.end() if end else len(source)
+
+
 class Page:
     """A page's block-level elements in order, and its blocks of text.
 
@@ -53,14 +80,9 @@ class Page:
         self._open: list[tuple[str, int]] = [("", 0)]
         self._text: list[str] = []
         self._links = self._silent = 0
-        at, skip = 0, None
-        for m in _MARKUP.finditer(source):
+        at = 0
+        while m := _MARKUP.search(source, at):
             name = m[2].lower() if m[2] else ""
-            if skip:
-                if not (m[1] and name == skip):
-                    continue
-                at, skip = m.end(), None
-                continue
             if m.start() > at:
                 self._add_text(source[at:m.start()])
             at = m.end()
@@ -69,12 +91,13 @@ class Page:
             if m[1]:
                 self._close(name)
             elif name in _UNPARSED:
-                skip = None if m[3].endswith("/") else name
+                if not m[3].endswith("/"):
+                    at = after_unparsed(source, name, at)
             elif name in _EMPTY:
                 self._text.append(" ")
             else:
                 self._start(name, m[3])
-        if not skip and at < len(source):
+        if at < len(source):
             self._add_text(source[at:])
         self._end_block()
 

@@ -46,6 +46,14 @@ def test_article_without_what_surrounds_it(wrap):
     assert main_text.extract([page], main_text.trained()) == [WANTED]
 
 
+@pytest.mark.parametrize("inside", [
+    "<script>for(i=0;i<n;i++){f(i);}</script>", "<SCRIPT>if (a<b) c()</Script >", "<script><!-- never closed </script>",
+    "<script><!-- w('<script>f()</script>') --></script>", "<style>/* a<b */</style>", "<title>x<y</title>"])
+def test_text_after_less_than_signs_in_scripts(inside):
+    page = main_text.Page(f"<div>{inside}<p>The article.</p><p>Its end.</p></div>")
+    assert [text for _, text in page.blocks] == ["The article.", "Its end."]
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p>never closed <b>at all"), (5, "<" * 5000), (6, '<a href="' + "x" * 50_000),
             (7, "<div>" * 2000 + "deep inside" + "</div>" * 2000)]
