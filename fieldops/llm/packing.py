@@ -54,11 +54,19 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def swappable(lengths: np.ndarray, room: np.ndarray, capacity: int) -> np.ndarray:
+    """For each size up to the capacity, whether one of the items is shorter and
+    its bin has room for the difference."""
+    first, past = (np.bincount(x, minlength=capacity + 2) for x in (lengths + 1, lengths + room + 1))
+    return np.cumsum(first - past) > 0
+
+
 def local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Empty bins by moves, one-for-one and two-for-one swaps.
 
     The emptiest bin gives: an item moves to a bin with room, or one or two of
-    its items trade places with a shorter one elsewhere.  Every step makes a
+    its items trade places with a shorter one elsewhere.  Items of one length are
+    alike, so two of each stand for all pairs.  Every step makes a
     fuller bin fuller, so squared fill rises and the search ends.  At most as
     many bins can go as there are above the total length's lower bound.
     """
@@ -72,34 +80,36 @@ def local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.nda
             continue
         while fill[giver]:
             own = np.flatnonzero(bins == giver)
+            own = own[np.argsort(-lengths[own], kind="stable")]
+            own = own[np.r_[True, True, lengths[own][2:] != lengths[own][:-2]][:len(own)]]
             room = capacity - fill
             room[giver] = 0
             room[fill < fill[giver]] = 0
             others = np.flatnonzero(room[bins] > 0)
+            swaps = swappable(lengths[others], room[bins[others]], capacity)
             first, second = np.triu_indices(len(own), 1)
-            offers = [(own[i:i + 1]) for i in np.argsort(-lengths[own])]
-            offers += [own[[i, j]] for i, j in zip(first[:200], second[:200], strict=True)]
-            for offer in offers:
-                size = int(lengths[offer].sum())
-                if len(offer) == 1 and (fits := np.flatnonzero(room >= size)).size:
-                    to, back = fits[np.argmin(room[fits])], None
-                else:
-                    gain = size - lengths[others]
-                    good = (gain > 0) & (gain <= room[bins[others]])
-                    if not good.any():
-                        continue
-                    back = others[np.argmax(np.where(good, gain, 0))]
-                    to = bins[back]
-                bins[offer] = to
-                fill[to] += size
-                fill[giver] -= size
-                if back is not None:
-                    bins[back] = giver
-                    fill[to] -= lengths[back]
-                    fill[giver] += lengths[back]
-                break
+            alone = np.flatnonzero((lengths[own] <= room.max()) | swaps[lengths[own]])
+            paired = np.flatnonzero(swaps[lengths[own[first]] + lengths[own[second]]])
+            if len(alone):
+                offer = own[alone[:1]]
+            elif len(paired):
+                offer = own[[first[paired[0]], second[paired[0]]]]
             else:
                 break
+            size = int(lengths[offer].sum())
+            if len(offer) == 1 and (fits := np.flatnonzero(room >= size)).size:
+                to, back = fits[np.argmin(room[fits])], None
+            else:
+                gain = size - lengths[others]
+                back = others[np.argmax(np.where((gain > 0) & (gain <= room[bins[others]]), gain, 0))]
+                to = bins[back]
+            bins[offer] = to
+            fill[to] += size
+            fill[giver] -= size
+            if back is not None:
+                bins[back] = giver
+                fill[to] -= lengths[back]
+                fill[giver] += lengths[back]
         surplus -= int(fill[giver] == 0)
     return bins
 

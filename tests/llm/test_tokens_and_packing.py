@@ -65,6 +65,13 @@ def test_packing_is_whole_and_tight(spark, library, sf_tiny):
     assert len(sequences) <= -(-total // 4096) + 1
 
 
+def test_local_search_tries_all_pairs_of_a_bin():
+    lengths = np.array([2] * 24 + [7, 7] + [13, 986] * 70)
+    bins = np.r_[np.zeros(26, np.int64), np.repeat(np.arange(1, 71), 2)]
+    fill = np.bincount(packing.local_search(lengths, bins, 1000), lengths)
+    assert fill.max() == 1000 and fill.sum() == lengths.sum()
+
+
 def test_local_search_empties_bins():
     lengths = np.random.default_rng(3).integers(1200, 2500, 3000)
     first = packing.best_fit(lengths, 4096)
