@@ -69,9 +69,13 @@ def _step(points: DataFrame, est: DataFrame, min_dist_m: float) -> DataFrame:
            .groupBy(*KEY, "_lat0", "_lon0", "n_points")
            .agg(F.sum(F.when(far, F.sin("_t"))).alias("_sx"),
                 F.sum(F.when(far, F.cos("_t"))).alias("_sy"),
-                F.sum(F.when(far, 1 / F.col("_d"))).alias("_sw")))
-    x = F.coalesce(F.col("_sx") / F.col("_sw"), F.lit(0.0))
-    y = F.coalesce(F.col("_sy") / F.col("_sw"), F.lit(0.0))
+                F.sum(F.when(far, 1 / F.col("_d"))).alias("_sw"),
+                F.count_if(~far).alias("_here")))
+    # Points right at the estimate hold it back, each as much as one other point can pull.
+    pull = F.sqrt(F.col("_sx") ** 2 + F.col("_sy") ** 2)
+    free = F.when(pull > F.col("_here"), 1 - F.col("_here") / pull).otherwise(0.0)
+    x = F.coalesce(free * F.col("_sx") / F.col("_sw"), F.lit(0.0))
+    y = F.coalesce(free * F.col("_sy") / F.col("_sw"), F.lit(0.0))
     r = F.sqrt(x * x + y * y)
     lat1, lon1 = _destination(F.col("_lat0"), F.col("_lon0"), F.atan2(x, y), r)
     return agg.select(*KEY, "n_points", lat1.alias("_lat0"), lon1.alias("_lon0"), r.alias("_moved"))
@@ -103,10 +107,11 @@ def _np_median(lat: np.ndarray, lon: np.ndarray, tolerance_m: float, max_steps:
 
 
 def _np_medians(lat: np.ndarray, lon: np.ndarray, group: np.ndarray, n_groups: int,
-                tolerance_m: float, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
+                tolerance_m: float, max_steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Spherical Weiszfeld for many customers at once (``group`` maps points to
     customers); every step is a handful of vector operations over all points,
-    with per-customer sums by ``bincount``.  Converged customers stop moving."""
+    with per-customer sums by ``bincount``.  Converged customers stop moving;
+    the last array marks those that have not converged."""
     p2, l2 = np.radians(lat), np.radians(lon)
     order = np.argsort(group, kind="stable")
     starts = np.searchsorted(group[order], np.arange(n_groups))
@@ -127,9 +132,11 @@ def _np_medians(lat: np.ndarray, lon: np.ndarray, group: np.ndarray, n_groups: i
         sw = np.bincount(g, weights=w, minlength=n_groups)
         sx = np.bincount(g, weights=np.where(far, np.sin(t), 0.0), minlength=n_groups)
         sy = np.bincount(g, weights=np.where(far, np.cos(t), 0.0), minlength=n_groups)
-        ok = sw > 0
-        x = np.where(ok, sx / np.where(ok, sw, 1.0), 0.0)
-        y = np.where(ok, sy / np.where(ok, sw, 1.0), 0.0)
+        # Points right at the estimate hold it back, each as much as one other point can pull.
+        here, pull = np.bincount(g, weights=~far, minlength=n_groups), np.hypot(sx, sy)
+        ok = pull > here
+        free = np.where(ok, 1 - here / np.where(ok, pull, 1.0), 0.0) / np.where(ok, sw, 1.0)
+        x, y = free * sx, free * sy
         r = np.hypot(x, y)
         b, ang = np.arctan2(x, y), r / EARTH_RADIUS_M
         q = np.arcsin(np.sin(p1) * np.cos(ang) + np.cos(p1) * np.sin(ang) * np.cos(b))
@@ -139,7 +146,12 @@ def _np_medians(lat: np.ndarray, lon: np.ndarray, group: np.ndarray, n_groups: i
         active &= r > tolerance_m
         if not active.any():
             break
-    return np.degrees(p1), (np.degrees(l1) + 540) % 360 - 180
+    return np.degrees(p1), (np.degrees(l1) + 540) % 360 - 180, active
+
+
+def _not_converged(customers: list[tuple], max_steps: int) -> RuntimeError:
+    names = ", ".join(f"{tenant}/{partner}" for tenant, partner in customers)
+    return RuntimeError(f"location estimate not converged after {max_steps} steps for customers (tenant/partner): {names}")
 
 
 def _solve_groups(tolerance_m: float, max_steps: int):
@@ -147,8 +159,10 @@ def _solve_groups(tolerance_m: float, max_steps: int):
         keys = pdf[["tenant_id", "partner_id"]].drop_duplicates().reset_index(drop=True)
         index = pd.MultiIndex.from_frame(keys)
         group = index.get_indexer(pd.MultiIndex.from_frame(pdf[["tenant_id", "partner_id"]]))
-        lat, lon = _np_medians(pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float), group,
-                               len(keys), tolerance_m, max_steps)
+        lat, lon, moving = _np_medians(pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float), group,
+                                       len(keys), tolerance_m, max_steps)
+        if moving.any():
+            raise _not_converged(list(keys[moving].itertuples(index=False, name=None)), max_steps)
         return pd.DataFrame({"tenant_id": keys["tenant_id"], "partner_id": keys["partner_id"].astype("int64"),
                              "n_points": np.bincount(group, minlength=len(keys)).astype("int64"),
                              "est_latitude": lat, "est_longitude": lon})
@@ -167,6 +181,9 @@ def geometric_medians(points: DataFrame, tolerance_m: float = 0.001, max_steps:
     per core), so a call gets
     whole customers in one Arrow batch of bounded size.  Only the per-customer
     counts are summed on the driver to size the buckets.
+
+    Raises an error that names the customers whose estimate still moves by more
+    than ``tolerance_m`` after ``max_steps``.
     """
     sizes = points.groupBy(*KEY).agg(F.count("*").alias("_n")).where(F.col("_n") >= min_points)
     totals = sizes.agg(F.sum(F.when(F.col("_n") <= max_group, F.col("_n"))).alias("small"),
@@ -199,6 +216,8 @@ def _distributed_medians(points: DataFrame, tolerance_m: float, max_steps: int)
         est = nxt.drop("_moved")
         if moved is None or moved <= tolerance_m:
             break
+    else:
+        raise _not_converged([tuple(r) for r in nxt.where(F.col("_moved") > tolerance_m).select(*KEY).collect()], max_steps)
     return est.select(*KEY, "n_points", F.col("_lat0").alias("est_latitude"),
                       F.col("_lon0").alias("est_longitude"))
 

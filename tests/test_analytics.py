@@ -65,6 +65,13 @@ def test_geometric_median_within_a_metre(spark, max_group):
         assert r.n_points == len(pts)
 
 
+@pytest.mark.parametrize("max_group", [L.MAX_GROUP, 0], ids=["per-group", "distributed"])
+def test_unfinished_median_names_its_customer(spark, max_group):
+    df, _ = _points(spark)
+    with pytest.raises(Exception, match="not converged after 1 steps.*t1/2"):
+        L.geometric_medians(df.where("partner_id = 2"), max_steps=1, max_group=max_group).collect()
+
+
 def test_location_estimate_shift_is_null_without_stored_location(spark, sf_tiny):
     out = analytics.customer_location_estimate(spark, sf_tiny)
     assert out.where(F.col("n_points") < 3).count() == 0
