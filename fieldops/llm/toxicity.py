@@ -25,8 +25,10 @@ BUCKET_BITS = 19
 DIMENSIONS = 12
 RUN_WORDS = 4
 
-# At most this many labelled texts of each class are taken to fit the model.
+# At most this many labelled texts of each class are taken to fit the model, and
+# at most this many bytes; texts that no longer fit in are passed over.
 TRAINING_TEXTS = 2500
+TRAINING_BYTES = 10_000_000
 EPOCHS = 8
 BATCH_TEXTS = 250
 RATE = 2.0
@@ -102,8 +104,8 @@ def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int = 7
     """
     rng = np.random.default_rng(seed)
     size = 1 << BUCKET_BITS
-    embedding = rng.normal(0, 0.01, (size, DIMENSIONS))
-    softmax = rng.normal(0, 1, DIMENSIONS)
+    embedding = rng.standard_normal((size, DIMENSIONS), np.float32) * np.float32(0.01)
+    softmax = rng.standard_normal(DIMENSIONS, np.float32)
     softmax /= np.linalg.norm(softmax)
     seen, bias = np.full(size, 1e-1), 0.0
     order = rng.permutation(len(texts))
@@ -132,28 +134,50 @@ def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int = 7
             share = np.broadcast_to(np.repeat((push / b.run_sizes)[chosen], lengths), grams.shape)
             step = np.bincount(grams[grams >= 0], share[grams >= 0], size)
             seen += step**2
-            step *= RATE / np.sqrt(seen)
-            turn = step @ embedding
-            embedding += np.outer(step, softmax)
-            softmax += 0.01 * turn
+            used = np.flatnonzero(step)
+            step = (step[used] * RATE / np.sqrt(seen[used])).astype(np.float32)
+            turn = step @ embedding[used]
+            embedding[used] += np.outer(step, softmax)
+            softmax += np.float32(0.01) * turn
             bias += RATE * push.sum() / len(rows)
     return np.append(embedding @ softmax, 0.0).astype(np.float32), float(bias)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Up to ``TRAINING_TEXTS`` labelled texts of each class, chosen by hash, with
-    weights that restore the classes' shares among all labelled texts."""
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts to learn from (``toxic, weight, text``): up to ``TRAINING_TEXTS``
+    labelled documents of each class, chosen by hash, with weights that restore
+    the classes' shares among all labelled ones."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
-    share = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    texts, target, weights = [], [], []
-    for toxic, total in sorted(share.items()):
-        chosen = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(TRAINING_TEXTS)
-        found = [r.text or "" for r in docs.join(F.broadcast(chosen), "doc_id").select("text").collect()]
-        texts += found
-        target += [toxic] * len(found)
-        weights += [total / max(len(found), 1)] * len(found)
-    weights = np.array(weights, float)
-    return texts, np.array(target, float), weights / weights.mean() if len(weights) else weights
+    chosen = [known.where(F.col("toxic") == row.toxic).orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(TRAINING_TEXTS)
+              .withColumn("weight", F.lit(row["count"] / min(row["count"], TRAINING_TEXTS)))
+              for row in known.groupBy("toxic").count().orderBy("toxic").collect()]
+    chosen = chosen[0].unionByName(chosen[-1]).distinct() if chosen else known.withColumn("weight", F.lit(1.0))
+    return (docs.join(F.broadcast(chosen), "doc_id").repartition(1).sortWithinPartitions(F.xxhash64("doc_id", F.lit(3)), "text", "toxic")
+            .select("toxic", "weight", F.coalesce("text", F.lit("")).alias("text")))
+
+
+def trained(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """The model fitted to the labelled texts.  One task trains it, so neither the
+    texts nor the embeddings take room on the driver."""
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, weights, texts, room = [], [], [], {0: TRAINING_BYTES, 1: TRAINING_BYTES}
+        for batch in batches:
+            for label, weight, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                size = len(text.encode())
+                if size <= room[label]:
+                    room[label] -= size + 1
+                    toxic.append(label)
+                    weights.append(weight)
+                    texts.append(text)
+        if texts:
+            weights = np.array(weights)
+            table, bias = fit(texts, np.array(toxic, float), weights / weights.mean())
+            yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()]), pa.array([bias])], ["table", "bias"])
+
+    model = labelled_texts(docs, labels).mapInArrow(train, "table binary, bias double").collect()
+    if not model:
+        return np.zeros((1 << BUCKET_BITS) + 1, np.float32), -1.0
+    return np.frombuffer(model[0].table, np.float32), model[0].bias
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -168,9 +192,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     plain = whole.select(F.col(f"row.`{id_col}`").alias("doc_id"), F.col(f"row.`{text_col}`").alias("text"))
-    sample = training_sample(plain, labels if learn_from is None else labels.where(learn_from))
-    table, bias = fit(*sample) if sample[0] else (np.zeros((1 << BUCKET_BITS) + 1, np.float32), -1.0)
-    model = docs.sparkSession.sparkContext.broadcast((table, bias))
+    model = docs.sparkSession.sparkContext.broadcast(trained(plain, labels if learn_from is None else labels.where(learn_from)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
