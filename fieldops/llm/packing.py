@@ -3,7 +3,8 @@
 Pieces are dealt by hash into groups of bounded size.  Each group is packed by
 best fit and improved by local search: moves and swaps between underfull
 sequences that raise the sum of squared fills, until sequences fall empty.
-Sequences still loose meet those of other groups in a further round.
+Sequences still loose meet those of other groups in further rounds, until one
+saves no sequence.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,6 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 
 GROUP_PIECES = 100_000
-ROUNDS = 3
 
 # A sequence with more than this share of its room left goes to a further round.
 LOOSE = 1 / 128
@@ -67,14 +68,15 @@ def local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.nda
     The emptiest bin gives: an item moves to a bin with room, or one or two of
     its items trade places with a shorter one elsewhere.  Items of one length are
     alike, so two of each stand for all pairs.  Every step makes a
-    fuller bin fuller, so squared fill rises and the search ends.  At most as
-    many bins can go as there are above the total length's lower bound.
+    fuller bin fuller, so squared fill rises and the search ends.  It is over
+    when the total length needs all bins left, or when the fuller bins have
+    less room together than the next one to give holds.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
     surplus = int((fill > 0).sum() - -(-int(lengths.sum()) // capacity))
-    for giver in np.argsort(fill, kind="stable")[:2 * surplus].tolist():
-        if surplus <= 0:
+    for giver in np.argsort(fill, kind="stable").tolist():
+        if surplus <= 0 or (capacity - fill[fill >= fill[giver]]).sum() < fill[giver]:
             break
         if not fill[giver]:
             continue
@@ -116,21 +118,21 @@ def local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.nda
 
 def _pieces(batches: Iterator[pa.RecordBatch], model, kind: str, capacity: int) -> Iterator[pa.RecordBatch]:
     encode = encoder(model.value, kind)
-    end, width = END_ID.to_bytes(4, "little"), 4 * capacity
     for batch in batches:
-        for lo, hi, texts in encoded_slices(batch.column(1), encode):
-            row, piece, length, crc = [], [], [], []
-            for i, ids in enumerate(texts):
-                ids += end
-                for n, at in enumerate(range(0, len(ids), width)):
-                    part = ids[at:at + width]
-                    row.append(i)
-                    piece.append(n)
-                    length.append(len(part) // 4)
-                    crc.append(zlib.crc32(part))
+        for lo, hi, ids, ends in encoded_slices(batch.column(1), encode):
+            # Put the end id after each text's ids, then cut at every text and every full sequence.
+            ids = np.insert(ids.astype("<u4"), ends[1:], END_ID)
+            ends = ends + np.arange(len(ends))
+            counts = -(-np.diff(ends) // capacity)
+            row = np.repeat(np.arange(hi - lo), counts)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            first = ends[row] + piece * capacity
+            last = np.minimum(first + capacity, ends[row + 1])
+            data = memoryview(ids).cast("B")
+            crc = [zlib.crc32(data[4 * i:4 * j]) for i, j in zip(first.tolist(), last.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(lo, hi - lo).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
-                 pa.array(np.array(piece, np.int64) * capacity), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
+                 pa.array(piece * capacity), pa.array(last - first), pa.array(crc, pa.int64())],
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
@@ -150,7 +152,7 @@ def _packed(table: pa.Table, capacity: int, turn: int) -> pa.Table:
     room = capacity - np.bincount(bins, lengths)
     group = int(table["pack_group"][0].as_py())
     return table.select(["doc_id", "piece", "start", "length", "ids_crc32"]).append_column(
-        "sequence_id", pa.array((turn << 58) + (group << 24) + bins)).append_column(
+        "sequence_id", pa.array((turn << 52) + (group << 18) + bins)).append_column(
         "offset", pa.array(offset)).append_column("loose", pa.array(room[bins] > LOOSE * capacity))
 
 
@@ -169,22 +171,26 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     work = new_work_dir(spark, "packing")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     texts.mapInArrow(lambda it: _pieces(it, model, kind, capacity), _PIECES).write.parquet(f"{work}/pieces")
-    left, done = spark.read.parquet(f"{work}/pieces"), []
-    for turn in range(ROUNDS):
+    left, packed, before = spark.read.parquet(f"{work}/pieces"), [], None
+    for turn in count():
         groups = max(1, -(-left.count() // GROUP_PIECES))
         dealt = left.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(turn)), F.lit(groups)))
         (dealt.groupBy("pack_group")
          .applyInArrow(_in_group(capacity, turn), f"{_PIECES}, sequence_id long, offset long, loose boolean")
          .write.parquet(f"{work}/round-{turn}"))
         result = spark.read.parquet(f"{work}/round-{turn}")
-        if groups == 1 or turn == ROUNDS - 1:
-            done.append(result)
+        used = result.groupBy("loose").agg(F.count_distinct("sequence_id").alias("n")).collect()
+        if before is not None and sum(r.n for r in used) >= before:
+            break
+        packed.append(result)
+        before = sum(r.n for r in used if r.loose)
+        if groups == 1 or not before:
             break
-        done.append(result.where("not loose"))
         left = result.where("loose").select("doc_id", "piece", "start", "length", "ids_crc32")
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
+    # What a later round packed anew counts there.
+    out = packed[-1]
+    for earlier in packed[:-1]:
+        out = out.unionByName(earlier.where("not loose"))
     return out.drop("loose")
 
 

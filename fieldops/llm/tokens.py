@@ -5,8 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import Protocol
 
@@ -15,13 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm.words import text_slices
+from fieldops.llm.words import CASED_CODES, LOWER_CODES, Words, find_words, text_slices
 from fieldops.session import new_work_dir
 from fieldops.sources.store import append_new, read_increments
 
 # Distinct words a Python worker remembers (some 100 MB); beyond them it forgets
-# those that came only once.
-REMEMBERED_WORDS = 500_000
+# those that came in one slice of the texts only.
+REMEMBERED_WORDS = 2_000_000
+
+# ASCII letters and digits, and marks that never belong to the same token.
+PLAIN, ENDS_RUN = np.zeros(256, bool), np.zeros(256, bool)
+PLAIN[list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
+ENDS_RUN[list(b".,;:!?")] = True
 
 TOKEN_LIMIT = 2048
 
@@ -29,72 +33,96 @@ CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
 
 
 class Encoder(Protocol):
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, where each text's ids start and end) of the texts ``data[offsets[i]:offsets[i + 1]]``."""
 
 
 class WordEncoder:
     """Encodes word by word, each distinct word once.
 
     For tokenizers that drop white space and never join what it separates, a
-    text's ids are those of its words in order.
+    text's ids are those of its words in order.  Marks after a letter or digit
+    start a token, so they count as words of their own.  Case only matters to
+    special tokens' strings.  Known words are kept as sorted hashes with the
+    place of their ids in one array.
     """
 
-    def __init__(self, tokenizer, word_end: str) -> None:
-        self.tokenizer, self.known, self.repeated = tokenizer, {}, set()
-        vocabulary = tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for t, i in vocabulary.items() if t.endswith(word_end)]] = True
-        self.parts: dict[bytes, bytes] = {b"": b""}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        words = [t.split() for t in texts]
-        distinct = set(chain.from_iterable(words))
-        self.repeated |= self.known.keys() & distinct
-        if len(self.known) + len(distinct) > REMEMBERED_WORDS:
-            kept = self.repeated if len(self.repeated) < REMEMBERED_WORDS // 2 else distinct & self.repeated
-            self.known, self.repeated = {w: self.known[w] for w in kept}, set()
-            self.parts = {b"": b""}
-        split = [(w, *self.split_tail(w)) for w in distinct.difference(self.known)]
-        new = list({part for _, *parts in split for part in parts}.difference(self.parts))
-        plain = [part for part in new if self.is_letters(part)]
-        other = list(set(new).difference(plain))
-        self.parts.update(zip(other, whole_texts(self.tokenizer, other), strict=True))
-        self.parts.update(self.letter_runs(plain))
-        self.known.update((w, self.parts[stem] + self.parts[tail]) for w, stem, tail in split)
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, w)) for w in words]
-
-    @staticmethod
-    def is_letters(part: bytes) -> bool:
-        """Whether a part is one run of letters, which lower case leaves as one."""
-        text = part.decode()
-        return text.isalpha() and max(text) < "\u0100"
-
-    def letter_runs(self, runs: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Encode runs of letters many at a time; each gives one token that ends a word."""
-        lines = [b" ".join(runs[i:i + 64]).decode() for i in range(0, len(runs), 64)]
+    # Stands between words that are encoded together; it is one token by itself.
+    SEPARATOR = "^"
+    LINE_WORDS = 64
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer = tokenizer
+        [self.separator_id] = tokenizer.encode(self.SEPARATOR, add_special_tokens=False).ids
+        self.forget(np.zeros(0, bool))
+
+    def forget(self, kept: np.ndarray) -> None:
+        """Drop all known words but those ``kept``."""
+        if not kept.any():
+            self.hashes, self.starts, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+            self.lengths, self.repeated = np.zeros(0, np.int64), np.zeros(0, bool)
+            return
+        self.ids = self.gather(np.flatnonzero(kept))
+        self.hashes, self.lengths = self.hashes[kept], self.lengths[kept]
+        self.starts, self.repeated = np.cumsum(self.lengths) - self.lengths, np.zeros(len(self.hashes), bool)
+
+    def gather(self, words: np.ndarray) -> np.ndarray:
+        """The ids of known words, one after another."""
+        lengths = self.lengths[words]
+        ends = np.cumsum(lengths)
+        return self.ids[np.repeat(self.starts[words] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        special = b"<|" in data.tobytes()
+        marks = np.flatnonzero(ENDS_RUN[data[1:]] & PLAIN[data[:-1]]) + 1
+        words = find_words(data, offsets, CASED_CODES if special else LOWER_CODES, marks)
+        hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(hashes) > REMEMBERED_WORDS:
+            self.forget(self.repeated if self.repeated.sum() < REMEMBERED_WORDS // 2 else np.zeros(0, bool))
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        if len(self.hashes):
+            known = self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes
+        self.repeated[at[known]] = True
+        if not known.all():
+            self.learn(words, hashes[~known], first[~known], at[~known])
+            at = np.searchsorted(self.hashes, hashes)
+        found = at[which]
+        return self.gather(found), np.r_[0, np.cumsum(self.lengths[found])][words.offsets]
+
+    def learn(self, words: Words, hashes: np.ndarray, first: np.ndarray, at: np.ndarray) -> None:
+        """Encode new words, found at ``first``, and put them in before ``at``."""
+        data = words.data.tobytes()
+        new = [data[i:j].decode() for i, j in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
+        alone = [i for i, word in enumerate(new) if self.SEPARATOR in word]
+        apart = [e.ids for e in self.tokenizer.encode_batch_fast([new[i] for i in alone], add_special_tokens=False)]
+        for i in alone:
+            new[i] = ""
+        between = f" {self.SEPARATOR} "
+        lines = [between.join(new[i:i + self.LINE_WORDS]) + between for i in range(0, len(new), self.LINE_WORDS)]
         encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4")
-        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-        blob = ids.tobytes()
-        return zip(runs, (blob[i:j] for i, j in zip([0, *ends], ends)), strict=True)
-
-    @staticmethod
-    def split_tail(word: bytes) -> tuple[bytes, bytes]:
-        """A word and the marks that end it, which no token spans.  Words that
-        may hold a special token's string stay whole."""
-        stem = word.rstrip(b".,;:!?#$%&*+=-_/()[]{}")
-        return (stem, word[len(stem):]) if stem[-1:].isalnum() and b"<" not in word else (word, b"")
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32)
+        ends = np.flatnonzero(ids == self.separator_id)
+        starts = np.r_[0, ends[:-1] + 1]
+        lengths = ends - starts
+        for i, own in zip(alone, apart, strict=True):
+            starts[i], lengths[i] = len(ids), len(own)
+            ids = np.r_[ids, np.array(own, np.uint32)]
+        self.starts = np.insert(self.starts, at, starts + len(self.ids))
+        self.lengths, self.hashes = np.insert(self.lengths, at, lengths), np.insert(self.hashes, at, hashes)
+        self.repeated, self.ids = np.insert(self.repeated, at, False), np.concatenate([self.ids, ids])
 
 
-def packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+class TextEncoder:
+    """Encodes whole texts with ``encode``, a function from texts to lists of ids."""
 
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
+        self.encode = encode
 
-def whole_texts(tokenizer, texts: list[bytes]) -> list[bytes]:
-    encoded = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-    return [packed(e.ids) for e in encoded]
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        blob = data.tobytes()
+        ids = self.encode([blob[i:j].decode() for i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)])
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.r_[0, np.cumsum([len(i) for i in ids], dtype=np.int64)]
 
 
 def splits_at_white_space(model: dict) -> bool:
@@ -123,24 +151,22 @@ def encoder(content: bytes, kind: str) -> Encoder:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             model = json.loads(content)
-            _ENCODERS[key] = (WordEncoder(tokenizer, model["model"]["end_of_word_suffix"]) if splits_at_white_space(model)
-                              else lambda texts: whole_texts(tokenizer, texts))
+            _ENCODERS[key] = WordEncoder(tokenizer) if splits_at_white_space(model) else TextEncoder(
+                lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
         elif kind == ".model":
             from sentencepiece import SentencePieceProcessor
 
             pieces = SentencePieceProcessor(model_proto=content)
-            _ENCODERS[key] = lambda texts: [
-                packed(ids) for ids in pieces.encode([t.decode() for t in texts], num_threads=1)]
+            _ENCODERS[key] = TextEncoder(lambda texts: pieces.encode(texts, num_threads=1))
         else:
             raise ValueError(f"no tokenizer library for files ending in {kind!r}")
     return _ENCODERS[key]
 
 
-def encoded_slices(column: pa.Array, encode: Encoder) -> Iterator[tuple[int, int, list[bytes]]]:
-    """(first row, end row, ids of each row); null is an empty text."""
+def encoded_slices(column: pa.Array, encode: Encoder) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, ids, where each row's ids start and end); null is an empty text."""
     for lo, hi, data, offsets in text_slices(column):
-        blob = data.tobytes()
-        yield lo, hi, encode([blob[i:j] for i, j in zip(offsets[:-1], offsets[1:], strict=True)])
+        yield lo, hi, *encode(data, offsets)
 
 
 def load_tokenizer(spark: SparkSession, path: str):
@@ -175,10 +201,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str,
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(model.value, kind)
         for batch in batches:
-            for lo, hi, ids in encoded_slices(batch.column(1), encode):
+            for lo, hi, _, ends in encoded_slices(batch.column(1), encode):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array([version] * (hi - lo)),
-                     pa.array([len(i) // 4 for i in ids], pa.int64())], ["content", "tokenizer", "n_tokens"])
+                    [batch.column(0).slice(lo, hi - lo), pa.array([version] * (hi - lo)), pa.array(np.diff(ends))],
+                    ["content", "tokenizer", "n_tokens"])
 
     append_new(to_count.mapInArrow(counted, CACHE_SCHEMA), cache_dir, ["content"], CACHE_SCHEMA, check_existing=False)
     counts = (read_increments(spark, cache_dir, CACHE_SCHEMA).where(F.col("tokenizer") == version)

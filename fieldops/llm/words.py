@@ -1,7 +1,7 @@
 """Words of many texts at once, straight from Arrow's string buffers.
 
 A word is a run of bytes other than space, tab, newline, vertical tab, form
-feed and carriage return; A-Z count as a-z.  Texts are UTF-8, in which those
+feed and carriage return; A-Z count as a-z unless cased codes are asked for.  Texts are UTF-8, in which those
 bytes never occur inside another character, so no text is decoded and no
 Python string is made.
 """
@@ -26,7 +26,9 @@ IS_SPACE[list(WHITE_SPACE)] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
+# What each byte adds to a word's hash.
+CASED_CODES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)
+LOWER_CODES = CASED_CODES[LOWER]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,13 +79,14 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         lo = hi
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Split and hash the words of the texts ``data[offsets[i]:offsets[i + 1]]``."""
+def find_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = LOWER_CODES, cuts: np.ndarray | None = None) -> Words:
+    """Split and hash the words of the texts ``data[offsets[i]:offsets[i + 1]]``.
+    Words that reach over the places ``cuts`` are cut there."""
     solid = ~IS_SPACE[data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
-    cuts = offsets[1:-1]
+    cuts = offsets[1:-1] if cuts is None else np.concatenate([offsets[1:-1], cuts])
     at = cuts[cuts < len(data)]
     first[at] = solid[at]
     at = cuts[cuts > 0] - 1
@@ -93,7 +96,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     if len(starts):
         heads = np.cumsum(lengths) - lengths
         place = np.arange(lengths.sum()) - np.repeat(heads, lengths)
-        sums = np.add.reduceat(_BYTE_CODES[data[solid]] * powers(int(lengths.max()))[place], heads)
+        sums = np.add.reduceat(codes[data[solid]] * powers(int(lengths.max()))[place], heads)
         hashes = mix(sums + lengths.astype(np.uint64))
     else:
         hashes = np.zeros(0, np.uint64)

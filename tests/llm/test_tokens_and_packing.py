@@ -80,6 +80,23 @@ def test_local_search_empties_bins():
     assert len(np.unique(better)) < len(np.unique(first))
 
 
+def test_packing_over_several_groups(spark, monkeypatch):
+    monkeypatch.setattr("fieldops.llm.packing.GROUP_PIECES", 40)
+    texts = [" ".join(["word"] * n) for n in np.random.default_rng(8).integers(0, 60, 150).tolist()]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:30] + [(None, "no id"), (None, None)], "doc_id long, text string").selectExpr(
+        "*", "1 AS piece", "2 AS loose")
+    got = packing.pack_sequences(docs, PATH, capacity=64).collect()
+    sequences = defaultdict(list)
+    for r in got:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for placed in sequences.values():
+        ends = np.cumsum([length for _, length in sorted(placed)])
+        assert [offset for offset, _ in sorted(placed)] == [0, *ends[:-1]] and ends[-1] <= 64
+    total = sum(len(t.split()) + 1 for t in texts + texts[:30]) + 4
+    assert len(got) == 182 and sum(r.length for r in got) == total and len(sequences) <= 1.05 * total / 64 + 1
+
+
 def test_empty_table(spark, scratch):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_sequences(none, PATH).count() == 0
