@@ -29,6 +29,8 @@ from fieldops.llm.words import find_words, text_slices
 from fieldops.session import new_work_dir
 
 CHUNK_TOKENS = 1_000_000
+# Chunks for each part of the vocabulary, so that parts stay of one size as the corpus grows.
+CHUNKS_PER_PART = 4
 SWEEPS = 4
 AVERAGED = 2
 STRENGTH = 1.0
@@ -36,6 +38,10 @@ STRENGTH = 1.0
 # Ends every text, and so is also what comes before the first word of one.
 END = np.uint64(0x5DEECE66D1234567)
 
+# A restaurant's name is the first 40 bits of its word's hash.  Among a million
+# words two may share one by chance.
+NAME_SHIFT = np.uint64(24)
+
 _CHUNKS = "chunk long, doc_ids array<long>, held_out array<boolean>, lengths binary, words binary, tokens binary"
 _PAIRS = "chunk long, part int, words binary, names binary, pairs binary, counts binary"
 _TALLIES = "part int, measures array<double>, sent array<struct<home: int, names: binary, sums: binary>>"
@@ -60,14 +66,23 @@ def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, n).T).view(f"u{width}")[:, 0].astype(kind)
 
 
+def pack_names(names: np.ndarray) -> bytes:
+    """Names of restaurants in rising order, kept as steps without the bits that all lack."""
+    return pack(np.diff(names >> NAME_SHIFT, prepend=np.uint64(0)))
+
+
+def unpack_names(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64)) << NAME_SHIFT
+
+
 def pack_pairs(words: np.ndarray, names: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
     """Pairs are ``word * len(names) + name`` in rising order, kept as steps."""
-    return {"words": pack(words), "names": pack(names), "pairs": pack(np.diff(pairs, prepend=0)), "counts": pack(counts)}
+    return {"words": pack(words), "names": pack_names(names), "pairs": pack(np.diff(pairs, prepend=0)), "counts": pack(counts)}
 
 
 def unpack_pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words, names, and the places in them of each pair's word and the word before."""
-    words, names = unpack(row["words"], np.uint64), unpack(row["names"], np.uint64)
+    words, names = unpack(row["words"], np.uint64), unpack_names(row["names"])
     return words, names, *np.divmod(np.cumsum(unpack(row["pairs"])), max(len(names), 1))
 
 
@@ -249,7 +264,7 @@ def _tally(part: Part, parts: int, measures: list, *sums: np.ndarray) -> dict:
     """A part's own measures, and its sums by restaurant for their homes."""
     sums = np.stack(sums).astype(np.int64)
     return {"part": part.seed, "measures": [float(x) for x in measures],
-            "sent": [{"home": h, "names": pack(part.names[lo:hi]), "sums": pack(sums[:, lo:hi].ravel())}
+            "sent": [{"home": h, "names": pack_names(part.names[lo:hi]), "sums": pack(sums[:, lo:hi].ravel())}
                      for h, lo, hi in runs(home_of(part.names, parts))]}
 
 
@@ -295,7 +310,7 @@ def _added(turn: int) -> Callable[[pa.Table], pa.Table]:
     """Add up what all parts hold of each restaurant and answer every part in its order."""
     def add(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        names = [unpack(r["names"], np.uint64) for r in rows]
+        names = [unpack_names(r["names"]) for r in rows]
         found, place = np.unique(np.concatenate(names), return_inverse=True)
         sums = np.concatenate([unpack(r["sums"]).reshape(-1, len(n)) for r, n in zip(rows, names, strict=True)], 1)
         whole = np.stack([np.bincount(place, s, len(found)) for s in sums]).astype(np.int64)
@@ -318,6 +333,12 @@ def _stored(table: DataFrame, path: str, schema: str) -> DataFrame:
     return table.sparkSession.read.schema(schema).parquet(path)
 
 
+def _drop(spark: SparkSession, path: str) -> None:
+    """Delete a folder of this run that nothing reads any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def learn(restaurants: DataFrame, work: str, parts: int, sweeps: int = SWEEPS) -> tuple[list[Root], DataFrame, int]:
     """The unigram restaurant before each Gibbs sweep and after the last, the other
     restaurants' totals by part, and the number of tokens learnt from.  The discounts
@@ -329,6 +350,7 @@ def learn(restaurants: DataFrame, work: str, parts: int, sweeps: int = SWEEPS) -
         _stored(written.select("part", F.explode("sent").alias("s")).select("part", "s.*").groupBy("home")
                 .applyInArrow(_added(turn), _TOTALS), f"{work}/totals/{turn}", _TOTALS)
         row, = written.agg(*[F.sum(F.col("measures")[i]).alias(f"m{i}") for i in range(measures)]).collect()
+        _drop(spark, f"{work}/tallies-{turn}")
         return [x or 0.0 for x in row]
 
     def totals() -> DataFrame:
@@ -418,10 +440,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "language-model")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.col(text_col).alias("text"))
     chunks = _stored(texts.mapInArrow(_chunk, _CHUNKS), f"{work}/chunks", _CHUNKS)
+    parts = max(1, -(-chunks.count() // CHUNKS_PER_PART))
     messages = chunks.mapInArrow(_messages(parts), _PAIRS)
     restaurants = _stored(messages.groupBy("part").applyInArrow(_merged, _PAIRS), f"{work}/restaurants", _PAIRS)
     roots, totals, total = learn(restaurants, work, parts)
