@@ -30,7 +30,7 @@ from fieldops.session import new_work_dir
 
 CHUNK_TOKENS = 1_000_000
 # Chunks for each part of the vocabulary, so that parts stay of one size as the corpus grows.
-CHUNKS_PER_PART = 4
+CHUNKS_PER_PART = 3
 SWEEPS = 4
 AVERAGED = 2
 STRENGTH = 1.0
@@ -403,7 +403,7 @@ def _answered(roots: list[Root]) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 continue
             words, names, word, before = unpack_pairs(r)
             scores, counts = answers(part, words, word, np.searchsorted(part.names, names)[before], states[-AVERAGED:])
-            for name, value in (("chunk", r["chunk"]), ("part", r["part"]), ("scores", scores.astype(np.float32).tobytes()), ("known", pack(counts))):
+            for name, value in (("chunk", r["chunk"]), ("part", r["part"]), ("scores", pack(scores.astype(np.float32).view(np.uint32))), ("known", pack(counts))):
                 rows[name].append(value)
         return pa.table(rows, pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("scores", pa.binary()), ("known", pa.binary())]))
 
@@ -414,7 +414,7 @@ def _scored(total: int, vocabulary: int) -> Callable[[pa.Table, pa.Table], pa.Ta
     def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         row = chunk.to_pylist()[0]
         replies = replies.sort_by("part").to_pylist()
-        scores = np.concatenate([np.frombuffer(r["scores"], np.float32) for r in replies]).astype(float)
+        scores = np.concatenate([unpack(r["scores"], np.uint32).view(np.float32) for r in replies]).astype(float)
         counts = np.concatenate([unpack(r["known"]) for r in replies])
         _, word, _, pair = _token_pairs(row)
         count, lengths = counts[word], unpack(row["lengths"])
