@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 MARKER_OPS = ("commit", "rollback")
 
+# Consecutive rows of a transaction that stay in one task.
+SLICE_ROWS = 10_000
+
 COMMITTED_CHANGE_COLUMNS = ("tenant_id", "txn_id", "seq", "model", "record_id", "op",
                             "changed_fields", "actor_uid", "write_ts")
 
@@ -31,12 +34,16 @@ def committed_transactions(changes: DataFrame) -> DataFrame:
 def committed_changes(changes: DataFrame) -> DataFrame:
     """Change rows of committed transactions, one per (tenant_id, txn_id, seq).
 
-    The rows are hash-partitioned once on (tenant_id, txn_id).  That single
-    shuffle serves the removal of repeated rows and every later per-transaction
-    step (dirty-id sets, batches), which need no further exchange.  Marker
-    rows are not returned.
+    Rows are dealt out by transaction and by slice of ``SLICE_ROWS`` consecutive
+    numbers.  One shuffle by that key serves the check of the markers and the
+    removal of repeated rows, and a bulk transaction spreads over many tasks.
+    Marker rows are not returned.
     """
-    data = changes.where(~F.col("op").isin(*MARKER_OPS))
-    return (data.join(committed_transactions(changes), ["tenant_id", "txn_id"], "left_semi")
-            .repartition("tenant_id", "txn_id")
-            .dropDuplicates(["tenant_id", "txn_id", "seq"]))
+    is_marker, piece = F.col("op").isin(*MARKER_OPS), F.floor(F.col("seq") / SLICE_ROWS)
+    slices = (changes.groupBy("tenant_id", "txn_id")
+              .agg(F.coalesce(F.bool_or(F.col("op") == "commit") & ~F.bool_or(F.col("op") == "rollback"), F.lit(False)).alias("_committed"),
+                   F.collect_set(F.when(~is_marker, piece)).alias("_slices"))
+              .where("_committed").select("tenant_id", "txn_id", F.explode("_slices").alias("_slice")))
+    return (changes.where(~is_marker).withColumn("_slice", piece)
+            .join(slices, ["tenant_id", "txn_id", "_slice"], "left_semi")
+            .dropDuplicates(["tenant_id", "txn_id", "_slice", "seq"]).drop("_slice"))

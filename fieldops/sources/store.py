@@ -27,7 +27,7 @@ from fieldops.session import work_root
 # Version of the folder layout of job tables and stream state under the work
 # root; raise it when a table or state layout changes, so new code never
 # resumes from folders written in an older layout.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
 _SNAPSHOT = "v="
 _INCREMENT = "part="
