@@ -1,22 +1,15 @@
 """Where is a customer really?  The geometric median of the reps' check-ins.
 
-The point minimising the sum of great-circle distances to a customer's
-check-in points is found with Weiszfeld's iteration carried out on the sphere:
-each step works in the azimuthal-equidistant plane centred on the current
-estimate (where distances and bearings to every point are exact), takes the
-usual inverse-distance weighted mean there and maps it back.  At the fixed
-point the unit vectors towards the points cancel, which is the optimality
-condition of the spherical problem.
-
-Customers with at most ``max_group`` points (all but a hot few) are solved
-one group per task with vectorised numpy in ``applyInPandas``: the group is
-bounded, and thousands of steps cost milliseconds.  Larger customers, such as
-a hypermarket drawing a tenth of all visits, never gather in one task: each
-step there is one distributed aggregate over the points joined to the current
-estimates, summed partition by partition.  Those estimates (one row per hot
-customer) are checkpointed every step so lineage stays short, and the loop
-stops when no estimate moves more than ``tolerance_m``; only that one number
-reaches the driver.
+The sum of great-circle distances to a customer's check-in points is convex:
+at any place the points' pull shows in which half of the map its minimum lies.
+So an ellipse that holds the minimum is cut in half again and again until it is
+smaller than the tolerance, however the points lie.
+
+Many customers are solved at once in numpy, from up to ``TASK_POINTS`` of their
+points.  Those with more points, such as a hypermarket that draws a tenth of all
+visits, are then brought to the median of all of them by Newton steps.  Each of
+these is one distributed sum over their points, kept in the shared checkpoint
+folder, and few are needed, as the start is already within a metre or so.
 """
 
 from __future__ import annotations
@@ -25,31 +18,18 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.functions.geo import EARTH_RADIUS_M, haversine_m, is_set
 
 KEY = ["tenant_id", "partner_id"]
 MIN_POINTS = 3
-MAX_GROUP = 200_000
-POINTS_PER_TASK = 200_000
+TASK_POINTS = 200_000
 _MEDIAN_SCHEMA = "tenant_id string, partner_id bigint, n_points bigint, est_latitude double, est_longitude double"
 
-
-def _bearing(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dl = F.radians(lon2 - lon1)
-    return F.atan2(F.sin(dl) * F.cos(p2), F.cos(p1) * F.sin(p2) - F.sin(p1) * F.cos(p2) * F.cos(dl))
-
-
-def _destination(lat: Column, lon: Column, bearing: Column, dist_m: Column) -> tuple[Column, Column]:
-    p1, l1 = F.radians(lat), F.radians(lon)
-    a = dist_m / EARTH_RADIUS_M
-    p2 = F.asin(F.sin(p1) * F.cos(a) + F.cos(p1) * F.sin(a) * F.cos(bearing))
-    l2 = l1 + F.atan2(F.sin(bearing) * F.sin(a) * F.cos(p1), F.cos(a) - F.sin(p1) * F.sin(p2))
-    lon2 = F.degrees(l2)
-    return F.degrees(p2), ((lon2 + 540) % 360) - 180
+# Points closer than this to an estimate, in radians (under a millimetre), count as being there.
+_HERE = 1e-10
 
 
 def checkin_points(current: DataFrame) -> DataFrame:
@@ -60,172 +40,138 @@ def checkin_points(current: DataFrame) -> DataFrame:
                     F.col("check_in_longitude").alias("lon")))
 
 
-def _step(points: DataFrame, est: DataFrame, min_dist_m: float) -> DataFrame:
-    j = points.join(est, KEY)
-    d = haversine_m(F.col("_lat0"), F.col("_lon0"), F.col("lat"), F.col("lon"))
-    theta = _bearing(F.col("_lat0"), F.col("_lon0"), F.col("lat"), F.col("lon"))
-    far = d > min_dist_m
-    agg = (j.withColumn("_d", d).withColumn("_t", theta)
-           .groupBy(*KEY, "_lat0", "_lon0", "n_points")
-           .agg(F.sum(F.when(far, F.sin("_t"))).alias("_sx"),
-                F.sum(F.when(far, F.cos("_t"))).alias("_sy"),
-                F.sum(F.when(far, 1 / F.col("_d"))).alias("_sw"),
-                F.count_if(~far).alias("_here")))
-    # Points right at the estimate hold it back, each as much as one other point can pull.
-    pull = F.sqrt(F.col("_sx") ** 2 + F.col("_sy") ** 2)
-    free = F.when(pull > F.col("_here"), 1 - F.col("_here") / pull).otherwise(0.0)
-    x = F.coalesce(free * F.col("_sx") / F.col("_sw"), F.lit(0.0))
-    y = F.coalesce(free * F.col("_sy") / F.col("_sw"), F.lit(0.0))
-    r = F.sqrt(x * x + y * y)
-    lat1, lon1 = _destination(F.col("_lat0"), F.col("_lon0"), F.atan2(x, y), r)
-    return agg.select(*KEY, "n_points", lat1.alias("_lat0"), lon1.alias("_lon0"), r.alias("_moved"))
-
-
-def _np_median(lat: np.ndarray, lon: np.ndarray, tolerance_m: float, max_steps: int) -> tuple[float, float]:
-    """Spherical Weiszfeld on one customer's points (degrees in, degrees out)."""
-    p2, l2 = np.radians(lat), np.radians(lon)
-    c_lat, c_lon = float(np.median(lat)), float(np.median(lon))
-    for _ in range(max_steps):
-        p1, l1 = math.radians(c_lat), math.radians(c_lon)
-        dl = l2 - l1
-        a = np.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * np.cos(p2) * np.sin(dl / 2) ** 2
-        d = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
-        t = np.arctan2(np.sin(dl) * np.cos(p2), math.cos(p1) * np.sin(p2) - math.sin(p1) * np.cos(p2) * np.cos(dl))
-        far = d > 1e-7
-        if not far.any():
-            break
-        w = 1.0 / d[far]
-        x, y = np.sin(t[far]).sum() / w.sum(), np.cos(t[far]).sum() / w.sum()
-        r = math.hypot(x, y)
-        b, ang = math.atan2(x, y), r / EARTH_RADIUS_M
-        q = math.asin(math.sin(p1) * math.cos(ang) + math.cos(p1) * math.sin(ang) * math.cos(b))
-        lq = l1 + math.atan2(math.sin(b) * math.sin(ang) * math.cos(p1), math.cos(ang) - math.sin(p1) * math.sin(q))
-        c_lat, c_lon = math.degrees(q), (math.degrees(lq) + 540) % 360 - 180
-        if r <= tolerance_m:
-            break
-    return c_lat, c_lon
-
-
-def _np_medians(lat: np.ndarray, lon: np.ndarray, group: np.ndarray, n_groups: int,
-                tolerance_m: float, max_steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spherical Weiszfeld for many customers at once (``group`` maps points to
-    customers); every step is a handful of vector operations over all points,
-    with per-customer sums by ``bincount``.  Converged customers stop moving;
-    the last array marks those that have not converged."""
-    p2, l2 = np.radians(lat), np.radians(lon)
-    order = np.argsort(group, kind="stable")
-    starts = np.searchsorted(group[order], np.arange(n_groups))
-    c_lat = np.array([np.median(lat[order][a:b]) for a, b in zip(starts, list(starts[1:]) + [len(lat)])])
-    c_lon = np.array([np.median(lon[order][a:b]) for a, b in zip(starts, list(starts[1:]) + [len(lat)])])
-    p1, l1 = np.radians(c_lat), np.radians(c_lon)
-    active = np.ones(n_groups, dtype=bool)
-    for _ in range(max_steps):
-        sel = active[group]
-        g, pp2, ll2 = group[sel], p2[sel], l2[sel]
-        pp1, ll1 = p1[g], l1[g]
-        dl = ll2 - ll1
-        a = np.sin((pp2 - pp1) / 2) ** 2 + np.cos(pp1) * np.cos(pp2) * np.sin(dl / 2) ** 2
-        d = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
-        t = np.arctan2(np.sin(dl) * np.cos(pp2), np.cos(pp1) * np.sin(pp2) - np.sin(pp1) * np.cos(pp2) * np.cos(dl))
-        far = d > 1e-7
-        w = np.where(far, 1.0 / np.where(far, d, 1.0), 0.0)
-        sw = np.bincount(g, weights=w, minlength=n_groups)
-        sx = np.bincount(g, weights=np.where(far, np.sin(t), 0.0), minlength=n_groups)
-        sy = np.bincount(g, weights=np.where(far, np.cos(t), 0.0), minlength=n_groups)
-        # Points right at the estimate hold it back, each as much as one other point can pull.
-        here, pull = np.bincount(g, weights=~far, minlength=n_groups), np.hypot(sx, sy)
-        ok = pull > here
-        free = np.where(ok, 1 - here / np.where(ok, pull, 1.0), 0.0) / np.where(ok, sw, 1.0)
-        x, y = free * sx, free * sy
-        r = np.hypot(x, y)
-        b, ang = np.arctan2(x, y), r / EARTH_RADIUS_M
-        q = np.arcsin(np.sin(p1) * np.cos(ang) + np.cos(p1) * np.sin(ang) * np.cos(b))
-        lq = l1 + np.arctan2(np.sin(b) * np.sin(ang) * np.cos(p1), np.cos(ang) - np.sin(p1) * np.sin(q))
-        p1 = np.where(active, q, p1)
-        l1 = np.where(active, lq, l1)
-        active &= r > tolerance_m
-        if not active.any():
-            break
-    return np.degrees(p1), (np.degrees(l1) + 540) % 360 - 180, active
-
-
-def _not_converged(customers: list[tuple], max_steps: int) -> RuntimeError:
-    names = ", ".join(f"{tenant}/{partner}" for tenant, partner in customers)
-    return RuntimeError(f"location estimate not converged after {max_steps} steps for customers (tenant/partner): {names}")
-
-
-def _solve_groups(tolerance_m: float, max_steps: int):
+def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    p, q = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(p) * np.cos(q), np.cos(p) * np.sin(q), np.sin(p)], 1)
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-300)
+
+
+def spherical_medians(lat: np.ndarray, lon: np.ndarray, group: np.ndarray, n_groups: int,
+                      tolerance_m: float) -> tuple[np.ndarray, np.ndarray]:
+    """Geometric median of each group of points; ``group`` maps points to groups.
+
+    Ellipses lie in the plane that touches the globe at the group's centre.
+    Seen from the globe's centre, great circles are straight lines there, so a
+    straight cut is exact.
+    """
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(own, v, n_groups) for v in values.T], 1)
+
+    points, own = _unit_vectors(lat, lon), group
+    centre = _unit(total(points))
+    east = _unit(np.stack([-centre[:, 1], centre[:, 0], np.full(n_groups, 1e-12)], 1))
+    east = _unit(east - (east * centre).sum(1, keepdims=True) * centre)
+    north = np.cross(centre, east)
+    reach = np.zeros(n_groups)
+    np.maximum.at(reach, own, np.linalg.norm(points - centre[own], axis=1))
+    reach = np.tan(np.minimum(2 * np.arcsin(np.minimum(reach / 2, 1)), 1.4)) + _HERE
+    place = np.zeros((n_groups, 2))
+    ellipse = reach[:, None, None] ** 2 * np.eye(2)
+    moving = np.ones(n_groups, bool)
+    while moving.any():
+        keep = moving[own]
+        points, own = points[keep], own[keep]
+        here = _unit(centre + place[:, :1] * east + place[:, 1:] * north)
+        away = points - (points * here[own]).sum(1, keepdims=True) * here[own]
+        distance = np.linalg.norm(away, axis=1)
+        far = distance > _HERE
+        pull = total(away * (far / np.where(far, distance, 1))[:, None])
+        held, strength = np.bincount(own, ~far, n_groups), np.linalg.norm(pull, axis=1)
+        # Nothing pulls harder than the points that are here already hold.
+        moving &= strength > np.maximum(held, 1e-9)
+        side = np.stack([(pull * east).sum(1), (pull * north).sum(1)], 1)
+        half = np.einsum("gij,gj->gi", ellipse, side)
+        half /= np.sqrt(np.maximum((half * side).sum(1, keepdims=True), 1e-300))
+        place += np.where(moving[:, None], half / 3, 0)
+        ellipse = np.where(moving[:, None, None], 4 / 3 * (ellipse - 2 / 3 * half[:, :, None] * half[:, None, :]), ellipse)
+        # Rounding must not skew the ellipse, as each step would widen the skew.
+        ellipse = (ellipse + ellipse.transpose(0, 2, 1)) / 2
+        moving &= np.sqrt(np.maximum(np.trace(ellipse, axis1=1, axis2=2), 0)) * EARTH_RADIUS_M > tolerance_m
+    here = _unit(centre + place[:, :1] * east + place[:, 1:] * north)
+    return np.degrees(np.arcsin(np.clip(here[:, 2], -1, 1))), np.degrees(np.arctan2(here[:, 1], here[:, 0]))
+
+
+def _solve(tolerance_m: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = pdf[["tenant_id", "partner_id"]].drop_duplicates().reset_index(drop=True)
-        index = pd.MultiIndex.from_frame(keys)
-        group = index.get_indexer(pd.MultiIndex.from_frame(pdf[["tenant_id", "partner_id"]]))
-        lat, lon, moving = _np_medians(pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float), group,
-                                       len(keys), tolerance_m, max_steps)
-        if moving.any():
-            raise _not_converged(list(keys[moving].itertuples(index=False, name=None)), max_steps)
-        return pd.DataFrame({"tenant_id": keys["tenant_id"], "partner_id": keys["partner_id"].astype("int64"),
-                             "n_points": np.bincount(group, minlength=len(keys)).astype("int64"),
-                             "est_latitude": lat, "est_longitude": lon})
+        pdf = pdf.sort_values([*KEY, "lat", "lon"])
+        groups = pdf.groupby(KEY, sort=True)
+        keys = groups["n_points"].first().reset_index()
+        lat, lon = spherical_medians(pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float), groups.ngroup().to_numpy(),
+                                     len(keys), tolerance_m)
+        return keys.assign(est_latitude=lat, est_longitude=lon)
     return solve
 
 
-def geometric_medians(points: DataFrame, tolerance_m: float = 0.001, max_steps: int = 10_000,
-                      min_points: int = MIN_POINTS, max_group: int = MAX_GROUP,
-                      points_per_task: int = POINTS_PER_TASK) -> DataFrame:
+def geometric_medians(points: DataFrame, tolerance_m: float = 0.01, min_points: int = MIN_POINTS,
+                      task_points: int = TASK_POINTS) -> DataFrame:
     """(tenant_id, partner_id, n_points, est_latitude, est_longitude) per
     customer with at least ``min_points`` points.
 
-    Customers up to ``max_group`` points are solved in pandas, many customers
-    per call: they are grouped by a hash bucket of the customer, with enough
-    buckets that each holds about ``points_per_task`` points (and at least two
-    per core), so a call gets
-    whole customers in one Arrow batch of bounded size.  Only the per-customer
-    counts are summed on the driver to size the buckets.
-
-    Raises an error that names the customers whose estimate still moves by more
-    than ``tolerance_m`` after ``max_steps``.
+    The points are stored once.  Customers are dealt out by hash to so many
+    tasks that each holds about ``task_points`` points.
     """
-    sizes = points.groupBy(*KEY).agg(F.count("*").alias("_n")).where(F.col("_n") >= min_points)
-    totals = sizes.agg(F.sum(F.when(F.col("_n") <= max_group, F.col("_n"))).alias("small"),
-                       F.count_if(F.col("_n") > max_group).alias("large")).collect()[0]
-    slots = 2 * points.sparkSession.sparkContext.defaultParallelism
-    buckets = max(slots, math.ceil((totals["small"] or 0) / points_per_task))
-    sized = points.join(sizes, KEY)
-    small = (sized.where(F.col("_n") <= max_group).drop("_n")
-             .withColumn("_bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets)))
-             .groupBy("_bucket").applyInPandas(_solve_groups(tolerance_m, max_steps), _MEDIAN_SCHEMA))
-    if not totals["large"]:
-        return small
-    large_keys = sizes.where(F.col("_n") > max_group)
-    large = _distributed_medians(points.join(large_keys.select(*KEY), KEY, "left_semi"),
-                                 tolerance_m, max_steps)
-    return small.unionByName(large)
-
-
-def _distributed_medians(points: DataFrame, tolerance_m: float, max_steps: int) -> DataFrame:
-    start = (points.groupBy(*KEY)
-             .agg(F.count("*").alias("n_points"),
-                  F.percentile_approx("lat", 0.5, 10000).alias("_lat0"),
-                  F.percentile_approx("lon", 0.5, 10000).alias("_lon0"))
-             )
-    pts = points
-    est = start.checkpoint()
-    for _ in range(max_steps):
-        nxt = _step(pts, est, 1e-7).checkpoint()
-        moved = nxt.agg(F.max("_moved")).collect()[0][0]
-        est = nxt.drop("_moved")
-        if moved is None or moved <= tolerance_m:
-            break
-    else:
-        raise _not_converged([tuple(r) for r in nxt.where(F.col("_moved") > tolerance_m).select(*KEY).collect()], max_steps)
-    return est.select(*KEY, "n_points", F.col("_lat0").alias("est_latitude"),
-                      F.col("_lon0").alias("est_longitude"))
-
-
-def customer_location_estimate(current: DataFrame, partners: DataFrame, tolerance_m: float = 0.001,
-                               max_group: int = MAX_GROUP) -> DataFrame:
+    points = points.checkpoint()
+    sizes = points.groupBy(*KEY).agg(F.count("*").alias("n_points")).where(F.col("n_points") >= min_points).checkpoint()
+    taken = F.least("n_points", F.lit(task_points))
+    total, largest = sizes.agg(F.sum(taken), F.max("n_points")).first()
+    tasks = max(2 * points.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / task_points))
+    # Of more points than a task takes, an even share by hash gives the start.
+    share = F.pmod(F.xxhash64("lat", "lon"), F.lit(1 << 30)) < F.lit(float(1 << 30)) * task_points / F.col("n_points")
+    start = (points.join(sizes, KEY).where((F.col("n_points") <= task_points) | share)
+             .withColumn("_task", F.pmod(F.xxhash64(*KEY), F.lit(tasks)))
+             .groupBy("_task").applyInPandas(_solve(tolerance_m), _MEDIAN_SCHEMA))
+    if (largest or 0) <= task_points:
+        return start
+    start = start.checkpoint()
+    large = sizes.where(F.col("n_points") > task_points).select(*KEY)
+    more = _over_all_points(points.join(large, KEY, "left_semi"), start.where(F.col("n_points") > task_points), tolerance_m)
+    return start.where(F.col("n_points") <= task_points).unionByName(more)
+
+
+# Length of the first Newton step at most; each further one is at most half as long.
+_FIRST_STEP_M = 1000.0
+
+
+def _over_all_points(points: DataFrame, start: DataFrame, tolerance_m: float) -> DataFrame:
+    """Newton steps on the sum of distances to all points, in metres east and north."""
+    estimate, limit = start, _FIRST_STEP_M
+    while limit > tolerance_m:
+        scale = F.cos(F.radians("est_latitude"))
+        distance = haversine_m(F.col("est_latitude"), F.col("est_longitude"), F.col("lat"), F.col("lon"))
+        p1, p2, dl = F.radians("est_latitude"), F.radians("lat"), F.radians(F.col("lon") - F.col("est_longitude"))
+        x, y = F.sin(dl) * F.cos(p2), F.cos(p1) * F.sin(p2) - F.sin(p1) * F.cos(p2) * F.cos(dl)
+        near = points.join(estimate, KEY).select(*estimate.columns, distance.alias("d"), F.atan2(x, y).alias("t"))
+        far = F.col("d") > _HERE * EARTH_RADIUS_M
+
+        def total(value):
+            return F.coalesce(F.sum(F.when(far, value)), F.lit(0.0))
+
+        sums = near.groupBy(*estimate.columns).agg(
+            total(F.sin("t")).alias("gx"), total(F.cos("t")).alias("gy"), F.count_if(~far).alias("held"),
+            total(F.cos("t") ** 2 / F.col("d")).alias("xx"), total(F.sin("t") ** 2 / F.col("d")).alias("yy"),
+            total(-F.sin("t") * F.cos("t") / F.col("d")).alias("xy"))
+        pull = F.sqrt(F.col("gx") ** 2 + F.col("gy") ** 2)
+        free = F.when(pull > F.col("held"), 1 - F.col("held") / pull).otherwise(0.0)
+        det = F.greatest(F.expr("xx * yy - xy * xy"), F.lit(1e-300))
+        dx, dy = free * F.expr("yy * gx - xy * gy") / det, free * F.expr("xx * gy - xy * gx") / det
+        length = F.sqrt(dx ** 2 + dy ** 2)
+        cut = F.least(F.lit(1.0), F.lit(limit) / F.greatest(length, F.lit(1e-300)))
+        degrees = 180 / math.pi / EARTH_RADIUS_M
+        stepped = sums.select(
+            *KEY, "n_points", (F.col("est_latitude") + dy * cut * degrees).alias("est_latitude"),
+            ((F.col("est_longitude") + dx * cut * degrees / scale + 540) % 360 - 180).alias("est_longitude"),
+            F.least(length, F.lit(limit)).alias("_moved")).checkpoint()
+        limit = min(stepped.agg(F.max("_moved")).first()[0], limit / 2)
+        estimate = stepped.drop("_moved")
+    return estimate
+
+
+def customer_location_estimate(current: DataFrame, partners: DataFrame, tolerance_m: float = 0.01) -> DataFrame:
     """Estimated location per customer and its shift from the stored one."""
-    est = geometric_medians(checkin_points(current), tolerance_m, max_group=max_group)
+    est = geometric_medians(checkin_points(current), tolerance_m)
     stored = partners.select("tenant_id", F.col("id").alias("partner_id"),
                              "partner_latitude", "partner_longitude")
     ok = is_set(F.col("partner_latitude")) & is_set(F.col("partner_longitude"))
@@ -237,7 +183,6 @@ def customer_location_estimate(current: DataFrame, partners: DataFrame, toleranc
 
 
 
-
 def stale_customer_locations(estimates: DataFrame, scored: DataFrame, threshold_m: float = 200.0) -> DataFrame:
     """Customers whose stored location is more than ``threshold_m`` from the
     check-in estimate, with how many of their current visits would change

@@ -12,7 +12,7 @@ from fieldops.session import work_root
 from fieldops.sources.tables import Tables
 
 
-def customer_location_estimate(spark: SparkSession, base_dir: str, tolerance_m: float = 0.001) -> DataFrame:
+def customer_location_estimate(spark: SparkSession, base_dir: str, tolerance_m: float = 0.01) -> DataFrame:
     """Each customer's location estimated from check-ins and its shift from the stored one."""
     work_root(spark)
     t = Tables(spark, base_dir)

@@ -62,6 +62,15 @@ def punch_site_discovery(spark: SparkSession, base_dir: str, cell_deg: float = 0
     return A.punch_site_discovery(t.punches, t.sites, cell_deg, min_punches, min_employees)
 
 
+def stop_location_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map links for the check-in and check-out points of the stops recorded during shifts, even without a fix."""
+    stops = Tables(spark, base_dir).shift_visits.dropDuplicates(["tenant_id", "id"])
+    return stops.select(
+        "tenant_id", "id",
+        V.map_link(F.col("check_in_latitude"), F.col("check_in_longitude")).alias("check_in_map"),
+        V.map_link(F.col("check_out_latitude"), F.col("check_out_longitude")).alias("check_out_map"))
+
+
 def shift_location_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Map links for each shift's check-in and check-out points, even without a fix."""
     shifts = A.pair_punches(Tables(spark, base_dir).punches)

@@ -95,6 +95,13 @@ SELECT tenant_id, employee_id, in_punch_id,
     || {_decimal_text('check_out_longitude')} AS check_out_map
 FROM shifts"""
 
+STOP_LOCATION_LINKS = f"""SELECT DISTINCT tenant_id, id,
+  'http://maps.google.com/maps?q=' || {_decimal_text('check_in_latitude')} || ','
+    || {_decimal_text('check_in_longitude')} AS check_in_map,
+  'http://maps.google.com/maps?q=' || {_decimal_text('check_out_latitude')} || ','
+    || {_decimal_text('check_out_longitude')} AS check_out_map
+FROM shift_visits"""
+
 _NEAREST = """
   (SELECT arg_min(s.id, (d, s.id)) FROM (
      SELECT s.id, 2 * 6371000.0 * asin(sqrt(least(1.0,

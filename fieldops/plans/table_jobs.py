@@ -21,7 +21,8 @@ from fieldops.operators import catalog as C
 from fieldops.operators import notifications as N
 from fieldops.operators import tickets as K
 from fieldops.operators import visits as V
-from fieldops.operators.delivery import DELIVERY_LOG_SCHEMA, HttpTransport, deliver
+from fieldops.operators.delivery import (ADDRESSED_SCHEMA, DELIVERY_LOG_SCHEMA, INTERRUPTED, HttpTransport, addressed,
+                                         deliver)
 from fieldops.plans import defaults as D
 from fieldops.plans.notifications import _hr_envelopes, _payment_envelopes
 from fieldops.sources import store
@@ -48,6 +49,10 @@ def _state_columns() -> list[str]:
 
 IDS_PER_BLOCK = 1_000_000
 
+# Which blocks hold visits to a customer, so that a moved one doesn't need the whole table.
+_CUSTOMER_BLOCKS = "customer-blocks"
+_CUSTOMER_BLOCK_SCHEMA = "tenant_id string, partner_id bigint, block_name string"
+
 
 def _visit_block(ids_per_block: int):
     return F.concat_ws("-", F.col("tenant_id"), (F.col("id") / ids_per_block).cast("bigint").cast("string"))
@@ -91,6 +96,9 @@ def ingest_visits(raw_visits: DataFrame, partners: DataFrame, out_dir: str, as_o
                 .select(*_state_columns(), "_block"))
     current = (merged.where(~F.col("_incoming")).select(*_state_columns(), "_block")
                .unionByName(rescored).checkpoint())
+    # Written first: an entry for a block that a stopped run never wrote does no harm.
+    store.append_new(current.where("partner_id is not null").select("tenant_id", "partner_id", F.col("_block").alias("block_name")).distinct(),
+                     f"{out_dir}/{_CUSTOMER_BLOCKS}", ["tenant_id", "partner_id", "block_name"], _CUSTOMER_BLOCK_SCHEMA)
     store.write_blocks(current.where(F.size("violations") == 0), scored_dir, "_block", touched)
     store.write_blocks(current.where(F.size("violations") > 0), quarantine_dir, "_block", touched)
     return store.read_blocks(spark, scored_dir, VISIT_STATE_SCHEMA).select(*SCORED_VISIT_COLUMNS)
@@ -110,24 +118,24 @@ def visit_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     return ingest_visits(t.visits, t.partners, out_dir, as_of, default_company_id)
 
 
-def rescore_moved_customers(spark: SparkSession, scored_dir: str, partners: DataFrame,
-                            since: dt.datetime, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
-    """Rescore stored visits whose customer moved since ``since`` and write
-    the blocks holding them as a new version; other rows and blocks are left
-    untouched."""
+def rescore_moved_customers(spark: SparkSession, out_dir: str, partners: DataFrame,
+                            since: dt.datetime, ids_per_block: int = IDS_PER_BLOCK) -> None:
+    """Give stored visits whose customer was written after ``since`` a new
+    verdict, in the scored table and in quarantine.  Only the blocks holding
+    such visits are read and written as a new version."""
     work_root(spark)
-    stored = store.read_blocks(spark, scored_dir, VISIT_STATE_SCHEMA).withColumn(
-        "_block", _visit_block(ids_per_block))
     moved = partners.where(F.col("write_date") > instant(since)).select(
         "tenant_id", F.col("id").alias("partner_id"))
-    affected = stored.join(moved, ["tenant_id", "partner_id"], "left_semi")
-    touched = affected.select("_block").distinct()
-    rest = stored.join(touched, "_block", "left_semi").join(moved, ["tenant_id", "partner_id"], "left_anti")
-    rescored = V.score_visits(affected.drop("has_fix", "distance_m", "within_geofence"),
-                              partners).select(*_state_columns(), "_block")
-    merged = rest.select(*_state_columns(), "_block").unionByName(rescored).checkpoint()
-    store.write_blocks(merged, scored_dir, "_block")
-    return rescored.select("tenant_id", "id", "distance_m", "within_geofence")
+    index = store.read_increments(spark, f"{out_dir}/{_CUSTOMER_BLOCKS}", _CUSTOMER_BLOCK_SCHEMA)
+    touched = [r[0] for r in index.join(moved, ["tenant_id", "partner_id"], "left_semi").select("block_name").distinct().collect()]
+    for table in ("scored", "quarantine"):
+        stored = store.read_blocks(spark, f"{out_dir}/{table}", VISIT_STATE_SCHEMA, touched).withColumn(
+            "_block", _visit_block(ids_per_block))
+        rescored = V.score_visits(stored.join(moved, ["tenant_id", "partner_id"], "left_semi")
+                                  .drop("has_fix", "distance_m", "within_geofence"), partners)
+        merged = (stored.join(moved, ["tenant_id", "partner_id"], "left_anti").select(*_state_columns(), "_block")
+                  .unionByName(rescored.select(*_state_columns(), "_block")))
+        store.write_blocks(merged.checkpoint(), f"{out_dir}/{table}", "_block")
 
 
 def refresh_scored_visits(visits: DataFrame, partners: DataFrame, out_dir: str, since: dt.datetime,
@@ -144,8 +152,7 @@ def refresh_scored_visits(visits: DataFrame, partners: DataFrame, out_dir: str,
     spark = visits.sparkSession
     ingest_visits(visits.where(F.col("write_date") > instant(since)), partners, out_dir, as_of,
                   default_company_id, ids_per_block)
-    for table in ("scored", "quarantine"):
-        rescore_moved_customers(spark, f"{out_dir}/{table}", partners, since, ids_per_block)
+    rescore_moved_customers(spark, out_dir, partners, since, ids_per_block)
     moved = partners.where(F.col("write_date") > instant(since)).select(
         "tenant_id", F.col("id").alias("partner_id"), F.lit(True).alias("_moved"))
     return (store.read_blocks(spark, f"{out_dir}/scored", VISIT_STATE_SCHEMA)
@@ -154,6 +161,21 @@ def refresh_scored_visits(visits: DataFrame, partners: DataFrame, out_dir: str,
                     (F.col("_moved").isNotNull() | (F.col("write_date") > instant(since))).alias("rescored")))
 
 
+def refresh_geofence(visits: DataFrame, partners: DataFrame, out_dir: str, since: dt.datetime,
+                     as_of: dt.datetime = D.AS_OF, default_company_id: int = D.DEFAULT_COMPANY_ID,
+                     ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
+    """Merge new verdicts into the tables of ``ingest_visits`` and return them:
+    those of visits written after ``since`` or whose customer was."""
+    spark = visits.sparkSession
+    scored = refresh_scored_visits(visits, partners, out_dir, since, as_of, default_company_id, ids_per_block)
+    held = read_quarantine(spark, out_dir)
+    moved = partners.where(F.col("write_date") > instant(since)).select("tenant_id", F.col("id").alias("partner_id"))
+    changed = held.where(F.col("write_date") > instant(since)).unionByName(
+        held.where(F.col("write_date") <= instant(since)).join(moved, ["tenant_id", "partner_id"], "left_semi"))
+    columns = ["tenant_id", "id", "distance_m", "within_geofence"]
+    return scored.where("rescored").select(*columns).unionByName(changed.select(*columns))
+
+
 # --- attribution ----------------------------------------------------------
 
 ATTRIBUTED_INVOICE_SCHEMA = ("tenant_id string, invoice_id bigint, order_id bigint, move_type string, "
@@ -303,17 +325,23 @@ def deliver_outbox(spark: SparkSession, base_dir: str, transport=None, out_dir:
                    sent_at: dt.datetime = D.SENT_AT) -> DataFrame:
     """Post every outbox row not yet attempted, once; returns the delivery log.
 
-    Rows already in the log are never posted again, so a rerun retries
-    nothing.  The default transport is plain HTTP.
+    A run first writes down which rows it is about to post.  Rows written down
+    by an earlier run are never posted again; if that run stopped before it
+    logged them, they are logged as interrupted.  The default transport is
+    plain HTTP.
     """
     t = Tables(spark, base_dir)
     out_dir = out_dir or store.default_table_dir(spark, "deliver_outbox", base_dir)
     key = ["tenant_id", "txn_id", "seq", "event"]
-    attempted = store.read_increments(spark, out_dir, DELIVERY_LOG_SCHEMA).select(*key)
-    pending = outbox_rows(spark, base_dir, sent_at).join(attempted, key, "left_anti")
-    store.append_new(deliver(pending, t.tenant_config, transport or HttpTransport()), out_dir, key,
-                     DELIVERY_LOG_SCHEMA)
-    return store.read_increments(spark, out_dir, DELIVERY_LOG_SCHEMA)
+    taken_dir, log_dir = f"{out_dir}/taken", f"{out_dir}/log"
+    left_over = (store.read_increments(spark, taken_dir, ADDRESSED_SCHEMA)
+                 .join(store.read_increments(spark, log_dir, DELIVERY_LOG_SCHEMA).select(*key), key, "left_anti")
+                 .select(*key, "dedupe_key", "url", F.lit(None).cast("int").alias("status"), F.lit(INTERRUPTED).alias("error"),
+                         F.lit(None).cast("timestamp").alias("attempted_at")))
+    store.append_new(left_over, log_dir, key, DELIVERY_LOG_SCHEMA, check_existing=False)
+    taken = store.append_new(addressed(outbox_rows(spark, base_dir, sent_at), t.tenant_config), taken_dir, key, ADDRESSED_SCHEMA)
+    store.append_new(deliver(taken, transport or HttpTransport()), log_dir, key, DELIVERY_LOG_SCHEMA, check_existing=False)
+    return store.read_increments(spark, log_dir, DELIVERY_LOG_SCHEMA)
 
 
 # --- tickets --------------------------------------------------------------

@@ -52,10 +52,10 @@ def _points(spark):
     return spark.createDataFrame(rows, "tenant_id string, partner_id bigint, lat double, lon double"), rows
 
 
-@pytest.mark.parametrize("max_group", [L.MAX_GROUP, 0], ids=["per-group", "distributed"])
-def test_geometric_median_within_a_metre(spark, max_group):
+@pytest.mark.parametrize("task_points", [L.TASK_POINTS, 20], ids=["in-a-task", "over-all-points"])
+def test_geometric_median_within_a_metre(spark, task_points):
     df, rows = _points(spark)
-    got = {(r.tenant_id, r.partner_id): r for r in L.geometric_medians(df, max_group=max_group).collect()}
+    got = {(r.tenant_id, r.partner_id): r for r in L.geometric_medians(df, task_points=task_points).collect()}
     assert set(got) == {("t1", 1), ("t1", 2), ("t2", 3)}
     for key, r in got.items():
         pts = np.array([(a, b) for t, p, a, b in rows if (t, p) == key])
@@ -65,11 +65,29 @@ def test_geometric_median_within_a_metre(spark, max_group):
         assert r.n_points == len(pts)
 
 
-@pytest.mark.parametrize("max_group", [L.MAX_GROUP, 0], ids=["per-group", "distributed"])
-def test_unfinished_median_names_its_customer(spark, max_group):
-    df, _ = _points(spark)
-    with pytest.raises(Exception, match="not converged after 1 steps.*t1/2"):
-        L.geometric_medians(df.where("partner_id = 2"), max_steps=1, max_group=max_group).collect()
+def test_medians_of_small_customers():
+    """Random customers of 3 to 7 points, some of them equal, and four points on which
+    weighted means settle very slowly.  No place a metre away is better by more than the tolerance."""
+    rng = np.random.default_rng(11)
+    customers = [np.array([(40.00002, -3.00043), (40.00076, -3.00097), (39.99878, -2.99942), (39.99891, -2.99953)])]
+    for _ in range(10_000):
+        n = int(rng.integers(3, 8))
+        customers.append(np.array([rng.uniform(-60, 60), rng.uniform(-180, 180)]) + rng.normal(0, 10.0 ** rng.uniform(-5, -1), (n, 2)))
+        customers[-1][0] = customers[-1][rng.integers(0, n)]
+    group = np.repeat(np.arange(len(customers)), [len(c) for c in customers])
+    lat, lon = np.concatenate(customers).T
+    est_lat, est_lon = L.spherical_medians(lat, lon, group, len(customers), 0.001)
+
+    def total(at_lat, at_lon):
+        p1, p2, dl = np.radians(at_lat)[group], np.radians(lat), np.radians(lon - at_lon[group])
+        a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dl / 2) ** 2
+        return np.bincount(group, 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(a)))
+
+    metre = math.degrees(1 / EARTH_RADIUS_M)
+    found = total(est_lat, est_lon)
+    for angle in np.arange(0, 2 * math.pi, math.pi / 8):
+        moved = total(est_lat + metre * math.sin(angle), est_lon + metre * math.cos(angle) / np.cos(np.radians(est_lat)))
+        assert (found <= moved + 7 * 0.001).all()
 
 
 def test_location_estimate_shift_is_null_without_stored_location(spark, sf_tiny):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +149,53 @@ def test_deliver_outbox_posts_once_and_logs_failures(spark, sf_small, scratch):
     assert J.deliver_outbox(spark, sf_small, transport=Stand(), out_dir=out).count() == n
 
 
+def test_stopped_delivery_never_posts_twice(spark, sf_tiny, scratch):
+    """A run dies half-way, its task is tried again, and a later run finds all rows written down."""
+    posted = os.path.join(scratch, "posted")
+    os.makedirs(posted)
+
+    class DiesMidway:
+        def post(self, url, body, headers, timeout):
+            with open(os.path.join(posted, hashlib.sha256((url + body).encode()).hexdigest()), "a") as f:
+                f.write("x")
+            if len(os.listdir(posted)) > 20:
+                os._exit(1)
+            return 200
+
+    class Counts(DiesMidway):
+        def post(self, url, body, headers, timeout):
+            raise AssertionError("nothing is left to post")
+
+    out = os.path.join(scratch, "deliver")
+    with pytest.raises(Exception, match="worker|abort|exit"):
+        J.deliver_outbox(spark, sf_tiny, transport=DiesMidway(), out_dir=out).count()
+    log = J.deliver_outbox(spark, sf_tiny, transport=Counts(), out_dir=out)
+    taken = J.store.read_increments(spark, f"{out}/taken", J.ADDRESSED_SCHEMA)
+    assert log.count() == taken.count() > 20 and log.where(F.col("error") != J.INTERRUPTED).count() == 0
+    # Different transactions can have equal bodies.
+    rows = Counter(hashlib.sha256((r.url + r.body).encode()).hexdigest() for r in taken.collect())
+    assert all(os.path.getsize(os.path.join(posted, f)) <= rows[f] for f in os.listdir(posted))
+
+
+def test_refresh_reads_only_blocks_of_moved_customers(spark, sf_small, scratch, monkeypatch):
+    visits, partners = read_table(spark, sf_small, "visits"), read_table(spark, sf_small, "partners")
+    as_of, since = dt.datetime(2026, 6, 30, 12), dt.datetime(2026, 6, 1)
+    known = F.col("write_date") <= since
+    J.ingest_visits(visits.where(known), partners.where(known), scratch, as_of, 1, ids_per_block=500)
+    got = J.refresh_geofence(visits, partners, scratch, since, as_of, 1, ids_per_block=500)
+    _same(got, V.rescore_changed(visits, partners, since), ["tenant_id", "id"])
+    # A customer with few visits moves.
+    stored = J.store.read_blocks(spark, f"{scratch}/scored", J.VISIT_STATE_SCHEMA).where("partner_id is not null")
+    few = stored.groupBy("tenant_id", "partner_id").agg(F.collect_set(J._visit_block(500)).alias("blocks")).orderBy(F.size("blocks")).first()
+    moved = partners.where((F.col("tenant_id") == few.tenant_id) & (F.col("id") == few.partner_id)).withColumn(
+        "write_date", F.lit(dt.datetime(2027, 1, 1)))
+    read, blocks = J.store.read_blocks, []
+    monkeypatch.setattr(J.store, "read_blocks", lambda s, path, schema, names=None: blocks.append(names) or read(s, path, schema, names))
+    J.rescore_moved_customers(spark, scratch, moved, dt.datetime(2026, 12, 1), ids_per_block=500)
+    assert len(blocks) == 2 and all(set(few.blocks) <= set(b) for b in blocks)
+    assert len(blocks[0]) < stored.select(J._visit_block(500)).distinct().count() / 2
+
+
 def test_refresh_of_stored_table_rewrites_moved_customers(spark, sf_small, scratch):
     visits = read_table(spark, sf_small, "visits")
     partners = read_table(spark, sf_small, "partners")
@@ -160,7 +209,7 @@ def test_refresh_of_stored_table_rewrites_moved_customers(spark, sf_small, scrat
                          .otherwise(F.col("partner_latitude")))
              .withColumn("write_date", F.when(F.col("_m"), F.lit(dt.datetime(2027, 2, 1)))
                          .otherwise(F.col("write_date"))).drop("_m"))
-    J.rescore_moved_customers(spark, os.path.join(out, "scored"), moved, since)
+    J.rescore_moved_customers(spark, out, moved, since)
     refreshed = J.store.read_blocks(spark, os.path.join(out, "scored"), J.VISIT_STATE_SCHEMA)
     fresh = J.ingest_visits(visits, moved, os.path.join(scratch, "fresh"), as_of, 1)
     _same(refreshed.select(*fresh.columns), fresh, ["tenant_id", "id"])
