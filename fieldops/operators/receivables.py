@@ -1,4 +1,4 @@
-"""Customer invoices still to be collected."""
+"""What customers owe: invoices still to be collected and statements of account."""
 
 from __future__ import annotations
 
@@ -61,3 +61,36 @@ def open_receivables(invoices: DataFrame, payments: DataFrame, sales_orders: Dat
             .withColumn("due", due).where("due > 0")
             .select("tenant_id", "invoice_id", "partner_id", "salesperson_employee_id", "amount_total", "due",
                     F.datediff(F.lit(as_of), F.col("invoice_date")).alias("days_open")))
+
+
+def customer_statements(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Statement of account per customer: posted invoices, refunds and payments
+    by date, with the balance after each.
+
+    Balances are first summed up by month and then within the month, so a
+    customer with very many entries spreads over many tasks.
+    """
+    kind = F.when(F.col("move_type") == "out_invoice", "invoice").when(F.col("move_type") == "out_refund", "refund")
+    amount = F.col("amount_total")
+    documents = invoices.where("state = 'posted'").select(
+        "tenant_id", "partner_id", F.col("invoice_date").alias("entry_date"), kind.alias("kind"), F.col("id").alias("document_id"),
+        F.when(kind == "refund", -amount).otherwise(amount).cast("decimal(18,2)").alias("amount")).where("kind is not null")
+    money = F.when(F.col("payment_type") == "inbound", -F.col("amount")).when(F.col("payment_type") == "outbound", F.col("amount"))
+    paid = payments.where((F.col("partner_type") == "customer") & F.col("state").isin(*MADE_PAYMENT_STATES)).select(
+        "tenant_id", "partner_id", F.coalesce("date", "move_date").alias("entry_date"), F.lit("payment").alias("kind"),
+        F.col("id").alias("document_id"), money.cast("decimal(18,2)").alias("amount")).where("amount is not null")
+    entries = (documents.unionByName(paid).where("partner_id is not null")
+               .withColumn("_month", F.trunc("entry_date", "MM")))
+    customer = ["tenant_id", "partner_id"]
+    earlier = Window.partitionBy(*customer).orderBy(F.asc_nulls_last("_month")).rowsBetween(Window.unboundedPreceding, -1)
+    months = (entries.groupBy(*customer, "_month").agg(F.count("*").alias("_n"), F.sum("amount").alias("_sum"))
+              .select(*[F.col(c).alias(f"_{c}") for c in customer], F.col("_month").alias("_of"),
+                      F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_entries"),
+                      F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carried")))
+    same = (F.col("tenant_id") == F.col("_tenant_id")) & (F.col("partner_id") == F.col("_partner_id")) & F.col("_month").eqNullSafe(F.col("_of"))
+    within = Window.partitionBy(*customer, "_month").orderBy("entry_date", F.col("kind") == "payment", "document_id", "kind")
+    return (entries.withColumn("_no", F.row_number().over(within))
+            .withColumn("_so_far", F.sum("amount").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+            .join(months, same)
+            .select(*customer, (F.col("_entries") + F.col("_no")).cast("bigint").alias("entry_no"), "entry_date", "kind", "document_id",
+                    "amount", (F.col("_carried") + F.col("_so_far")).cast("decimal(38,2)").alias("balance")))

@@ -361,3 +361,31 @@ def impossible_travel(current: DataFrame, max_kmh: float = 150.0) -> DataFrame:
             .where((F.col("speed_kmh") > max_kmh) | ((F.col("seconds") == 0) & (F.col("metres") > 0)))
             .select("tenant_id", "visit_id", F.col("_from.visit_id").alias("previous_visit_id"),
                     "salesperson_employee_id", "metres", "seconds", "speed_kmh"))
+
+
+PROOFS = ("signature", "photo")
+
+
+def reused_visit_proofs(current: DataFrame) -> DataFrame:
+    """Visits whose signature or photo was handed in before for another customer.
+
+    Of each proof only the first visit, and the first to any other customer than
+    that one, can be what a later visit copied.  Both are partial aggregates over
+    digests of the bytes, so a proof used very often is reduced before the shuffle.
+    """
+    used = (current.where("partner_id is not null and check_in is not null")
+            .select("tenant_id", F.col("id").alias("visit_id"), "partner_id", "salesperson_employee_id", "check_in",
+                    F.explode(F.array(*[F.struct(F.lit(p).alias("kind"), F.when(F.length(p) > 0, F.sha2(p, 256)).alias("digest"))
+                                        for p in PROOFS])).alias("proof"))
+            .select("*", "proof.*").drop("proof").where("digest is not null"))
+    proof = ["tenant_id", "kind", "digest"]
+    visit = F.struct("check_in", "visit_id", "partner_id", F.col("salesperson_employee_id").alias("rep_id"))
+    first = used.groupBy(*proof).agg(F.min(visit).alias("_first"), F.min("partner_id").alias("_low"), F.max("partner_id").alias("_high"))
+    shared = first.where("_low <> _high").select(*proof, "_first")
+    marked = used.join(shared, proof)
+    second = (marked.where("partner_id <> _first.partner_id").groupBy(*proof).agg(F.min(visit).alias("_second")))
+    source = F.when(F.col("partner_id") != F.col("_first.partner_id"), F.col("_first")).otherwise(F.col("_second"))
+    return (marked.join(second, proof).withColumn("_source", source)
+            .where(F.struct("_source.check_in", "_source.visit_id") < F.struct("check_in", "visit_id"))
+            .select("tenant_id", "visit_id", "kind", "partner_id", "salesperson_employee_id",
+                    F.col("_source.visit_id").alias("first_visit_id"), F.col("_source.rep_id").alias("first_rep_id")))

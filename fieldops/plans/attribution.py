@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldops.operators import attribution as R
+from fieldops.operators import receivables
 from fieldops.operators import visits as V
-from fieldops.operators.receivables import open_receivables as _open_receivables
 from fieldops.plans import defaults as D
 from fieldops.session import work_root
 from fieldops.sources.tables import Tables
@@ -84,4 +84,10 @@ def open_receivables(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_O
     """Customer invoices still to be collected, with field rep, amount due and age."""
     work_root(spark)
     t = Tables(spark, base_dir)
-    return _open_receivables(t.invoices, t.payments, t.sales_orders, as_of)
+    return receivables.open_receivables(t.invoices, t.payments, t.sales_orders, as_of)
+
+
+def customer_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statement of account per customer with running balance."""
+    t = Tables(spark, base_dir)
+    return receivables.customer_statements(t.invoices, t.payments)

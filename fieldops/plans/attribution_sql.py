@@ -96,3 +96,18 @@ SELECT o.tenant_id, o.id AS order_id, o.partner_id, v.id AS visit_id,
 FROM sales_orders o LEFT JOIN current v ON v.tenant_id = o.tenant_id AND v.partner_id = o.partner_id
   AND v.check_in BETWEEN o.date_order - INTERVAL 7 DAY AND o.date_order
 QUALIFY row_number() OVER (PARTITION BY o.tenant_id, o.id ORDER BY v.check_in DESC NULLS LAST, v.id DESC) = 1"""
+
+
+CUSTOMER_STATEMENTS = """WITH entries AS (
+  SELECT tenant_id, partner_id, invoice_date AS entry_date,
+    CASE move_type WHEN 'out_invoice' THEN 'invoice' ELSE 'refund' END AS kind, id AS document_id,
+    CASE move_type WHEN 'out_invoice' THEN amount_total ELSE -amount_total END AS amount
+  FROM invoices WHERE state = 'posted' AND move_type IN ('out_invoice', 'out_refund')
+  UNION ALL
+  SELECT tenant_id, partner_id, coalesce(date, move_date), 'payment', id,
+    CASE payment_type WHEN 'inbound' THEN -amount ELSE amount END
+  FROM payments WHERE partner_type = 'customer' AND state IN ('in_process', 'paid'))
+SELECT tenant_id, partner_id, row_number() OVER w AS entry_no, entry_date, kind, document_id, amount,
+  sum(amount) OVER (w ROWS UNBOUNDED PRECEDING) AS balance
+FROM entries WHERE partner_id IS NOT NULL
+WINDOW w AS (PARTITION BY tenant_id, partner_id ORDER BY entry_date NULLS LAST, kind = 'payment', document_id)"""

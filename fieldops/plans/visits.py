@@ -126,3 +126,8 @@ def data_quality_report(spark: SparkSession, base_dir: str, as_of: dt.datetime =
 def impossible_travel(spark: SparkSession, base_dir: str, max_kmh: float = 150.0) -> DataFrame:
     """Check-ins too far from the rep's previous one for the time between them."""
     return V.impossible_travel(V.current_visits(Tables(spark, base_dir).visits), max_kmh)
+
+
+def reused_visit_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signatures and photos that were handed in before for another customer."""
+    return V.reused_visit_proofs(V.current_visits(Tables(spark, base_dir).visits))

@@ -187,3 +187,18 @@ legs AS (
 SELECT *, CASE WHEN seconds > 0 THEN 3.6 * metres / seconds END AS speed_kmh FROM legs
 WHERE previous_visit_id IS NOT NULL
   AND CASE WHEN seconds > 0 THEN 3.6 * metres / seconds > 150 ELSE metres > 0 END"""
+
+
+REUSED_VISIT_PROOFS = """WITH latest AS (
+  SELECT DISTINCT ON (tenant_id, id) * FROM visits ORDER BY tenant_id, id, write_date DESC),
+used AS (
+  SELECT tenant_id, id, partner_id, salesperson_employee_id, check_in, 'signature' AS kind, signature AS proof FROM latest
+  UNION ALL
+  SELECT tenant_id, id, partner_id, salesperson_employee_id, check_in, 'photo', photo FROM latest)
+SELECT v.tenant_id, v.id AS visit_id, v.kind, v.partner_id, v.salesperson_employee_id,
+  arg_min(e.id, (e.check_in, e.id)) AS first_visit_id,
+  arg_min({'rep': e.salesperson_employee_id}, (e.check_in, e.id)).rep AS first_rep_id
+FROM used v JOIN used e ON e.tenant_id = v.tenant_id AND e.kind = v.kind AND e.proof = v.proof
+  AND e.partner_id <> v.partner_id AND (e.check_in < v.check_in OR e.check_in = v.check_in AND e.id < v.id)
+WHERE octet_length(v.proof) > 0
+GROUP BY ALL"""

@@ -21,6 +21,7 @@ CASES = [
     (jobs.visits_in_period, sql.VISITS_THIS_MONTH, ["tenant_id", "id"]),
     (jobs.search_visits, sql.SEARCH_VISITS_OUTSIDE_SALES_OPEN, ["tenant_id", "id"]),
     (jobs.location_links, sql.LOCATION_LINKS, ["tenant_id", "id"]),
+    (jobs.reused_visit_proofs, sql.REUSED_VISIT_PROOFS, ["tenant_id", "visit_id", "kind"]),
     (jobs.refresh_geofence, sql.REFRESHED_GEOFENCE, ["tenant_id", "id"]),
     (jobs.visit_compliance_report, sql.VISIT_COMPLIANCE_THIS_MONTH,
      ["tenant_id", "salesperson_employee_id", "is_total"]),
