@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldops.functions.geo import has_fix, haversine_m, is_set
+from fieldops.functions.geo import circle_cubes, circle_level, cube_at, has_fix, haversine_m, is_set
 
 # The employee type bound to its assigned sites.
 SITE_BOUND_TYPE = "Company Site"
@@ -205,35 +205,33 @@ def visits_within_shifts(current: DataFrame, shifts: DataFrame) -> DataFrame:
         F.coalesce("_closed_id", "_open_id").alias("in_punch_id"))
 
 
-def tenant_site_arrays(sites: DataFrame) -> DataFrame:
-    """One row per tenant with the array of its usable sites (fixed in size)."""
-    return (sites.where(F.col("radius").isNotNull())
-            .groupBy("tenant_id")
-            .agg(F.collect_list(F.struct(F.col("id").alias("site_id"), F.col("name").alias("site_name"),
-                                         "latitude", "longitude", "radius")).alias("_sites")))
-
-
-def nearest_site(points: DataFrame, sites: DataFrame, lat: str, lon: str) -> DataFrame:
+def nearest_site(points: DataFrame, sites: DataFrame, lat: str, lon: str, key: str) -> DataFrame:
     """Add the nearest tenant site whose radius contains each point (ties to
     the smaller id): ``site_id``, ``site_name``, ``site_distance_m``.
 
-    The site table is fixed in size, so each tenant's sites travel as one
-    array and every point is scored against its own tenant's array in place.
+    Sites are filed under the few cubes of a grid that their circle meets, in a
+    grid as coarse as the circle is wide.  A point looks into its own cube of
+    each grid in use, so it is compared with the sites around it only, however
+    many its tenant has.  ``key`` is a column that is unique among the points.
     """
-    arrays = tenant_site_arrays(sites)
+    s_lat, s_lon, radius = F.col("latitude"), F.col("longitude"), F.col("radius")
+    filed = (sites.where(has_fix(s_lat, s_lon) & (radius >= 0))
+             .select("tenant_id", F.col("id").alias("_site"), F.col("name").alias("_name"), s_lat.alias("_s_lat"),
+                     s_lon.alias("_s_lon"), radius.alias("_radius"), circle_level(radius).alias("_level"),
+                     F.explode(circle_cubes(s_lat, s_lon, radius)).alias("_cube")))
     p_lat, p_lon = F.col(lat), F.col(lon)
-
-    def score(s):
-        fix = has_fix(p_lat, p_lon, s["latitude"], s["longitude"])
-        d = haversine_m(p_lat, p_lon, s["latitude"], s["longitude"])
-        return F.struct(F.when(fix & (d <= s["radius"]), d).alias("d"), s["site_id"].alias("s"),
-                        s["site_name"].alias("n"))
-
-    best = F.array_min(F.filter(F.transform(F.coalesce("_sites", F.array()), score),
-                                lambda x: x["d"].isNotNull()))
-    return (points.join(arrays, "tenant_id", "left").withColumn("_best", best)
-            .withColumn("site_id", F.col("_best.s")).withColumn("site_name", F.col("_best.n"))
-            .withColumn("site_distance_m", F.col("_best.d")).drop("_sites", "_best"))
+    levels = filed.select(F.array_sort(F.collect_set("_level"))).scalar()
+    placed = (points.where(has_fix(p_lat, p_lon))
+              .select("tenant_id", key, p_lat.alias("_lat"), p_lon.alias("_lon"), levels.alias("_levels"))
+              .withColumn("_level", F.explode("_levels")).drop("_levels")
+              .withColumn("_cube", cube_at(F.col("_lat"), F.col("_lon"), F.col("_level"))))
+    distance = haversine_m(F.col("_lat"), F.col("_lon"), F.col("_s_lat"), F.col("_s_lon"))
+    best = (placed.join(filed, ["tenant_id", "_level", "_cube"])
+            .withColumn("_d", distance).where(F.col("_d") <= F.col("_radius"))
+            .groupBy(key).agg(F.min(F.struct("_d", "_site", "_name")).alias("_best")))
+    return (points.join(best, key, "left")
+            .withColumn("site_id", F.col("_best._site")).withColumn("site_name", F.col("_best._name"))
+            .withColumn("site_distance_m", F.col("_best._d")).drop("_best"))
 
 
 def shift_visit_trail(shifts: DataFrame, sites: DataFrame, stops: DataFrame) -> DataFrame:
@@ -244,7 +242,7 @@ def shift_visit_trail(shifts: DataFrame, sites: DataFrame, stops: DataFrame) ->
     count once; stops without a time or employee, or outside every shift, are
     left out.
     """
-    located = nearest_site(shifts, sites, "check_in_latitude", "check_in_longitude")
+    located = nearest_site(shifts, sites, "check_in_latitude", "check_in_longitude", "in_punch_id")
     once = stops.dropDuplicates(["tenant_id", "id"]).select(
         "tenant_id", "id", F.col("employee_id").alias("salesperson_employee_id"), F.col("date").alias("check_in"))
     held = (visits_within_shifts(once, shifts).where(F.col("in_punch_id").isNotNull())
@@ -287,7 +285,7 @@ def punch_site_discovery(punches: DataFrame, sites: DataFrame, cell_deg: float =
     p = (distinct_punches(punches)
          .where(is_set(F.col("latitude")) & is_set(F.col("longitude")))
          .select("tenant_id", "punch_id", "employee_id", "ts", "latitude", "longitude"))
-    located = nearest_site(p, sites, "latitude", "longitude")
+    located = nearest_site(p, sites, "latitude", "longitude", "punch_id")
     off_site = located.where(F.col("site_id").isNull())
     cells = (off_site
              .withColumn("cell_lat", F.floor(F.col("latitude") / cell_deg))
@@ -316,11 +314,11 @@ def site_utilisation(punches: DataFrame, sites: DataFrame) -> DataFrame:
     p = (distinct_punches(punches)
          .where(is_set(F.col("latitude")) & is_set(F.col("longitude")))
          .select("tenant_id", "employee_id", "punch_id", "ts", "latitude", "longitude"))
-    at_site = nearest_site(p, sites, "latitude", "longitude").where(F.col("site_id").isNotNull())
+    at_site = nearest_site(p, sites, "latitude", "longitude", "punch_id").where(F.col("site_id").isNotNull())
     month = F.to_date(F.date_trunc("MONTH", "ts")).alias("month")
     usage = (at_site.groupBy("tenant_id", "site_id", "site_name", month)
              .agg(F.count("*").alias("punches"), F.count_distinct("employee_id").alias("employees")))
-    opened = (nearest_site(pair_punches(punches), sites, "check_in_latitude", "check_in_longitude")
+    opened = (nearest_site(pair_punches(punches), sites, "check_in_latitude", "check_in_longitude", "in_punch_id")
               .where(F.col("site_id").isNotNull())
               .groupBy("tenant_id", "site_id", F.to_date(F.date_trunc("MONTH", "check_in")).alias("month"))
               .agg(F.count("*").alias("shifts_opened")))
