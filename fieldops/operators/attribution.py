@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,25 +58,35 @@ def attribute_payments(payments: DataFrame, attributed_invoices: DataFrame) -> D
                     .alias("salesperson_employee_id")))
 
 
-def _rep_documents(sales_orders: DataFrame, deliveries: DataFrame, invoices: DataFrame,
-                   payments: DataFrame | None) -> DataFrame:
-    """Tagged union of attributed documents: (tenant_id, kind, rep, document_id)."""
-    parts = [
-        sales_orders.select("tenant_id", F.lit("order").alias("kind"), "salesperson_employee_id",
-                            F.col("id").alias("document_id")),
-        deliveries.select("tenant_id", F.lit("delivery").alias("kind"), "salesperson_employee_id",
-                          F.col("delivery_id").alias("document_id")),
-        invoices.select("tenant_id", F.lit("invoice").alias("kind"), "salesperson_employee_id",
-                        F.col("invoice_id").alias("document_id"), "move_type"),
-    ]
-    if payments is not None:
-        parts.append(payments.select("tenant_id", F.lit("payment").alias("kind"),
-                                     "salesperson_employee_id",
-                                     F.col("payment_id").alias("document_id")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+def rep_documents(orders: DataFrame | None = None, deliveries: DataFrame | None = None,
+                  invoices: DataFrame | None = None, payments: DataFrame | None = None) -> DataFrame:
+    """Tagged union of the given attributed documents: (tenant_id, kind, rep, document_id, move_type)."""
+    given = [("order", orders, "id"), ("delivery", deliveries, "delivery_id"),
+             ("invoice", invoices, "invoice_id"), ("payment", payments, "payment_id")]
+    parts = [table.select("tenant_id", F.lit(kind).alias("kind"), "salesperson_employee_id", F.col(key).alias("document_id"),
+                          F.col("move_type") if kind == "invoice" else F.lit(None).cast("string").alias("move_type"))
+             for kind, table, key in given if table is not None]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rep_counts(documents: DataFrame) -> DataFrame:
+    """How many of ``rep_documents`` each rep has of each kind; vendor bills don't count."""
+    is_customer_invoice = (F.col("kind") == "invoice") & F.coalesce(F.col("move_type").isin(*CUSTOMER_MOVE_TYPES), F.lit(False))
+    return (documents.where(F.col("salesperson_employee_id").isNotNull())
+            .groupBy("tenant_id", F.col("salesperson_employee_id").alias("employee_id"))
+            .agg(F.count_if(F.col("kind") == "order").alias("sale_order_count"),
+                 F.count_if(F.col("kind") == "delivery").alias("delivery_count"),
+                 F.count_if(is_customer_invoice).alias("invoice_count"),
+                 F.count_if(F.col("kind") == "payment").alias("payment_count")))
+
+
+def activity_of_counts(employees: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every employee with the sums of its rows in ``counts``, zero when it has none."""
+    kinds = ["sale_order_count", "delivery_count", "invoice_count", "payment_count"]
+    summed = counts.groupBy("tenant_id", "employee_id").agg(*[F.sum(c).alias(c) for c in kinds])
+    return (employees.select("tenant_id", F.col("id").alias("employee_id"))
+            .join(summed, ["tenant_id", "employee_id"], "left")
+            .select("tenant_id", "employee_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in kinds]))
 
 
 def employee_activity(employees: DataFrame, sales_orders: DataFrame, deliveries: DataFrame,
@@ -85,26 +96,14 @@ def employee_activity(employees: DataFrame, sales_orders: DataFrame, deliveries:
     The documents are tagged and unioned, counted in one aggregate per
     (tenant, rep) with partial aggregation, and only then joined to employees.
     """
-    docs = _rep_documents(sales_orders, deliveries, invoices, payments).where(
-        F.col("salesperson_employee_id").isNotNull())
-    is_customer_invoice = (F.col("kind") == "invoice") & F.col("move_type").isin(*CUSTOMER_MOVE_TYPES)
-    counts = (docs.groupBy("tenant_id", F.col("salesperson_employee_id").alias("employee_id"))
-              .agg(F.count_if(F.col("kind") == "order").alias("sale_order_count"),
-                   F.count_if(F.col("kind") == "delivery").alias("delivery_count"),
-                   F.count_if(is_customer_invoice).alias("invoice_count"),
-                   F.count_if(F.col("kind") == "payment").alias("payment_count")))
-    cols = ["sale_order_count", "delivery_count", "invoice_count", "payment_count"]
-    return (employees.select("tenant_id", F.col("id").alias("employee_id"))
-            .join(counts, ["tenant_id", "employee_id"], "left")
-            .select("tenant_id", "employee_id",
-                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols]))
+    return activity_of_counts(employees, rep_counts(rep_documents(sales_orders, deliveries, invoices, payments)))
 
 
 def documents_by_salesperson(sales_orders: DataFrame, deliveries: DataFrame,
                              invoices: DataFrame) -> DataFrame:
     """Orders, deliveries and invoices (every move type) per attributed rep;
     unattributed documents form the NULL group."""
-    return (_rep_documents(sales_orders, deliveries, invoices, None)
+    return (rep_documents(sales_orders, deliveries, invoices)
             .groupBy("tenant_id", "kind", "salesperson_employee_id")
             .agg(F.count("*").alias("document_count")))
 

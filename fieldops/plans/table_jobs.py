@@ -192,7 +192,10 @@ def attribute_documents(employees: DataFrame, sales_orders: DataFrame, invoices:
     """Attribute documents not yet written and refresh per-rep activity.
 
     Attribution is copied when a document first appears: rows already written
-    keep their rep even if the order's rep later changes.
+    keep their rep even if the order's rep later changes.  For the same reason
+    their counts per rep never change: they are stored with each batch of
+    documents, and a run counts only batches that have none yet.  Orders can
+    change reps and are counted anew.
     """
     spark = employees.sparkSession
     inv_dir, dlv_dir, pay_dir = f"{out_dir}/invoices", f"{out_dir}/deliveries", f"{out_dir}/payments"
@@ -203,9 +206,15 @@ def attribute_documents(employees: DataFrame, sales_orders: DataFrame, invoices:
     inv = store.read_increments(spark, inv_dir, ATTRIBUTED_INVOICE_SCHEMA)
     store.append_new(R.attribute_payments(payments, inv), pay_dir,
                      ["tenant_id", "payment_id"], ATTRIBUTED_PAYMENT_SCHEMA)
-    activity = R.employee_activity(
-        employees, sales_orders, store.read_increments(spark, dlv_dir, ATTRIBUTED_DELIVERY_SCHEMA), inv,
-        store.read_increments(spark, pay_dir, ATTRIBUTED_PAYMENT_SCHEMA))
+    counts = R.rep_counts(R.rep_documents(orders=sales_orders))
+    for kind, table, schema in (("deliveries", dlv_dir, ATTRIBUTED_DELIVERY_SCHEMA), ("invoices", inv_dir, ATTRIBUTED_INVOICE_SCHEMA),
+                                ("payments", pay_dir, ATTRIBUTED_PAYMENT_SCHEMA)):
+        counted = f"{out_dir}/counts/{kind}"
+        for number, batch in store.increments_without(spark, table, counted, schema):
+            store.append_new(R.rep_counts(R.rep_documents(**{kind: batch})), counted, ["tenant_id", "employee_id"],
+                             ACTIVITY_SCHEMA, number, check_existing=False)
+        counts = counts.unionByName(store.read_increments(spark, counted, ACTIVITY_SCHEMA))
+    activity = R.activity_of_counts(employees, counts)
     store.write_snapshot(activity, f"{out_dir}/activity")
     return store.read_snapshot(spark, f"{out_dir}/activity", ACTIVITY_SCHEMA)
 
@@ -352,31 +361,47 @@ SPENT_SCHEMA = ("tenant_id string, jti string, user_id bigint, operator string,
                 "create_date timestamp")
 
 
+# Every ticket ever accepted and the attempt it was accepted for.
+SPENT_INDEX_SCHEMA = "tenant_id string, jti string, attempt_id bigint"
+SPENT_BUCKETS = 256
+
+
 def audit_tickets(attempts: DataFrame, users: DataFrame, tenant_config: DataFrame, out_dir: str,
-                  as_of: dt.datetime) -> DataFrame:
+                  as_of: dt.datetime, buckets: int = SPENT_BUCKETS) -> DataFrame:
     """Classify attempts not yet audited, never accept a ticket already spent,
     append the audit trail, merge accepted tickets into the spent table and
-    purge spent tickets older than seven days."""
+    purge spent tickets older than seven days.
+
+    Accepted tickets are also kept for good, in ``buckets`` by the hash of the
+    ticket (the same number in every run), so a ticket purged after seven days
+    still cannot be accepted again.  A run reads and rewrites only the buckets
+    that its new tickets fall in.  They are written before the trail: if a run
+    stops in between, the next finds the attempt that each ticket went to and
+    accepts that one.
+    """
     spark = attempts.sparkSession
-    audit_dir, spent_dir = f"{out_dir}/audit", f"{out_dir}/spent"
+    work_root(spark)
+    audit_dir, spent_dir, index_dir = f"{out_dir}/audit", f"{out_dir}/spent", f"{out_dir}/spent-index"
+    low, high = attempts.agg(F.min("attempt_id"), F.max("attempt_id")).first()
     trail = store.read_increments(spark, audit_dir, AUDIT_SCHEMA)
-    new = attempts.join(trail.select("attempt_id"), "attempt_id", "left_anti")
-    spent = store.read_snapshot(spark, spent_dir, SPENT_SCHEMA)
-    # The trail keeps every accepted ticket for good, so a ticket purged from
-    # the spent table after seven days still cannot be accepted again.
-    ever_spent = trail.where(F.col("status") == K.ACCEPTED).select("tenant_id", "jti") \
-        .unionByName(spent.select("tenant_id", "jti"))
-    statuses = K.detect_replays(K.classify_tickets(new, users, tenant_config), ever_spent)
-    store.append_new(
-        statuses.select(*[f.split()[0] for f in AUDIT_SCHEMA.split(", ")]),
-        audit_dir, ["attempt_id"], AUDIT_SCHEMA)
-    # From the whole trail, so tickets of a run that stopped here are not missed.
+    # Attempt ids grow with time, so the range spares reading most of the trail.
+    audited = trail.where(F.col("attempt_id").between(low, high)).select("attempt_id")
+    new = K.classify_tickets(attempts.join(audited, "attempt_id", "left_anti"), users, tenant_config).checkpoint()
+    bucket = F.pmod(F.xxhash64("tenant_id", "jti"), F.lit(buckets)).cast("string")
+    touched = [r[0] for r in new.where("reason is null").select(bucket).distinct().collect()]
+    index = store.read_blocks(spark, index_dir, SPENT_INDEX_SCHEMA, touched)
+    statuses = K.detect_replays(new, index)
+    if touched:
+        accepted = statuses.where(F.col("status") == K.ACCEPTED).select("tenant_id", "jti", "attempt_id")
+        merged = index.unionByName(accepted).distinct().withColumn("_bucket", bucket)
+        store.write_blocks(merged.hint("rebalance", "_bucket"), index_dir, "_bucket", touched)
+    store.append_new(statuses.select(*[f.split()[0] for f in AUDIT_SCHEMA.split(", ")]),
+                     audit_dir, ["attempt_id"], AUDIT_SCHEMA, check_existing=False)
+    # From the trail, so tickets of a run that stopped here are not missed.
     trail = store.read_increments(spark, audit_dir, AUDIT_SCHEMA)
-    merged = spent.unionByName(K.spent_tickets(trail)).dropDuplicates(["tenant_id", "jti"])
     cutoff = instant(as_of) - F.expr(f"INTERVAL {K.SPENT_RETENTION.days} DAYS")
-    store.write_snapshot(merged.where(F.col("create_date") >= cutoff), spent_dir)
-    return store.read_increments(spark, audit_dir, AUDIT_SCHEMA).select(
-        "attempt_id", "tenant_id", "ts", "jti", "uid", "operator", "status", "reason")
+    store.write_snapshot(K.spent_tickets(trail.where(F.col("ts") >= cutoff)), spent_dir)
+    return trail.select("attempt_id", "tenant_id", "ts", "jti", "uid", "operator", "status", "reason")
 
 
 def ticket_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None,

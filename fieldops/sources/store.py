@@ -27,7 +27,7 @@ from fieldops.session import work_root
 # Version of the folder layout of job tables and stream state under the work
 # root; raise it when a table or state layout changes, so new code never
 # resumes from folders written in an older layout.
-LAYOUT_VERSION = 6
+LAYOUT_VERSION = 7
 
 _SNAPSHOT = "v="
 _INCREMENT = "part="
@@ -87,6 +87,14 @@ def read_increments(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*done)
 
 
+def increments_without(spark: SparkSession, path: str, derived: str, schema: str) -> list[tuple[int, DataFrame]]:
+    """(number, rows) of each finished increment that the table ``derived``,
+    which has one increment for each of this table, does not have yet."""
+    have = {e[0] for e in _numbered(spark, derived, _INCREMENT) if e[2]}
+    return [(e[0], spark.read.schema(schema).parquet(e[1])) for e in _numbered(spark, path, _INCREMENT)
+            if e[2] and e[0] not in have]
+
+
 def append_new(df: DataFrame, path: str, key: list[str], schema: str,
                number: int | None = None, check_existing: bool = True) -> DataFrame:
     """Append the rows of ``df`` whose key is not yet in the table.

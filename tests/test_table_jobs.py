@@ -83,6 +83,20 @@ def test_attribution_is_copied_once(spark, sf_small, scratch):
     assert inv.count() == t["invoices"].count()
 
 
+def test_activity_counts_only_new_documents(spark, sf_small, scratch, monkeypatch):
+    """In three runs over growing extracts, each batch of documents is counted once."""
+    t = {n: read_table(spark, sf_small, n) for n in ("employees", "sales_orders", "invoices", "payments")}
+    counted, count = [], J.R.rep_counts
+    monkeypatch.setattr(J.R, "rep_counts", lambda docs: counted.append(docs.where("kind <> 'order'").count()) or count(docs))
+    for share in (1, 2, 3):
+        orders, invoices, payments = (t[n].where(F.col("id") % 3 < share) for n in ("sales_orders", "invoices", "payments"))
+        got = J.attribute_documents(t["employees"], orders, invoices, payments, f"{scratch}/grown")
+    written = [J.store.read_increments(spark, f"{scratch}/grown/{n}", schema) for n, schema in (
+        ("deliveries", J.ATTRIBUTED_DELIVERY_SCHEMA), ("invoices", J.ATTRIBUTED_INVOICE_SCHEMA), ("payments", J.ATTRIBUTED_PAYMENT_SCHEMA))]
+    assert sum(counted) == sum(w.count() for w in written) > 0
+    _same(got, J.R.employee_activity(t["employees"], t["sales_orders"], *written), ["tenant_id", "employee_id"])
+
+
 def test_attendance_shifts_repairs_late_punches(spark, sf_small, scratch):
     punches = read_table(spark, sf_small, "punches")
     employees = read_table(spark, sf_small, "employees")
@@ -130,6 +144,27 @@ def test_ticket_audit_never_accepts_a_spent_ticket_again(spark, sf_small, scratc
     assert statuses == {"replay"}
 
 
+def test_ticket_audit_reads_only_buckets_of_new_tickets(spark, sf_small, scratch, monkeypatch):
+    attempts, users, cfg = (read_table(spark, sf_small, n) for n in ("ticket_attempts", "users", "tenant_config"))
+    as_of, read, seen = dt.datetime(2026, 6, 30, 12), J.store.read_blocks, []
+    monkeypatch.setattr(J.store, "read_blocks", lambda s, path, schema, blocks: seen.append(blocks) or read(s, path, schema, blocks))
+    whole = J.audit_tickets(attempts, users, cfg, f"{scratch}/audit", as_of)
+    one = attempts.join(whole.where("status = 'accepted'").orderBy("attempt_id").limit(1), "attempt_id", "left_semi")
+    # Made up: an accepted ticket, presented once more.
+    again = J.audit_tickets(one.withColumn("attempt_id", F.lit(50_000_000).cast("bigint")), users, cfg, f"{scratch}/audit", as_of)
+    assert [r.status for r in again.where("attempt_id = 50000000").collect()] == ["replay"]
+    assert len(seen[0]) > 1 and len(seen[1]) == 1 and again.count() == whole.count() + 1
+
+
+def test_audit_that_stops_before_its_trail(spark, sf_tiny, scratch, monkeypatch):
+    """Tickets marked as spent by a stopped run still go to the attempt they were accepted for."""
+    with monkeypatch.context() as m:
+        m.setattr(J.store, "append_new", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            J.ticket_audit(spark, sf_tiny, out_dir=f"{scratch}/stopped")
+    _same(J.ticket_audit(spark, sf_tiny, out_dir=f"{scratch}/stopped"), J.ticket_audit(spark, sf_tiny, out_dir=f"{scratch}/whole"), ["attempt_id"])
+
+
 def test_deliver_outbox_posts_once_and_logs_failures(spark, sf_small, scratch):
     class Stand:
         def post(self, url, body, headers, timeout):
