@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldops.session import new_work_dir
+
 MAX_REPEATS = 3
 SEED = 17
 
@@ -42,7 +44,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     A source's repetition rate is its target over its size.  Each document is
     taken floor(rate) times, and once more if its hash with ``seed`` falls
-    below the fraction, so reruns agree and no source sits in one task.
+    below the fraction, so reruns agree and no source sits in one task.  The
+    targets are written first: Spark then knows their size and sends them to
+    the texts, instead of shuffling texts by source, unless they are many.
     Returns one row per input row: ``row`` (a struct of its columns), ``size``
     in words, ``source_size``, ``target`` and ``copies``.  A null text has no
     words; null is a source of its own, the last in order; a source without
@@ -50,14 +54,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     text, source = F.col(f"row.`{text_col}`"), F.col(f"row.`{source_col}`")
+    draw = F.pmod(F.xxhash64(F.lit(seed), f"row.`{id_col}`", F.xxhash64(text)), F.lit(2**40)) / F.lit(2.0**40)
     sized = whole.select("row", source.alias("source"), F.coalesce(
-        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"))
-    targets = source_targets(sized, weights, max_repeats).withColumnRenamed("source", "of")
+        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"), draw.alias("draw"))
+    stored = f"{new_work_dir(docs.sparkSession, 'source-mix')}/targets"
+    source_targets(sized, weights, max_repeats).withColumnRenamed("source", "of").write.parquet(stored)
+    targets = docs.sparkSession.read.parquet(stored)
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(max_repeats))).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(F.lit(seed), f"row.`{id_col}`", F.xxhash64(text)), F.lit(2**40)) / F.lit(2.0**40)
     return (sized.join(targets, sized["source"].eqNullSafe(targets["of"]))
             .select("row", "size", "source_size", "target",
-                    (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).alias("copies")))
+                    (F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")).alias("copies")))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
