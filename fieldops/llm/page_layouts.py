@@ -18,7 +18,9 @@ MAIN = ["article", "main", "article class=post", "div class=content", "div id=co
         "div class=entry-content", "div class=story", "div id=main", "section class=post", "div", "div class=text",
         "div itemprop=articleBody", "section", "td", "div class=page-content", "div role=main"]
 
-OUTER = ["div class=wrapper", "div id=page", "div class=container", "div", "section", "div class=row", "div class=layout", "main"]
+# Wrappers of main text together with what surrounds it, up to all of the page.
+OUTER = ["div class=wrapper", "div id=page", "div class=container", "div", "section", "div class=row", "div class=layout",
+         "div class=site", "div id=wrapper"]
 
 # What surrounds main text or is set into it: tag, attributes and kind of inside.
 BOILERPLATE = {
@@ -28,6 +30,8 @@ BOILERPLATE = {
     "short": ["header", "header class=site-header", "div id=header", "div class=banner", "div class=topbar", "footer",
               "footer class=site-footer", "div id=footer", "div class=copyright", "div class=legal", "div role=contentinfo",
               "div class=byline-widget", "div role=banner"],
+    "site": ["header", "header class=site-header", "header class=site-header", "header id=masthead", "div id=header", "div class=header",
+             "div class=site-header", "header role=banner"],
     "words": ["aside", "aside class=sidebar", "div class=sidebar", "div id=sidebar", "div class=widget", "div class=ad",
               "div class=ads", "div class=advert", "div class=advertisement", "div id=ad-slot", "div class=sponsored",
               "div class=promo", "div class=notice", "div class=cookie-notice", "div id=cookie-banner", "div class=popup",
@@ -64,6 +68,8 @@ class Layouts:
         inside = {
             "links": lambda: "".join(f"<li>{link()}</li>" if rng.random() < 0.7 else link() for _ in range(rng.randint(2, 12))),
             "short": lambda: self.words(2, 14) + (link() if rng.random() < 0.5 else ""),
+            "site": lambda: self.element(pick(("h1", "h2", "p", "div", "a")), pick((self.words(1, 4), link()))) + pick(
+                ("", "", f"<p>{self.words(2, 8)}</p>", f"<nav>{link()}{link()}{link()}</nav>")),
             "words": lambda: pick((self.words(4, 40), f"<p>{self.words(4, 60)}</p>", f"<h3>{self.words(1, 4)}</h3><p>{self.words(5, 40)}</p>{link()}")),
             "comments": lambda: "".join(self.element(pick(("div", "li", "p", "article", "div class=comment")), f"<p>{self.words(3, 60)}</p>")
                                         for _ in range(rng.randint(1, 6))),
@@ -101,8 +107,12 @@ class Layouts:
         around = lambda kinds, most: [self.boilerplate(rng.choice(kinds)) for _ in range(rng.randint(0, most))]
         main = self.element(rng.choice(MAIN), self.main_text())
         if rng.random() < 0.4:
-            main = self.element(rng.choice(OUTER), "".join([*around(("links", "words"), 2), main, *around(("words", "links", "comments"), 2)]))
+            main = self.element(rng.choice([*OUTER, "main"]), "".join([*around(("links", "words"), 2), main, *around(("words", "links", "comments"), 2)]))
         if rng.random() < 0.05:
             main = self.main_text()
-        return "<html><body>" + "".join([*around(("links", "short", "words", "form"), 4), main,
-                                         *around(("comments", "words", "links", "short"), 4)]) + "</body></html>"
+        body = "".join([*around(("links", "short", "words", "form"), 4), main, *around(("comments", "words", "links", "short"), 4)])
+        if rng.random() < 0.5:
+            body = self.boilerplate("site") + body
+        if rng.random() < 0.4:
+            body = self.element(rng.choice(OUTER), body)
+        return f"<html><body>{body}</body></html>"

@@ -46,6 +46,17 @@ def test_article_without_what_surrounds_it(wrap):
     assert main_text.extract([page], main_text.trained()) == [WANTED]
 
 
+@pytest.mark.parametrize("header", [
+    '<header class="site-header"><h2>Site</h2></header>', '<div id="header"><h1>Site</h1></div>',
+    '<header><h1><a href="/">The Daily Site</a></h1><p>News every day</p></header>',
+    '<header class="site-header"><h2>Site</h2><nav><a href="/">Home</a><a href="/b">About</a></nav></header>'])
+@pytest.mark.parametrize("around", ['id="page"', 'class="wrapper"', 'class="site"'])
+def test_site_header_within_a_wrapper_of_the_page(around, header):
+    pages = [f"<html><body><div {around}>{header}{main.format(ARTICLE)}<footer><p>The Paper</p></footer></div></body></html>"
+             for main in ("<main>{}</main>", "<article>{}</article>", '<div id="content">{}</div>')]
+    assert main_text.extract(pages, main_text.trained()) == [WANTED] * 3
+
+
 @pytest.mark.parametrize("inside", [
     "<script>for(i=0;i<n;i++){f(i);}</script>", "<SCRIPT>if (a<b) c()</Script >", "<script><!-- never closed </script>",
     "<script><!-- w('<script>f()</script>') --></script>", "<style>/* a<b */</style>", "<title>x<y</title>"])
