@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldops.llm.hot_keys import left_join_spread
 from fieldops.llm.linking import LINKS, components, gather, id_filter, links_batch, may_hold, tiled, whole_groups
 from fieldops.llm.words import Words, find_words, mix, text_slices
 from fieldops.session import new_work_dir
@@ -223,7 +224,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     by_class = classes.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "d1", "d2", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
-    return (sketches.join(by_class, ["d1", "d2", "n_shingles"], "left")
+    documents = sketches.select("doc_id", "d1", "d2", "n_shingles")
+    return (left_join_spread(documents, by_class, ["d1", "d2", "n_shingles"], "doc_id")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldops.llm.hot_keys import left_join_spread
 from fieldops.llm.words import CASED_CODES, LOWER_CODES, Words, find_words, text_slices
 from fieldops.session import new_work_dir
 from fieldops.sources.store import append_new, read_increments
@@ -191,8 +192,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str,
     model, kind, version = load_tokenizer(spark, tokenizer_path)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("content", F.unhex(F.sha2("text", 256)))
+    stored = new_work_dir(spark, "token-counts")
+    texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content").write.parquet(stored)
+    digests = spark.read.parquet(stored)
     cache = read_increments(spark, cache_dir, CACHE_SCHEMA).where(F.col("tokenizer") == version)
-    misses = (texts.groupBy("content").agg(F.min("doc_id").alias("first_id"))
+    misses = (digests.groupBy("content").agg(F.min("doc_id").alias("first_id"))
               .join(cache, "content", "left_anti").withColumnRenamed("content", "missing"))
     to_count = texts.join(misses.hint("shuffle_hash"),
                           (F.col("content") == F.col("missing")) & F.col("doc_id").eqNullSafe(F.col("first_id")),
@@ -209,8 +213,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str,
     append_new(to_count.mapInArrow(counted, CACHE_SCHEMA), cache_dir, ["content"], CACHE_SCHEMA, check_existing=False)
     counts = (read_increments(spark, cache_dir, CACHE_SCHEMA).where(F.col("tokenizer") == version)
               .groupBy("content").agg(F.min("n_tokens").alias("n_tokens")))
-    return (texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content")
-            .join(counts, "content", "left")
+    return (left_join_spread(digests, counts, ["content"], "doc_id")
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
 
 
