@@ -6,6 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from fieldops.operators import territories
 from fieldops.operators.receivables import open_receivables
 from fieldops.operators.territories import sales_territories
 from fieldops.plans import analytics, attribution
@@ -84,3 +85,26 @@ def test_few_distinct_points(spark, k):
         + [{"id": 100, "tenant_id": "c", "partner_latitude": 0.0, "partner_longitude": 1.0}], SCHEMAS["partners"])
     _check_division(sales_territories(partners, k).collect(), at, k)
     assert sales_territories(partners.where("id = 100"), k).count() == 0
+
+
+def _drawn_customers(spark):
+    analytics.work_root(spark)
+    drawn = np.random.default_rng(5).normal([40.4, -3.7], 0.2, (3000, 2)).tolist()
+    at = {("a", i): tuple(p) for i, p in enumerate(drawn)}
+    return at, spark.createDataFrame(
+        [{"id": i, "tenant_id": t, "partner_latitude": p[0], "partner_longitude": p[1]} for (t, i), p in at.items()],
+        SCHEMAS["partners"])
+
+
+def test_centres_settle_in_few_passes_over_the_customers(spark, monkeypatch):
+    passes, nearest = [], territories._nearest
+    monkeypatch.setattr(territories, "_nearest", lambda *a: passes.append(a) or nearest(*a))
+    at, partners = _drawn_customers(spark)
+    _check_division(sales_territories(partners, 12).collect(), at, 12)
+    assert len(passes) <= 3
+
+
+def test_division_holds_with_fewer_cells_than_customers(spark, monkeypatch):
+    monkeypatch.setattr(territories, "MAX_CELLS", 300)
+    at, partners = _drawn_customers(spark)
+    _check_division(sales_territories(partners, 12).collect(), at, 12)
